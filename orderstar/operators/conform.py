@@ -36,12 +36,13 @@ def null_measure_count() -> Column:
     return sum((F.col(m).isNull().cast("int") for m in schemas.SALES_MEASURES), F.lit(0))
 
 
-def sales_lines(raw_lines: DataFrame, channel: str) -> DataFrame:
+def sales_lines(raw_lines: DataFrame, channel: str, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clean and enrich raw order lines of one channel.
 
     The order date is re-derived from ``order_date_key`` (the source timestamp
     is ignored); measures are zero-filled before profit, margin, unit ticket
-    and net revenue are computed.
+    and net revenue are computed. ``carry`` names extra input columns (such as
+    ``revision_number``) kept unchanged at the end.
     """
     columns = [c for c, _ in schemas.TRUSTED_LINE_COLUMNS[channel]]
     keys = columns[:columns.index("sales_order_number")]
@@ -53,6 +54,7 @@ def sales_lines(raw_lines: DataFrame, channel: str) -> DataFrame:
         *[filled[m].alias(m) for m in schemas.SALES_MEASURES],
         order_date.alias("order_date"),
         dates.calendar_day("ship_date").alias("ship_date"),
+        *carry,
     )
     out = out.withColumns({
         "profit": measures.profit("sales_amount", "total_product_cost"),
@@ -66,7 +68,7 @@ def sales_lines(raw_lines: DataFrame, channel: str) -> DataFrame:
         "month": F.month("order_date"),
         "quarter": F.quarter("order_date"),
     })
-    return out.select(*columns)
+    return out.select(*columns, *carry)
 
 
 def internet_lines(raw_internet: DataFrame) -> DataFrame:
