@@ -4,13 +4,15 @@ A window with an ORDER BY and no PARTITION BY sends every row to one task.
 Both operators here instead:
 
 1. range-partition and sort the rows by the requested order (Spark samples the
-   sort key to pick balanced ranges),
-2. cut the lineage on shared storage, so the partition boundaries are fixed
-   and every later pass sees exactly the same rows in each partition,
-3. total the rows (and values) of each partition - one row per partition,
-   so this table is bounded by the partition count, not by the data,
-4. prefix-sum those totals and broadcast the offsets back,
-5. number (or sum) inside each partition and add its offset.
+   sort key to pick balanced ranges) and stamp each row with its position:
+   the range's index in the high bits, the row's place inside it in the low
+   bits (``monotonically_increasing_id``);
+2. write that to a table in the shared checkpoint folder and read it back,
+   so every later pass sees the same stored positions however it is
+   partitioned, and a lost executor re-reads files rather than re-sorting;
+3. total the rows (and values) of each range - one row per range, bounded by
+   the partition count, not by the data - and prefix-sum those totals;
+4. broadcast the offsets back and add them to the in-range position.
 """
 
 from __future__ import annotations
@@ -18,19 +20,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.sources.storage import cut_lineage
+from orderstar.sources.storage import scratch_table
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def _partition_offsets(stats: DataFrame, value_cols: list[str]) -> DataFrame:
-    """Exclusive prefix sums over the per-partition totals (one row per partition)."""
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    out = stats.withColumn("_rows_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    for c in value_cols:
-        out = out.withColumn(f"_{c}_before", F.sum(f"_{c}_sum").over(before))
-    return out
+def _positioned(df: DataFrame, order: list[Column], label: str) -> DataFrame:
+    """``df`` sorted and stamped with ``_pos``, stored and read back."""
+    ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    path = scratch_table(df.sparkSession, label)
+    ordered.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS))
+
+
+def _in_range(pos: str = "_pos") -> Column:
+    return F.col(pos).bitwiseAND(F.lit(_ROW_MASK))
 
 
 def dense_sequence(df: DataFrame, order: list[Column], name: str) -> DataFrame:
@@ -38,13 +44,13 @@ def dense_sequence(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     Rows equal in every sort key may take their numbers in any order.
     """
-    ordered = cut_lineage(df.orderBy(*order))
-    tagged = ordered.withColumn("_pos", F.monotonically_increasing_id())
-    tagged = tagged.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS))
-    stats = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = _partition_offsets(stats, []).select("_part", "_rows_before")
-    numbered = tagged.join(F.broadcast(offsets), "_part", "left")
-    key = (F.col("_rows_before") + F.col("_pos").bitwiseAND(F.lit(_ROW_MASK)) + 1)
+    stored = _positioned(df, order, "sequence")
+    stats = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"))
+    numbered = stored.join(F.broadcast(offsets), "_part", "left")
+    key = F.col("_rows_before") + _in_range() + 1
     return numbered.withColumn(name, key.cast("bigint")).drop("_pos", "_part", "_rows_before")
 
 
@@ -61,25 +67,25 @@ def ranked_running_total(
 
     The order must be total (break ties with a key), so the ranks are unique.
     """
-    ordered = cut_lineage(df.orderBy(*order))
-    tagged = ordered.withColumn("_part", F.spark_partition_id())
-    stats = tagged.groupBy("_part").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum(value).alias(f"_{value}_sum"))
-    offsets = _partition_offsets(stats, [value]).withColumn(
-        "_grand_total", F.sum(f"_{value}_sum").over(Window.partitionBy()))
-    offsets = offsets.select("_part", "_rows_before", f"_{value}_before", "_grand_total")
-    inside = Window.partitionBy("_part").orderBy(*order)
-    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = (tagged
-              .withColumn("_rn", F.row_number().over(inside))
-              .withColumn("_run", F.sum(value).over(running)))
+    stored = _positioned(df, order, "running")
+    stats = stored.groupBy("_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = stats.select(
+        "_part",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rows_before"),
+        F.sum("_sum").over(before).alias("_sum_before"),
+        F.sum("_sum").over(Window.partitionBy()).alias("_grand_total"))
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    within = stored.withColumn("_run", F.sum(value).over(inside))
     out = within.join(F.broadcast(offsets), "_part", "left")
     total_type = out.schema["_run"].dataType
-    out = out.withColumn(rank_name, (F.col("_rn") + F.col("_rows_before")).cast("int"))
+    out = out.withColumn(rank_name, (F.col("_rows_before") + _in_range() + 1).cast("int"))
     out = out.withColumn(
         running_name,
-        (F.col("_run") + F.coalesce(F.col(f"_{value}_before"), F.lit(0).cast(total_type)))
+        (F.col("_run") + F.coalesce(F.col("_sum_before"), F.lit(0).cast(total_type)))
         .cast(total_type))
     if total_name:
         out = out.withColumn(total_name, F.col("_grand_total").cast(total_type))
-    return out.drop("_part", "_rn", "_run", "_rows_before", f"_{value}_before", "_grand_total")
+    return out.drop("_part", "_pos", "_run", "_rows_before", "_sum_before", "_grand_total")

@@ -162,25 +162,17 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
     unified_lines = conform.union_channels(internet, reseller)
     tables = {"fato_vendas": conform.with_sale_key(unified_lines),
               **conform.trusted_dimensions(raw)}
-    failed: dict[str, str] = {}
-    written = []
-    for name, df in tables.items():
-        try:
-            sinks.publish(df, trusted_dir, name, "replace")
-            written.append(name)
-        except Exception as exc:
-            log.error("trusted table %s failed: %s", name, exc)
-            failed[name] = str(exc).splitlines()[0]
+    written, failed = sinks.publish_all(tables, trusted_dir, "replace")
     reports = f"{trusted_dir.rstrip('/')}/{REPORTS_FOLDER}"
     stored = {n: readers.read_trusted(spark, trusted_dir, n) for n in written}
-    if stored:
-        sinks.publish(quality.null_profile(stored), reports, "null_profile")
-    sinks.publish(quality.null_measure_cells({
+    side = {"null_measure_cells": quality.null_measure_cells({
         conform.INTERNET: raw["fact_internet_sales"],
-        conform.RESELLER: raw["fact_reseller_sales"]}), reports, "null_measure_cells")
+        conform.RESELLER: raw["fact_reseller_sales"]})}
+    if stored:
+        side["null_profile"] = quality.null_profile(stored)
     if "fato_vendas" in stored:
-        sinks.publish(analytics.channel_row_counts(stored["fato_vendas"]), reports,
-                      "channel_row_counts")
+        side["channel_row_counts"] = analytics.channel_row_counts(stored["fato_vendas"])
+    sinks.publish_all(side, reports, "replace")
     if failed:
         raise LandingError("trusted conform", failed)
     return audit_rows(spark, trusted_dir, written)

@@ -8,6 +8,7 @@ the end naming each table that could not be landed.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,16 +100,18 @@ RAW_PROMOTION_SQL = with_ctes(DIMENSIONS_CTE, "SELECT * FROM raw_promotion")
 # --- Schema check -------------------------------------------------------------------
 
 def check_sources(spark: SparkSession, source_dir: str) -> list[tuple]:
-    """Declared versus stored schema of each source table (footers only)."""
-    rows = []
-    for name in schemas.SOURCE_TABLES:
+    """Declared versus stored schema of each source table (footers only, read
+    concurrently)."""
+    def one(name: str) -> list[tuple]:
         try:
             found = readers.found_schema(spark, source_dir, name)
         except Exception as exc:
             log.warning("source %s unreadable: %s", name, exc)
             found = None
-        rows.extend(quality.schema_rows(name, schemas.source_schema(name), found))
-    return rows
+        return quality.schema_rows(name, schemas.source_schema(name), found)
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [row for rows in pool.map(one, schemas.SOURCE_TABLES) for row in rows]
 
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +217,6 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str,
     """
     unusable = dict(unusable or {})
     failed: dict[str, str] = {}
-    written: list[str] = []
     builders = {
         "fact_internet_sales": lambda s: extract.internet_sales(s["fact_internet_sales"]),
         "fact_reseller_sales": lambda s: extract.reseller_sales(s["fact_reseller_sales"]),
@@ -226,17 +228,15 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str,
         "dim_date": lambda s: extract.calendar_range(s["dim_date"], first_year, last_year),
         "dim_promotion": lambda s: extract.promotion(s["dim_promotion"]),
     }
+    tables = {}
     for name, build in builders.items():
         blocked = [src for src in RAW_INPUTS[name] if src in unusable]
         if blocked:
             failed[name] = f"source {blocked[0]} {unusable[blocked[0]]}"
-            continue
-        try:
-            sinks.publish(build(sources), raw_dir, name, "replace")
-            written.append(name)
-        except Exception as exc:
-            log.error("raw table %s failed: %s", name, exc)
-            failed[name] = str(exc).splitlines()[0]
+        else:
+            tables[name] = build(sources)
+    written, write_errors = sinks.publish_all(tables, raw_dir, "replace")
+    failed.update(write_errors)
     if failed:
         raise LandingError("raw landing", failed)
     return audit_rows(spark, raw_dir, written)

@@ -111,24 +111,20 @@ def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFra
     """
     trusted = {n: readers.read_trusted(spark, trusted_dir, n) for n in schemas.TRUSTED_TABLES}
     tables = build_mart(spark, trusted)
-    failed: dict[str, str] = {}
-    written = []
-    for name in schemas.MART_TABLES:
-        try:
-            if name == "analytics_curva_abc":
-                fact = readers.read_mart(spark, mart_dir, "fato_vendas")
-                dims = readers.read_mart(spark, mart_dir, "dim_produto")
-                df = analytics.abc_curve(fact, dims)
-            elif name == "analytics_sazonalidade":
-                df = analytics.quarterly_seasonality(
-                    readers.read_mart(spark, mart_dir, "fato_vendas"))
-            else:
-                df = tables[name]
-            sinks.publish(df, mart_dir, name, "replace")
-            written.append(name)
-        except Exception as exc:
-            log.error("mart table %s failed: %s", name, exc)
-            failed[name] = str(exc).splitlines()[0]
+    dims = [n for n in schemas.MART_TABLES if n.startswith("dim_")]
+    written, failed = sinks.publish_all({n: tables[n] for n in dims}, mart_dir)
+    done, errors = sinks.publish_all({"fato_vendas": tables["fato_vendas"]}, mart_dir)
+    written += done
+    failed.update(errors)
+    if "fato_vendas" in done:
+        fact = readers.read_mart(spark, mart_dir, "fato_vendas")
+        products = readers.read_mart(spark, mart_dir, "dim_produto")
+        done, errors = sinks.publish_all({
+            "analytics_curva_abc": analytics.abc_curve(fact, products),
+            "analytics_sazonalidade": analytics.quarterly_seasonality(fact),
+        }, mart_dir)
+        written += done
+        failed.update(errors)
     if failed:
         raise LandingError("mart publish", failed)
     return audit_rows(spark, mart_dir, written)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +12,8 @@ from pyspark.errors import AnalysisException
 
 from orderstar.sources.readers import table_path
 
+log = logging.getLogger(__name__)
+
 # Publishing modes a caller may ask for, and the Spark save mode each maps to.
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
@@ -31,6 +36,29 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str
     return path
 
 
+def publish_all(tables: dict[str, DataFrame], folder: str, mode: str = "replace",
+                workers: int = 8) -> tuple[list[str], dict[str, str]]:
+    """Write independent tables as concurrent Spark jobs.
+
+    Small dimension writes then share the cluster instead of queueing behind
+    each other. Every table is attempted; returns the names written (in the
+    given order) and the error of each table that failed.
+    """
+    def write(name: str) -> str | None:
+        try:
+            publish(tables[name], folder, name, mode)
+            return None
+        except Exception as exc:
+            log.error("table %s failed: %s", name, exc)
+            return str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        errors = dict(zip(tables, pool.map(write, tables)))
+    written = [n for n, e in errors.items() if e is None]
+    failed = {n: e for n, e in errors.items() if e is not None}
+    return written, failed
+
+
 def publish_by_year(df: DataFrame, folder: str, name: str, column: str = "year") -> str:
     """Write ``df`` partitioned by ``column``; a null value gets its own partition.
 

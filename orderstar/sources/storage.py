@@ -34,6 +34,11 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/orderstar-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_table(spark: SparkSession, label: str) -> str:
+    """A new path below the shared checkpoint root for an intermediate table."""
+    return f"{checkpoint_root(spark)}/orderstar-scratch/{label}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` on shared storage and return a plan that reads it back.
 
