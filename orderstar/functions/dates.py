@@ -14,13 +14,18 @@ def date_from_key(key) -> Column:
     """The date named by a ``yyyyMMdd`` integer key; impossible or malformed keys give null.
 
     ``20130230`` (no such day), negative keys and keys without eight digits are
-    null rather than an error, so one bad key never fails a whole load.
+    null rather than an error, so one bad key never fails a whole load. The
+    date is built arithmetically (no string formatting or parsing per row):
+    day ``d`` of month ``m`` is the first of the month plus ``d - 1`` days,
+    and is valid only if that stays inside month ``m``.
     """
     k = _col(key)
-    return F.when(
-        k.between(10000101, 99991231),
-        F.try_to_date(k.cast("string"), "yyyyMMdd"),
-    )
+    year = (k / 10000).cast("int")
+    month = (k / 100).cast("int") % 100
+    day = k % 100
+    plausible = k.between(10000101, 99991231) & month.between(1, 12) & day.between(1, 31)
+    candidate = F.when(plausible, F.date_add(F.make_date(year, month, F.lit(1)), day - 1))
+    return F.when(F.month(candidate) == month, candidate)
 
 
 def calendar_day(ts) -> Column:

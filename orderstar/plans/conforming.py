@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.operators import analytics, conform, quality
-from orderstar.plans.landing import LandingError, audit_rows, run_raw_landing
+from orderstar.plans.landing import LandingError, run_raw_landing, written_audit
 from orderstar.plans.model import SalesWarehouse
 from orderstar.plans.model_sql import (
     DIMENSIONS_CTE, TRUSTED_LINES_CTE, UNIFIED_CTE, with_ctes,
@@ -175,7 +175,7 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
     sinks.publish_all(side, reports, "replace")
     if failed:
         raise LandingError("trusted conform", failed)
-    return audit_rows(spark, trusted_dir, written)
+    return written_audit(spark, written, tables)
 
 
 def trusted_conform(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -206,6 +206,13 @@ def audit_rows(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
     return out
 
 
+def written_audit(spark: SparkSession, written: dict[str, int],
+                  tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows written (as counted during the writes) and columns per table."""
+    rows = [(n, rows, len(tables[n].columns)) for n, rows in written.items()]
+    return spark.createDataFrame(rows, AUDIT_COLUMNS)
+
+
 def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str,
              unusable: dict[str, str] | None = None,
              first_year: int = extract.DEFAULT_FIRST_YEAR,
@@ -239,7 +246,7 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str,
     failed.update(write_errors)
     if failed:
         raise LandingError("raw landing", failed)
-    return audit_rows(spark, raw_dir, written)
+    return written_audit(spark, written, tables)
 
 
 def run_raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFra
     dims = [n for n in schemas.MART_TABLES if n.startswith("dim_")]
     written, failed = sinks.publish_all({n: tables[n] for n in dims}, mart_dir)
     done, errors = sinks.publish_all({"fato_vendas": tables["fato_vendas"]}, mart_dir)
-    written += done
+    written.update(done)
     failed.update(errors)
     if "fato_vendas" in done:
         fact = readers.read_mart(spark, mart_dir, "fato_vendas")
@@ -123,11 +123,11 @@ def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFra
             "analytics_curva_abc": analytics.abc_curve(fact, products),
             "analytics_sazonalidade": analytics.quarterly_seasonality(fact),
         }, mart_dir)
-        written += done
+        written.update(done)
         failed.update(errors)
     if failed:
         raise LandingError("mart publish", failed)
-    return audit_rows(spark, mart_dir, written)
+    return audit_rows(spark, mart_dir, [n for n in schemas.MART_TABLES if n in written])
 
 
 def mart_publish(spark: SparkSession, source_dir: str) -> DataFrame:

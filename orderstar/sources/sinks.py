@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -37,25 +37,28 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str
 
 
 def publish_all(tables: dict[str, DataFrame], folder: str, mode: str = "replace",
-                workers: int = 8) -> tuple[list[str], dict[str, str]]:
+                workers: int = 8) -> tuple[dict[str, int], dict[str, str]]:
     """Write independent tables as concurrent Spark jobs.
 
     Small dimension writes then share the cluster instead of queueing behind
-    each other. Every table is attempted; returns the names written (in the
-    given order) and the error of each table that failed.
+    each other. Every table is attempted. Returns the rows written per table
+    (counted by an ``Observation`` on the write itself, so no second pass) in
+    the given order, and the error of each table that failed.
     """
-    def write(name: str) -> str | None:
+    def write(name: str) -> tuple[int | None, str | None]:
+        observed = Observation(f"rows_{name}")
         try:
-            publish(tables[name], folder, name, mode)
-            return None
+            publish(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")),
+                    folder, name, mode)
+            return int(observed.get["rows"]), None
         except Exception as exc:
             log.error("table %s failed: %s", name, exc)
-            return str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            return None, (str(exc).splitlines()[0] if str(exc) else type(exc).__name__)
 
     with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
-        errors = dict(zip(tables, pool.map(write, tables)))
-    written = [n for n, e in errors.items() if e is None]
-    failed = {n: e for n, e in errors.items() if e is not None}
+        results = dict(zip(tables, pool.map(write, tables)))
+    written = {n: rows for n, (rows, err) in results.items() if err is None}
+    failed = {n: err for n, (rows, err) in results.items() if err is not None}
     return written, failed
 
 
