@@ -61,3 +61,33 @@ def assert_same_rows(spark_df, source_dir: str, sql: str, ordered: bool = False)
         want.sort(key=_sort_key)
     for g, w in zip(got, want):
         assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
+
+
+_PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
+                 "MapInPandas", "PythonUDF", "FlatMapCoGroupsInPandas")
+# Single-partition exchanges are allowed only above these bounded aggregates:
+# per-range totals of the ordering operators, one-row totals, top-n merges and
+# monthly or quarterly tables.
+_BOUNDED_MARKERS = ("keys=[_part", "keys=[]", "TakeOrderedAndProject", "keys=[year",
+                    "keys=[_month", "keys=[abc_class", "keys=[channel",
+                    "keys=[foreign_key")
+
+
+def assert_plan_is_jvm_only(df) -> None:
+    """The executed plan has no Python evaluation, and every single-partition
+    exchange sits above a bounded aggregate, never the raw fact."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for node in _PYTHON_NODES:
+        assert node not in plan, node
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" not in line:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        below = []
+        for nxt in lines[i + 1:]:
+            if len(nxt) - len(nxt.lstrip(" :+-")) <= depth:
+                break
+            below.append(nxt)
+        first_op = next((b for b in below if "Aggregate" in b or "TakeOrdered" in b), "")
+        assert any(m in first_op for m in _BOUNDED_MARKERS), (line, first_op[:200])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderstar.plans import audits, conforming, landing, publishing
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_plan_is_jvm_only, assert_same_rows
 
 CASES = [
     (landing, "raw_internet_sales", landing.RAW_INTERNET_SALES_SQL),
@@ -49,3 +49,4 @@ def test_table_matches_sql(spark, sf001, odd, module, name, sql):
     for folder in (sf001, odd):
         df = getattr(module, name)(spark, folder)
         assert_same_rows(df, folder, sql)
+        assert_plan_is_jvm_only(df)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from orderstar.plans import reports
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_plan_is_jvm_only, assert_same_rows
 
 CASES = [
     ("abc_curve", reports.ABC_CURVE_SQL),
@@ -37,3 +37,4 @@ def test_report_matches_sql(spark, sf001, odd, name, sql):
     for folder in (sf001, odd):
         df = getattr(reports, name)(spark, folder)
         assert_same_rows(df, folder, sql, ordered=(name == "abc_published_summary"))
+        assert_plan_is_jvm_only(df)
