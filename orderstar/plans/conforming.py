@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -160,22 +161,29 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
     internet = conform.internet_lines(raw["fact_internet_sales"])
     reseller = conform.reseller_lines(raw["fact_reseller_sales"])
     unified_lines = conform.union_channels(internet, reseller)
-    tables = {"fato_vendas": conform.with_sale_key(unified_lines),
-              **conform.trusted_dimensions(raw)}
-    written, failed = sinks.publish_all(tables, trusted_dir, "replace")
+    dims = conform.trusted_dimensions(raw)
     reports = f"{trusted_dir.rstrip('/')}/{REPORTS_FOLDER}"
-    stored = {n: readers.read_trusted(spark, trusted_dir, n) for n in written}
-    side = {"null_measure_cells": quality.null_measure_cells({
+    null_cells = quality.null_measure_cells({
         conform.INTERNET: raw["fact_internet_sales"],
-        conform.RESELLER: raw["fact_reseller_sales"]})}
+        conform.RESELLER: raw["fact_reseller_sales"]})
+    with ThreadPoolExecutor(max_workers=1) as side:
+        # the raw-side report needs none of the trusted tables, so it runs alongside
+        cells_done = side.submit(sinks.publish, null_cells, reports, "null_measure_cells")
+        written, failed = sinks.publish_all(
+            {"fato_vendas": lambda: conform.with_sale_key(unified_lines), **dims},
+            trusted_dir, "replace")
+        cells_done.result()
+    stored = {n: readers.read_trusted(spark, trusted_dir, n) for n in written}
+    side_reports = {}
     if stored:
-        side["null_profile"] = quality.null_profile(stored)
+        side_reports["null_profile"] = quality.null_profile(stored)
     if "fato_vendas" in stored:
-        side["channel_row_counts"] = analytics.channel_row_counts(stored["fato_vendas"])
-    sinks.publish_all(side, reports, "replace")
+        side_reports["channel_row_counts"] = analytics.channel_row_counts(stored["fato_vendas"])
+    sinks.publish_all(side_reports, reports, "replace")
     if failed:
         raise LandingError("trusted conform", failed)
-    return written_audit(spark, written, tables)
+    columns = {n: len(c) for n, c in schemas.TRUSTED_COLUMNS.items()}
+    return written_audit(spark, written, columns)
 
 
 def trusted_conform(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -207,9 +207,9 @@ def audit_rows(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
 
 
 def written_audit(spark: SparkSession, written: dict[str, int],
-                  tables: dict[str, DataFrame]) -> DataFrame:
+                  columns: dict[str, int]) -> DataFrame:
     """Rows written (as counted during the writes) and columns per table."""
-    rows = [(n, rows, len(tables[n].columns)) for n, rows in written.items()]
+    rows = [(n, rows, columns[n]) for n, rows in written.items()]
     return spark.createDataFrame(rows, AUDIT_COLUMNS)
 
 
@@ -246,7 +246,7 @@ def land_raw(spark: SparkSession, sources: dict[str, DataFrame], raw_dir: str,
     failed.update(write_errors)
     if failed:
         raise LandingError("raw landing", failed)
-    return written_audit(spark, written, tables)
+    return written_audit(spark, written, {n: len(df.columns) for n, df in tables.items()})
 
 
 def run_raw_landing(spark: SparkSession, source_dir: str, raw_dir: str) -> DataFrame:

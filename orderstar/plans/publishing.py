@@ -83,34 +83,39 @@ FROM star""")
 
 # --- Publishing -------------------------------------------------------------------------
 
-def build_mart(spark: SparkSession, trusted: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The nine published tables from the seven trusted ones, in publishing order:
-    dimensions, then the fact, then the analytic tables (which read the fact)."""
-    product_dim = star.product_dimension(trusted["dim_product"])
+def build_star(spark: SparkSession, trusted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six dimensions and the fact of the star schema from the trusted tables."""
     channels = star.channel_dimension(spark)
-    fact = star.sales_fact(trusted["fato_vendas"], channels)
     return {
         "dim_tempo": star.time_dimension(trusted["dim_date"]),
-        "dim_produto": product_dim,
+        "dim_produto": star.product_dimension(trusted["dim_product"]),
         "dim_cliente": star.customer_dimension(trusted["dim_customer"]),
         "dim_revendedor": star.reseller_dimension(trusted["dim_reseller"]),
         "dim_territorio": star.territory_dimension(trusted["dim_territory"]),
         "dim_canal": channels,
-        "fato_vendas": fact,
-        "analytics_curva_abc": analytics.abc_curve(fact, product_dim),
+        "fato_vendas": star.sales_fact(trusted["fato_vendas"], channels),
+    }
+
+
+def build_analytics(fact: DataFrame, products: DataFrame) -> dict[str, object]:
+    """The two analytic tables, as builders: the ABC curve's ordering pass runs
+    when it is built, so it is deferred to the writer."""
+    return {
+        "analytics_curva_abc": lambda: analytics.abc_curve(fact, products),
         "analytics_sazonalidade": analytics.quarterly_seasonality(fact),
     }
 
 
 def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFrame:
-    """Publish the nine mart tables from the trusted layer and return their stored
-    row and column counts.
+    """Publish the nine mart tables from the trusted layer - dimensions, then
+    the fact, then the analytic tables - and return their stored row and
+    column counts.
 
     The analytic tables are built from the published fact as read back, so
     the fact is computed once and the analytics read the stored table.
     """
     trusted = {n: readers.read_trusted(spark, trusted_dir, n) for n in schemas.TRUSTED_TABLES}
-    tables = build_mart(spark, trusted)
+    tables = build_star(spark, trusted)
     dims = [n for n in schemas.MART_TABLES if n.startswith("dim_")]
     written, failed = sinks.publish_all({n: tables[n] for n in dims}, mart_dir)
     done, errors = sinks.publish_all({"fato_vendas": tables["fato_vendas"]}, mart_dir)
@@ -119,10 +124,7 @@ def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFra
     if "fato_vendas" in done:
         fact = readers.read_mart(spark, mart_dir, "fato_vendas")
         products = readers.read_mart(spark, mart_dir, "dim_produto")
-        done, errors = sinks.publish_all({
-            "analytics_curva_abc": analytics.abc_curve(fact, products),
-            "analytics_sazonalidade": analytics.quarterly_seasonality(fact),
-        }, mart_dir)
+        done, errors = sinks.publish_all(build_analytics(fact, products), mart_dir)
         written.update(done)
         failed.update(errors)
     if failed:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation
@@ -36,20 +37,23 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str
     return path
 
 
-def publish_all(tables: dict[str, DataFrame], folder: str, mode: str = "replace",
-                workers: int = 8) -> tuple[dict[str, int], dict[str, str]]:
+def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder: str,
+                mode: str = "replace", workers: int = 8
+                ) -> tuple[dict[str, int], dict[str, str]]:
     """Write independent tables as concurrent Spark jobs.
 
     Small dimension writes then share the cluster instead of queueing behind
-    each other. Every table is attempted. Returns the rows written per table
+    each other. A table may be given as a function that builds it, so that
+    eager work in building it (such as numbering a fact) also overlaps the
+    other writes. Every table is attempted. Returns the rows written per table
     (counted by an ``Observation`` on the write itself, so no second pass) in
     the given order, and the error of each table that failed.
     """
     def write(name: str) -> tuple[int | None, str | None]:
         observed = Observation(f"rows_{name}")
         try:
-            publish(tables[name].observe(observed, F.count(F.lit(1)).alias("rows")),
-                    folder, name, mode)
+            df = tables[name]() if callable(tables[name]) else tables[name]
+            publish(df.observe(observed, F.count(F.lit(1)).alias("rows")), folder, name, mode)
             return int(observed.get["rows"]), None
         except Exception as exc:
             log.error("table %s failed: %s", name, exc)
