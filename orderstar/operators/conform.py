@@ -6,6 +6,8 @@ needs one global order (see ``ordering.dense_sequence``).
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,31 +46,36 @@ def sales_lines(raw_lines: DataFrame, channel: str, carry: tuple[str, ...] = ())
     and net revenue are computed. ``carry`` names extra input columns (such as
     ``revision_number``) kept unchanged at the end.
     """
+    # One projection: the whole line transform is analysed once and fused by codegen.
+    return raw_lines.select(*_line_projection(channel), *carry)
+
+
+@lru_cache(maxsize=None)
+def _line_projection(channel: str) -> tuple[Column, ...]:
+    """The trusted-line columns of a channel as unresolved expressions.
+
+    They name input columns only, so they are built once and reused by every
+    plan (building them costs many calls into the JVM).
+    """
     columns = [c for c, _ in schemas.TRUSTED_LINE_COLUMNS[channel]]
-    keys = columns[:columns.index("sales_order_number")]
     filled = {m: measures.zero_filled(m, t) for m, t in _MEASURE_TYPES.items()}
     order_date = dates.date_from_key("order_date_key")
-    out = raw_lines.select(
-        *keys,
-        "sales_order_number", "sales_order_line_number",
-        *[filled[m].alias(m) for m in schemas.SALES_MEASURES],
-        order_date.alias("order_date"),
-        dates.calendar_day("ship_date").alias("ship_date"),
-        *carry,
-    )
-    out = out.withColumns({
-        "profit": measures.profit("sales_amount", "total_product_cost"),
-    })
-    out = out.withColumns({
-        "margin_pct": measures.margin_pct("profit", "sales_amount"),
-        "unit_ticket": measures.unit_ticket("sales_amount", "order_quantity"),
-        "net_revenue": measures.net_revenue("sales_amount", "tax_amt", "freight"),
+    profit = measures.profit(filled["sales_amount"], filled["total_product_cost"])
+    derived = {
+        **{m: filled[m] for m in schemas.SALES_MEASURES},
+        "order_date": order_date,
+        "ship_date": dates.calendar_day("ship_date"),
+        "profit": profit,
+        "margin_pct": measures.margin_pct(profit, filled["sales_amount"]),
+        "unit_ticket": measures.unit_ticket(filled["sales_amount"], filled["order_quantity"]),
+        "net_revenue": measures.net_revenue(filled["sales_amount"], filled["tax_amt"],
+                                            filled["freight"]),
         "channel": F.lit(channel),
-        "year": F.year("order_date"),
-        "month": F.month("order_date"),
-        "quarter": F.quarter("order_date"),
-    })
-    return out.select(*columns, *carry)
+        "year": F.year(order_date),
+        "month": F.month(order_date),
+        "quarter": F.quarter(order_date),
+    }
+    return tuple(F.col(c) if c not in derived else derived[c].alias(c) for c in columns)
 
 
 def internet_lines(raw_internet: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ key use ``unified_lines`` / ``star_lines`` and skip that pass entirely.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,26 @@ from orderstar.operators import analytics, conform, extract, star
 from orderstar.sources import readers, schemas
 
 
+class LazyTables(Mapping):
+    """Named tables built on first access, so a report touching two tables does
+    not plan (or list the files of) the other nine."""
+
+    def __init__(self, builders: dict[str, Callable[[], DataFrame]]):
+        self._builders = builders
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 class SalesWarehouse:
     """All layers derived from the eleven source tables in ``source_dir``."""
 
@@ -28,13 +49,28 @@ class SalesWarehouse:
 
     # sources and raw extracts
     @cached_property
-    def sources(self) -> dict[str, DataFrame]:
-        return {n: readers.read_source(self.spark, self.source_dir, n)
-                for n in schemas.SOURCE_TABLES}
-
-    @cached_property
-    def raw(self) -> dict[str, DataFrame]:
-        return extract.raw_tables(self.sources, self.first_year, self.last_year)
+    def sources(self) -> Mapping[str, DataFrame]:
+        return LazyTables({
+            n: (lambda n=n: readers.read_source(self.spark, self.source_dir, n))
+            for n in schemas.SOURCE_TABLES})
+
+    @cached_property
+    def raw(self) -> Mapping[str, DataFrame]:
+        src = self.sources
+        return LazyTables({
+            "fact_internet_sales": lambda: extract.internet_sales(src["fact_internet_sales"]),
+            "fact_reseller_sales": lambda: extract.reseller_sales(src["fact_reseller_sales"]),
+            "dim_product": lambda: extract.product_flat(
+                src["dim_product"], src["dim_product_subcategory"], src["dim_product_category"]),
+            "dim_customer": lambda: extract.customer_geo(src["dim_customer"],
+                                                         src["dim_geography"]),
+            "dim_reseller": lambda: extract.reseller_geo(src["dim_reseller"],
+                                                         src["dim_geography"]),
+            "dim_territory": lambda: extract.territory(src["dim_sales_territory"]),
+            "dim_date": lambda: extract.calendar_range(src["dim_date"], self.first_year,
+                                                       self.last_year),
+            "dim_promotion": lambda: extract.promotion(src["dim_promotion"]),
+        })
 
     # trusted layer
     @cached_property
@@ -56,8 +92,16 @@ class SalesWarehouse:
         return conform.with_sale_key(self.unified_lines)
 
     @cached_property
-    def trusted(self) -> dict[str, DataFrame]:
-        return conform.trusted_dimensions(self.raw)
+    def trusted(self) -> Mapping[str, DataFrame]:
+        raw = self.raw
+        return LazyTables({
+            "dim_product": lambda: conform.product(raw["dim_product"]),
+            "dim_customer": lambda: conform.customer(raw["dim_customer"]),
+            "dim_reseller": lambda: conform.reseller(raw["dim_reseller"]),
+            "dim_territory": lambda: conform.territory(raw["dim_territory"]),
+            "dim_date": lambda: conform.calendar(raw["dim_date"]),
+            "dim_promotion": lambda: conform.promotion(raw["dim_promotion"]),
+        })
 
     # star schema
     @cached_property
