@@ -37,6 +37,22 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return _union_all(frames).where(F.col("null_count") > 0)
 
 
+def null_profile_rows(rows: dict[str, int], null_counts: dict[str, dict[str, int]]
+                      ) -> list[tuple]:
+    """The null profile from counts observed while the tables were written:
+    ``null_counts[table]["null:<column>"]`` nulls out of ``rows[table]`` rows."""
+    out = []
+    for table, counts in null_counts.items():
+        total = rows[table]
+        for key, n in counts.items():
+            if n:
+                out.append((table, key.split(":", 1)[1], int(n), n / total * 100))
+    return out
+
+
+NULL_PROFILE_COLUMNS = "table_name string, column_name string, null_count bigint, null_pct double"
+
+
 def null_measure_cells(lines_by_channel: dict[str, DataFrame]) -> DataFrame:
     """Per channel: null measure cells before zero filling, and lines with any."""
     frames = []

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -38,23 +38,38 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str
 
 
 def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder: str,
-                mode: str = "replace", workers: int = 8
+                mode: str = "replace", workers: int = 8,
+                observe: dict[str, dict[str, Column]] | None = None,
+                observed: dict[str, dict[str, object]] | None = None,
                 ) -> tuple[dict[str, int], dict[str, str]]:
     """Write independent tables as concurrent Spark jobs.
 
     Small dimension writes then share the cluster instead of queueing behind
-    each other. A table may be given as a function that builds it, so that
-    eager work in building it (such as numbering a fact) also overlaps the
-    other writes. Every table is attempted. Returns the rows written per table
-    (counted by an ``Observation`` on the write itself, so no second pass) in
+    each other. A table may be given as a function that builds it, so that eager
+    work in building it (such as numbering a fact) also overlaps the other
+    writes. Every table is attempted. Returns the rows written per table, in
     the given order, and the error of each table that failed.
+
+    Rows are counted by an ``Observation`` on the write itself, so no second
+    pass reads the table. ``observe`` adds further aggregate metrics per table
+    (by metric name), computed in the same pass; their values are put into
+    ``observed[table]``. ``observe[table]`` may also be the string "nulls",
+    meaning a null count for every column of the table.
     """
     def write(name: str) -> tuple[int | None, str | None]:
-        observed = Observation(f"rows_{name}")
+        metrics = Observation(f"rows_{name}")
         try:
             df = tables[name]() if callable(tables[name]) else tables[name]
-            publish(df.observe(observed, F.count(F.lit(1)).alias("rows")), folder, name, mode)
-            return int(observed.get["rows"]), None
+            extra = (observe or {}).get(name, {})
+            if extra == "nulls":
+                extra = {f"null:{c}": F.count_if(F.col(c).isNull()) for c in df.columns}
+            df = df.observe(metrics, F.count(F.lit(1)).alias("rows"),
+                            *[e.alias(k) for k, e in extra.items()])
+            publish(df, folder, name, mode)
+            values = metrics.get
+            if observed is not None and extra:
+                observed[name] = {k: values[k] for k in extra}
+            return int(values["rows"]), None
         except Exception as exc:
             log.error("table %s failed: %s", name, exc)
             return None, (str(exc).splitlines()[0] if str(exc) else type(exc).__name__)
