@@ -202,15 +202,25 @@ def quarter_share_peak(seasonality: DataFrame) -> DataFrame:
         F.when(F.row_number().over(rank) == 1, 1).otherwise(0).alias("is_peak"))
 
 
-def target_vs_actual(fact: DataFrame, uplift: str = "1.10") -> DataFrame:
-    """Monthly actual revenue against a target of ``uplift`` x the same month a year
-    earlier (no target when that month has no lines)."""
+def target_vs_actual(fact: DataFrame, targets: DataFrame | None = None,
+                     uplift: str = "1.10") -> DataFrame:
+    """Monthly actual revenue against a revenue target, with variance and attainment.
+
+    ``targets`` holds (year, month, target) rows supplied by the caller. Without
+    it, stand-in targets are ``uplift`` x the revenue of the same month a year
+    earlier (no target when that month has no lines). Months with actual lines
+    or a target appear; a month without lines has an actual of 0.
+    """
     m = (_dated(fact).groupBy("year", "month").agg(_money_sum("revenue", "actual"))
          .select(dates.month_index("year", "month").alias("_month"), "actual"))
-    targets = m.select(
-        (F.col("_month") + 12).alias("_month"),
-        (F.col("actual") * F.lit(uplift).cast("decimal(3,2)")).cast("decimal(38,4)")
-        .alias("target"))
+    if targets is None:
+        targets = m.select(
+            (F.col("_month") + 12).alias("_month"),
+            (F.col("actual") * F.lit(uplift).cast("decimal(3,2)")).cast("decimal(38,4)")
+            .alias("target"))
+    else:
+        targets = targets.select(dates.month_index("year", "month").alias("_month"),
+                                 F.col("target").cast("decimal(38,4)").alias("target"))
     both = m.join(targets, "_month", "full")
     return both.select(
         F.floor(F.col("_month") / 12).cast("int").alias("year"),

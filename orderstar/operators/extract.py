@@ -4,7 +4,7 @@ Each function takes typed source DataFrames and returns the raw table with
 the columns and order of ``schemas.RAW_COLUMNS``. Dimension lookups are left
 outer joins, so no source row is dropped or repeated (the looked-up keys are
 unique in their dimension). The looked-up tables (geography, subcategories,
-categories) are fixed reference tables of a few hundred rows that do not grow
+categories) are fixed lookup tables of a few hundred rows that do not grow
 with the sales data, so they are broadcast.
 """
 

@@ -38,20 +38,20 @@ def enrich(lines: DataFrame) -> DataFrame:
     }).select(*INGEST_COLUMNS)
 
 
-def validated_stream(spark: SparkSession, source_dir: str, reference_dir: str,
+def validated_stream(spark: SparkSession, source_dir: str, dimension_dir: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """Streamed lines of both channels with ``reason`` (null when accepted).
-    Dimensions are static tables of ``reference_dir`` joined to the stream."""
+    Dimensions are static tables of ``dimension_dir`` joined to the stream."""
     internet = read_source_stream(spark, source_dir, "fact_internet_sales", files_per_trigger)
     reseller = read_source_stream(spark, source_dir, "fact_reseller_sales", files_per_trigger)
     lines = quality.source_lines(internet, reseller, _MONEY)
-    dims = {n: readers.read_source(spark, reference_dir, n)
+    dims = {n: readers.read_source(spark, dimension_dir, n)
             for n in ("dim_date", "dim_product", "dim_customer", "dim_reseller")}
     return quality.validate_lines(lines, dims["dim_date"], dims["dim_product"],
                                   dims["dim_customer"], dims["dim_reseller"])
 
 
-def run_ingest(spark: SparkSession, source_dir: str, reference_dir: str, out_dir: str,
+def run_ingest(spark: SparkSession, source_dir: str, dimension_dir: str, out_dir: str,
                checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Ingest every file available now, then stop; return the accepted lines so far."""
     out = out_dir.rstrip("/")
@@ -66,7 +66,7 @@ def run_ingest(spark: SparkSession, source_dir: str, reference_dir: str, out_dir
         finally:
             batch.unpersist()
 
-    query = (validated_stream(spark, source_dir, reference_dir, files_per_trigger)
+    query = (validated_stream(spark, source_dir, dimension_dir, files_per_trigger)
              .writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
              .trigger(availableNow=True)

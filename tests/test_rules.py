@@ -68,8 +68,12 @@ RAW_LINE = ("product_key bigint, order_date_key int, customer_key bigint, "
             "ship_date timestamp_ntz")
 
 
+def _dec(v):
+    return None if v is None else Decimal(v)
+
+
 def _line(order, line, product, party, key, qty, sales, cost, tax, freight):
-    d = lambda v: None if v is None else Decimal(v)
+    d = _dec
     return (product, key, party, 1, order, line, qty, d("1"), d("0"), d("1"), d(cost),
             d(sales), d(tax), d(freight), dt.datetime(2000, 1, 1), dt.datetime(2013, 2, 1))
 
@@ -254,3 +258,16 @@ def test_approx_buyers_close_to_exact(spark, sf01):
         assert b <= n and o <= n
         close += abs(b - eb) <= 0.05 * eb and abs(o - eo) <= 0.05 * eo
     assert close >= 0.95 * len(approx)
+
+
+def test_target_vs_actual_with_supplied_targets(golden, spark):
+    fact, _ = golden
+    targets = spark.createDataFrame(
+        [(2013, 1, Decimal("500")), (2013, 2, Decimal("0")), (2014, 1, Decimal("10"))],
+        "year int, month int, target decimal(19,4)")
+    got = {(r.year, r.month): (r.actual, r.target, r.variance, r.attainment_pct)
+           for r in analytics.target_vs_actual(fact, targets).collect()}
+    assert got[(2013, 1)] == (Decimal("600.0000"), Decimal("500.0000"), Decimal("100.0000"),
+                              120.0)
+    assert got[(2013, 2)][3] is None and got[(2014, 1)][0] == Decimal("0.0000")
+    assert got[(2013, 11)][1] is None
