@@ -356,3 +356,35 @@ def promotion_revenue(lines: DataFrame, promotions: DataFrame) -> DataFrame:
     names = F.broadcast(promotions.select("promotion_key", "promotion_name"))
     return per_key.join(names, "promotion_key", "left").select(
         "promotion_key", "promotion_name", "line_count", "revenue", "discount")
+
+
+# --- Shipping and cohorts ----------------------------------------------------------
+
+def ship_lag_profile(fact: DataFrame) -> DataFrame:
+    """Days from order to shipment per channel, year and quarter of dated lines:
+    lines, shipped lines, mean and longest lag over shipped lines, and lines
+    shipped before their order date (a data-quality signal)."""
+    lag = F.datediff("ship_date", "order_date")
+    return (_dated(fact).groupBy("channel", "year", "quarter")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.count("ship_date").alias("shipped_lines"),
+                 measures.round_half_even(F.avg(lag)).alias("mean_ship_days"),
+                 F.max(lag).alias("max_ship_days"),
+                 F.count_if(lag < 0).alias("early_shipments")))
+
+
+def customer_cohort_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Internet revenue by the buyer's first-purchase year (cohort) and order year.
+
+    Lines are reduced to one row per (buyer, order year) before the customer
+    lookup; buyers missing from the dimension form a null cohort.
+    """
+    per_buyer = (_dated(fact).where(F.col("channel") == "Internet")
+                 .groupBy("party_key", "year")
+                 .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
+    cohorts = customers.select(F.col("customer_key").alias("party_key"),
+                               F.year("date_first_purchase").alias("cohort_year"))
+    return (per_buyer.join(cohorts, "party_key", "left")
+            .groupBy("cohort_year", "year")
+            .agg(F.count("party_key").alias("buyer_count"),
+                 _money_sum("revenue"), _money_sum("profit")))

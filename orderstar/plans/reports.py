@@ -342,3 +342,35 @@ parties AS (
 SELECT f.sale_key, f.channel, f.party_key, p.party_name, p.party_city, p.party_country,
   f.revenue
 FROM star f LEFT JOIN parties p ON f.channel = p.channel AND f.party_key = p.party_key""")
+
+
+# --- Shipping and cohorts -----------------------------------------------------------
+
+def ship_lag_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-to-shipment lag per channel and quarter, with early shipments."""
+    return analytics.ship_lag_profile(SalesWarehouse(spark, source_dir).star_lines)
+
+
+_SHIP_LAG = "date_diff('day', order_date, ship_date)"
+
+SHIP_LAG_PROFILE_SQL = with_ctes(STAR_LINES_CTE, f"""
+SELECT channel, year, quarter, COUNT(*) AS line_count, COUNT(ship_date) AS shipped_lines,
+  {round_half_even_sql(f'AVG({_SHIP_LAG})')} AS mean_ship_days,
+  CAST(MAX(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_ship_days,
+  COUNT(*) FILTER (WHERE ship_date < order_date) AS early_shipments
+FROM star_lines WHERE order_date IS NOT NULL GROUP BY channel, year, quarter""")
+
+
+def customer_cohort_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Internet revenue and buyers per first-purchase cohort and order year."""
+    w = SalesWarehouse(spark, source_dir)
+    return analytics.customer_cohort_revenue(w.star_lines, w.customer_dim)
+
+
+CUSTOMER_COHORT_REVENUE_SQL = with_ctes(STAR_LINES_CTE + ",\n" + DIMENSIONS_CTE, f"""
+SELECT CAST(year(c.date_first_purchase) AS INTEGER) AS cohort_year, f.year,
+  COUNT(DISTINCT f.party_key) AS buyer_count, {_sum('f.revenue', 'revenue')},
+  {_sum('f.profit', 'profit')}
+FROM star_lines f LEFT JOIN customer_mart c ON f.party_key = c.customer_key
+WHERE f.order_date IS NOT NULL AND f.channel = 'Internet'
+GROUP BY year(c.date_first_purchase), f.year""")

@@ -29,6 +29,8 @@ CASES = [
     ("business_type_revenue", reports.BUSINESS_TYPE_REVENUE_SQL),
     ("promotion_revenue", reports.PROMOTION_REVENUE_SQL),
     ("fact_party_enriched", reports.FACT_PARTY_ENRICHED_SQL),
+    ("ship_lag_profile", reports.SHIP_LAG_PROFILE_SQL),
+    ("customer_cohort_revenue", reports.CUSTOMER_COHORT_REVENUE_SQL),
 ]
 
 
