@@ -265,7 +265,7 @@ def territory_revenue_rollup(fact: DataFrame, territories: DataFrame) -> DataFra
     per_key = fact.groupBy("territory_key").agg(
         F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit"),
         F.count(F.lit(1)).alias("line_count"))
-    joined = per_key.join(F.broadcast(territories), "territory_key", "left")
+    joined = per_key.join(territories, "territory_key", "left")
     rolled = (joined.rollup("territory_group", "country", "region")
               .agg(_money_sum("revenue"), _money_sum("profit"),
                    F.sum("line_count").alias("line_count"),
@@ -353,7 +353,7 @@ def promotion_revenue(lines: DataFrame, promotions: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         _money_sum("sales_amount", "revenue"),
         _money_sum("discount_amount", "discount"))
-    names = F.broadcast(promotions.select("promotion_key", "promotion_name"))
+    names = promotions.select("promotion_key", "promotion_name")
     return per_key.join(names, "promotion_key", "left").select(
         "promotion_key", "promotion_name", "line_count", "revenue", "discount")
 

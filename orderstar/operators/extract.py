@@ -4,8 +4,9 @@ Each function takes typed source DataFrames and returns the raw table with
 the columns and order of ``schemas.RAW_COLUMNS``. Dimension lookups are left
 outer joins, so no source row is dropped or repeated (the looked-up keys are
 unique in their dimension). The looked-up tables (geography, subcategories,
-categories) are fixed lookup tables of a few hundred rows that do not grow
-with the sales data, so they are broadcast.
+categories) are small lookup tables; no broadcast is forced, so Spark's size
+check (and AQE at run time) broadcasts them while they are small and falls
+back to a shuffle join if they ever grow.
 """
 
 from __future__ import annotations
@@ -51,8 +52,8 @@ def product_flat(product: DataFrame, subcategory: DataFrame, category: DataFrame
         F.col("english_product_category_name").alias("category_name"),
     )
     joined = (product
-              .join(F.broadcast(sub), product["product_subcategory_key"] == sub["_sub_key"], "left")
-              .join(F.broadcast(cat), F.col("_cat_ref") == F.col("_cat_key"), "left"))
+              .join(sub, product["product_subcategory_key"] == sub["_sub_key"], "left")
+              .join(cat, F.col("_cat_ref") == F.col("_cat_key"), "left"))
     return joined.select(
         "product_key", "product_alternate_key",
         F.col("english_product_name").alias("product_name"),
@@ -79,7 +80,7 @@ def _geography(geography: DataFrame) -> DataFrame:
 
 def customer_geo(customer: DataFrame, geography: DataFrame) -> DataFrame:
     """Customers with city, state, country, postal code and territory of their geography."""
-    geo = F.broadcast(_geography(geography))
+    geo = _geography(geography)
     joined = customer.join(geo, customer["geography_key"] == geo["_geo_key"], "left")
     return joined.select(
         "customer_key", "customer_alternate_key", "first_name", "last_name", "gender",
@@ -95,7 +96,7 @@ def customer_geo(customer: DataFrame, geography: DataFrame) -> DataFrame:
 
 def reseller_geo(reseller: DataFrame, geography: DataFrame) -> DataFrame:
     """Resellers with city, state, country and postal code of their geography."""
-    geo = F.broadcast(_geography(geography))
+    geo = _geography(geography)
     joined = reseller.join(geo, reseller["geography_key"] == geo["_geo_key"], "left")
     return joined.select(
         "reseller_key", "reseller_alternate_key", "reseller_name", "business_type",

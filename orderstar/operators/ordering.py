@@ -26,9 +26,21 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def _positioned(df: DataFrame, order: list[Column], label: str) -> DataFrame:
-    """``df`` sorted and stamped with ``_pos``, stored and read back."""
+def _positioned(df: DataFrame, order: list[Column], label: str,
+                split_ties: bool = False) -> DataFrame:
+    """``df`` sorted and stamped with ``_pos``, stored and read back.
+
+    With ``split_ties``, rows equal in every sort key are ordered by their
+    position in the input (deterministic for a given input), so a large
+    group of identical rows can be spread over several ranges instead of
+    landing in one task.
+    """
+    if split_ties:
+        df = df.withColumn("_input_pos", F.monotonically_increasing_id())
+        order = [*order, F.col("_input_pos")]
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
+    if split_ties:
+        ordered = ordered.drop("_input_pos")
     path = scratch_table(df.sparkSession, label)
     ordered.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
@@ -44,7 +56,7 @@ def dense_sequence(df: DataFrame, order: list[Column], name: str) -> DataFrame:
 
     Rows equal in every sort key may take their numbers in any order.
     """
-    stored = _positioned(df, order, "sequence")
+    stored = _positioned(df, order, "sequence", split_ties=True)
     stats = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(

@@ -132,8 +132,7 @@ def validate_lines(lines: DataFrame, dates: DataFrame, products: DataFrame,
                                              F.col("reseller_key").alias("_party_key")))
                .distinct().withColumn("_party_ok", F.lit(True)))
     flagged = (lines
-               .join(F.broadcast(day),
-                     lines["order_date_key"].cast("bigint") == F.col("__day_ok_key"), "left")
+               .join(day, lines["order_date_key"].cast("bigint") == F.col("__day_ok_key"), "left")
                .join(prod, F.col("product_key") == F.col("__product_ok_key"), "left")
                .join(parties, (F.col("channel") == F.col("_party_channel"))
                      & (F.col("party_key") == F.col("_party_key")), "left"))

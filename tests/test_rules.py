@@ -271,3 +271,15 @@ def test_target_vs_actual_with_supplied_targets(golden, spark):
                               120.0)
     assert got[(2013, 2)][3] is None and got[(2014, 1)][0] == Decimal("0.0000")
     assert got[(2013, 11)][1] is None
+
+
+def test_dense_sequence_with_a_third_identical_rows(spark):
+    from pyspark.sql import Window
+    hot = spark.range(0, 2000).select(F.lit(1).alias("a"), F.lit("x").alias("b"))
+    rest = spark.range(0, 4000).select((F.col("id") % 50).alias("a"),
+                                       (F.col("id") % 3).cast("string").alias("b"))
+    df = hot.unionByName(rest).repartition(8)
+    order = [F.col("a").asc(), F.col("b").asc()]
+    got = ordering.dense_sequence(df, order, "n")
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
