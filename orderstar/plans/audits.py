@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderstar.operators import conform, quality
 from orderstar.plans.model import SalesWarehouse
 from orderstar.plans.model_sql import DIMENSIONS_CTE, STAR_LINES_CTE, with_ctes
-from orderstar.sources import sinks, storage
+from orderstar.sources import readers, sinks, storage
 
 
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,21 +43,28 @@ def validated_lines(w: SalesWarehouse, extra: list[str] | None = None) -> DataFr
                                   src["dim_customer"], src["dim_reseller"])
 
 
-def sales_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each rejected source line with the first rule it breaks."""
-    rejected = validated_lines(SalesWarehouse(spark, source_dir)).where(
-        F.col("reason").isNotNull())
-    return rejected.select("channel", "sales_order_number", "sales_order_line_number",
-                           "revision_number", "reason")
+QUARANTINE_COLUMNS = ["channel", "sales_order_number", "sales_order_line_number",
+                      "revision_number", "reason"]
 
 
-def split_and_store(spark: SparkSession, source_dir: str, folder: str) -> tuple[str, str]:
-    """Write accepted lines onward and rejected lines (with reason) to a quarantine table."""
+def split_and_store(spark: SparkSession, source_dir: str, folder: str) -> None:
+    """Write accepted lines onward and rejected lines (with reason) to a quarantine
+    table of ``folder``, as two concurrent writes of one validated plan."""
     lines = validated_lines(SalesWarehouse(spark, source_dir))
-    accepted = sinks.publish(lines.where(F.col("reason").isNull()).drop("reason"),
-                             folder, "accepted_lines")
-    rejected = sinks.publish(lines.where(F.col("reason").isNotNull()), folder, "quarantine")
-    return accepted, rejected
+    written, failed = sinks.publish_all({
+        "accepted_lines": lines.where(F.col("reason").isNull()).drop("reason"),
+        "quarantine": lines.where(F.col("reason").isNotNull()),
+    }, folder)
+    if failed:
+        raise RuntimeError(f"quarantine split failed: {failed}")
+
+
+def sales_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each rejected source line with the first rule it breaks, as stored in the
+    quarantine table (accepted lines are written alongside)."""
+    folder = storage.run_folder(spark, "quarantine")
+    split_and_store(spark, source_dir, folder)
+    return readers.read_table(spark, folder, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 SALES_LINE_QUARANTINE_SQL = """
@@ -139,6 +146,3 @@ ORPHAN_KEY_AUDIT_SQL = with_ctes(
         _orphan_sql("channel_key", "channel_key", "channel_dim", "channel_key"),
     ]))
 
-
-def quarantine_folder(spark: SparkSession) -> str:
-    return storage.run_folder(spark, "quarantine")

@@ -157,3 +157,14 @@ def _matches(pred: str, v) -> bool:
         col, op, bound = part.split()
         ok &= (v < int(bound)) if op == "<" else (v >= int(bound))
     return ok
+
+
+def test_quarantine_split_keeps_every_line(spark, odd, scratch):
+    from orderstar.plans import audits
+    audits.split_and_store(spark, odd, scratch)
+    accepted = readers.read_table(spark, scratch, "accepted_lines").count()
+    rejected = readers.read_table(spark, scratch, "quarantine")
+    w = SalesWarehouse(spark, odd)
+    total = w.sources["fact_internet_sales"].count() + w.sources["fact_reseller_sales"].count()
+    assert accepted + rejected.count() == total
+    assert rejected.where(F.col("reason").isNull()).count() == 0
