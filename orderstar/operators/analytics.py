@@ -142,10 +142,13 @@ def order_value(fact: DataFrame) -> DataFrame:
                                F.col("revenue").cast("double") / F.col("order_count"))))
 
 
-def _monthly(fact: DataFrame, keys: list[str]) -> DataFrame:
-    return (_dated(fact).groupBy("year", "month", *keys)
-            .agg(_money_sum("revenue"), _money_sum("profit"),
-                 F.count_distinct("order_number").alias("order_count"))
+def _monthly(fact: DataFrame, keys: list[str], with_orders: bool = False) -> DataFrame:
+    """Revenue and profit per (year, month, keys) of dated lines, plus distinct
+    orders when asked for (a distinct count costs an extra aggregation step)."""
+    aggs = [_money_sum("revenue"), _money_sum("profit")]
+    if with_orders:
+        aggs.append(F.count_distinct("order_number").alias("order_count"))
+    return (_dated(fact).groupBy("year", "month", *keys).agg(*aggs)
             .withColumn("_month", dates.month_index("year", "month")))
 
 
@@ -170,7 +173,7 @@ def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
 def executive_overview_monthly(fact: DataFrame) -> DataFrame:
     """Per month and channel: revenue, profit, weighted margin, distinct orders
     and growth against the same channel's previous calendar month."""
-    m = _monthly(fact, ["channel"])
+    m = _monthly(fact, ["channel"], with_orders=True)
     prev = _previous_month("revenue", ["channel"])
     return m.select(
         "year", "month", "channel", "revenue", "profit",
