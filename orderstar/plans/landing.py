@@ -193,17 +193,17 @@ def read_jdbc_source(spark: SparkSession, url: str, name: str, properties: dict,
 # --- The landing job ------------------------------------------------------------------
 
 def audit_rows(spark: SparkSession, folder: str, names: list[str]) -> DataFrame:
-    """Rows and columns of each table as stored, read back from ``folder``."""
-    frames = []
-    for name in names:
+    """Rows and columns of each table as stored, read back from ``folder``.
+
+    Each table is counted by its own small job, run concurrently.
+    """
+    def one(name: str) -> tuple[str, int, int]:
         stored = readers.read_table(spark, folder, name)
-        frames.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count",
-            F.lit(len(stored.columns)).alias("column_count")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        return name, stored.count(), len(stored.columns)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(names)))) as pool:
+        rows = list(pool.map(one, names))
+    return spark.createDataFrame(rows, AUDIT_COLUMNS)
 
 
 def written_audit(spark: SparkSession, written: dict[str, int],
