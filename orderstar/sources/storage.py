@@ -17,15 +17,21 @@ class StorageNotConfigured(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by the session's ``spark.checkpoint.dir``."""
+    root = None
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
+        if root and context is not None:
+            context.setCheckpointDir(root)
     if not root:
         raise StorageNotConfigured(
-            "set spark.checkpoint.dir to a folder every executor can reach"
-        )
+            "set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
 
 
