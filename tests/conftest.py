@@ -40,8 +40,11 @@ def sf01() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
+def odd(sf001) -> str:
+    """The small tables with nulls, repeated rows and repeated keys (sf0.001 when
+    the data folder has no such copy)."""
+    path = os.path.join(data_root(), "odd")
+    return path if os.path.isdir(path) else sf001
 
 
 @pytest.fixture()
