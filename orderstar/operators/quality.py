@@ -87,15 +87,17 @@ def duplicate_lines(source: DataFrame, channel: str) -> DataFrame:
     order lines; both steps are aggregations with map-side combining.
     """
     distinct_rows = source.groupBy(*source.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # More than one distinct (non-null) revision on a line is the same as its
+    # smallest and largest revision differing, which needs no distinct count.
     lines = distinct_rows.groupBy("sales_order_number", "sales_order_line_number").agg(
         F.sum("_copies").alias("_rows"),
         F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("revision_number").alias("_revisions"))
+        (F.min("revision_number") != F.max("revision_number")).alias("_revised"))
     out = lines.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("_distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
         F.count(F.lit(1)).alias("distinct_lines"),
-        F.count_if(F.col("_revisions") > 1).alias("revised_lines"))
+        F.count_if(F.col("_revised")).alias("revised_lines"))
     return out.select(
         F.lit(channel).alias("channel"), "total_rows", "distinct_rows",
         (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeats"),
