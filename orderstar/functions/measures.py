@@ -22,6 +22,7 @@ def zero_filled(c, data_type) -> Column:
 
 
 def profit(sales, cost) -> Column:
+    """Sales minus total product cost, as money."""
     return (_col(sales) - _col(cost)).cast(MONEY)
 
 

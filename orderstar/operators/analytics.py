@@ -115,6 +115,7 @@ def headline_kpis(fact: DataFrame) -> DataFrame:
 
 
 def channel_summary(fact: DataFrame) -> DataFrame:
+    """Per channel: revenue, profit and mean line margin (rounded half to even)."""
     return fact.groupBy("channel").agg(
         _money_sum("revenue"), _money_sum("profit"),
         measures.round_half_even(F.avg("margin_pct")).alias("mean_margin_pct"))
@@ -163,6 +164,7 @@ def _previous_month(value: str, keys: list[str]) -> Column:
 
 
 def monthly_revenue_growth(fact: DataFrame) -> DataFrame:
+    """Revenue per calendar month of dated lines and growth against the previous month."""
     m = _monthly(fact, [])
     return (m.withColumn("prev_revenue", _previous_month("revenue", []))
             .withColumn("mom_growth_pct", measures.pct_of(
@@ -183,6 +185,7 @@ def executive_overview_monthly(fact: DataFrame) -> DataFrame:
 
 
 def year_over_year_growth(fact: DataFrame, y0: int = 2011, y1: int = 2013) -> DataFrame:
+    """Revenue of years ``y0`` and ``y1`` (0 when none) and the growth between them."""
     def year_revenue(y: int) -> Column:
         return F.coalesce(measures.as_total_money(
             F.sum(F.when(F.col("year") == y, F.col("revenue")))),

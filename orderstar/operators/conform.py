@@ -80,10 +80,12 @@ def _line_projection(channel: str, api: str) -> tuple[Column, ...]:
 
 
 def internet_lines(raw_internet: DataFrame) -> DataFrame:
+    """Trusted consumer lines, channel 'Internet'."""
     return sales_lines(raw_internet, INTERNET)
 
 
 def reseller_lines(raw_reseller: DataFrame) -> DataFrame:
+    """Trusted reseller lines, channel 'Reseller'."""
     return sales_lines(raw_reseller, RESELLER)
 
 

@@ -106,6 +106,7 @@ def reseller_geo(reseller: DataFrame, geography: DataFrame) -> DataFrame:
 
 
 def territory(sales_territory: DataFrame) -> DataFrame:
+    """Sales territories with region, country and group."""
     return sales_territory.select(
         "sales_territory_key", "sales_territory_alternate_key",
         F.col("sales_territory_region").alias("region"),
@@ -137,6 +138,7 @@ def calendar_range(date: DataFrame, first_year: int = DEFAULT_FIRST_YEAR,
 
 
 def promotion(promo: DataFrame) -> DataFrame:
+    """Promotions with their names, type, category, dates and quantity bounds."""
     return promo.select(
         "promotion_key", "promotion_alternate_key",
         F.col("english_promotion_name").alias("promotion_name"),

@@ -76,6 +76,7 @@ def dimension_distinct_counts(products: DataFrame, customers: DataFrame) -> Data
 
 
 def calendar_year_span(time_dimension: DataFrame) -> DataFrame:
+    """First and last year of a time dimension (null when empty)."""
     return time_dimension.agg(F.min("year").alias("first_year"),
                               F.max("year").alias("last_year"))
 
@@ -105,6 +106,7 @@ def duplicate_lines(source: DataFrame, channel: str) -> DataFrame:
 
 
 def duplicate_line_report(internet: DataFrame, reseller: DataFrame) -> DataFrame:
+    """Exact repeats and revised lines of both channels' source facts."""
     return duplicate_lines(internet, INTERNET).unionByName(duplicate_lines(reseller, RESELLER))
 
 

@@ -36,6 +36,7 @@ def time_dimension(calendar: DataFrame) -> DataFrame:
 
 
 def product_dimension(product: DataFrame) -> DataFrame:
+    """Published products: labels filled, list margin, no hierarchy keys."""
     return product.select(
         "product_key", "product_name",
         F.col("model_name").alias("model"),
@@ -47,6 +48,7 @@ def product_dimension(product: DataFrame) -> DataFrame:
 
 
 def customer_dimension(customer: DataFrame) -> DataFrame:
+    """Published customers: full name, income band and filled location."""
     return customer.select(
         "customer_key",
         F.col("full_name").alias("customer_name"),
@@ -59,6 +61,7 @@ def customer_dimension(customer: DataFrame) -> DataFrame:
 
 
 def reseller_dimension(reseller: DataFrame) -> DataFrame:
+    """Published resellers with filled location and business type."""
     return reseller.select(
         "reseller_key", "reseller_name", "business_type", "number_employees",
         "product_line", "city", "state", "country", "postal_code",
@@ -66,6 +69,7 @@ def reseller_dimension(reseller: DataFrame) -> DataFrame:
 
 
 def territory_dimension(territory: DataFrame) -> DataFrame:
+    """Published territories without the alternate key."""
     return territory.select(
         F.col("sales_territory_key").alias("territory_key"),
         "region", "country", "territory_group",

@@ -23,10 +23,12 @@ REPORTS_FOLDER = "_reports"
 # --- Trusted tables, one query each -------------------------------------------------
 
 def trusted_internet_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consumer lines typed, zero-filled and enriched with line measures."""
     return SalesWarehouse(spark, source_dir).internet_lines
 
 
 def trusted_reseller_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reseller lines typed, zero-filled and enriched with line measures."""
     return SalesWarehouse(spark, source_dir).reseller_lines
 
 
@@ -36,26 +38,32 @@ def unified_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trusted_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products with filled labels and the list-price margin."""
     return SalesWarehouse(spark, source_dir).trusted["dim_product"]
 
 
 def trusted_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with full name, income band and filled location."""
     return SalesWarehouse(spark, source_dir).trusted["dim_customer"]
 
 
 def trusted_reseller(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resellers with filled location and business type."""
     return SalesWarehouse(spark, source_dir).trusted["dim_reseller"]
 
 
 def trusted_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Territories with white space stripped from column names."""
     return SalesWarehouse(spark, source_dir).trusted["dim_territory"]
 
 
 def trusted_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar days of 2010-2014 with month and quarter labels and a Q4 flag."""
     return SalesWarehouse(spark, source_dir).trusted["dim_date"]
 
 
 def trusted_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotions with day-typed dates and zero-filled quantity bounds."""
     return SalesWarehouse(spark, source_dir).trusted["dim_promotion"]
 
 

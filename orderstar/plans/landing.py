@@ -46,35 +46,43 @@ class LandingError(RuntimeError):
 # --- Raw extracts, one query each ----------------------------------------------------
 
 def raw_internet_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consumer order lines projected to the sixteen analytic columns."""
     return SalesWarehouse(spark, source_dir).raw["fact_internet_sales"]
 
 
 def raw_reseller_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reseller order lines projected to the seventeen analytic columns."""
     return SalesWarehouse(spark, source_dir).raw["fact_reseller_sales"]
 
 
 def raw_product_flat(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products flattened with their subcategory and category."""
     return SalesWarehouse(spark, source_dir).raw["dim_product"]
 
 
 def raw_customer_geo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with location and territory from their geography."""
     return SalesWarehouse(spark, source_dir).raw["dim_customer"]
 
 
 def raw_reseller_geo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Resellers with location from their geography."""
     return SalesWarehouse(spark, source_dir).raw["dim_reseller"]
 
 
 def raw_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales territories projected to the raw territory table."""
     return SalesWarehouse(spark, source_dir).raw["dim_territory"]
 
 
 def raw_calendar_range(spark: SparkSession, source_dir: str, first_year: int = 2010,
                        last_year: int = 2014) -> DataFrame:
+    """Calendar and fiscal attributes of the days of the given years."""
     return SalesWarehouse(spark, source_dir, first_year, last_year).raw["dim_date"]
 
 
 def raw_promotion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotions projected to the raw promotion table."""
     return SalesWarehouse(spark, source_dir).raw["dim_promotion"]
 
 

@@ -20,22 +20,27 @@ log = logging.getLogger(__name__)
 # --- Dimensions and fact, one query each ------------------------------------------------
 
 def dim_time_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published time dimension (calendar years 2010-2014)."""
     return SalesWarehouse(spark, source_dir).time_dim
 
 
 def dim_product_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published product dimension."""
     return SalesWarehouse(spark, source_dir).product_dim
 
 
 def dim_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published customer dimension."""
     return SalesWarehouse(spark, source_dir).customer_dim
 
 
 def dim_reseller_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published reseller dimension."""
     return SalesWarehouse(spark, source_dir).reseller_dim
 
 
 def dim_territory_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The published territory dimension."""
     return SalesWarehouse(spark, source_dir).territory_dim
 
 
@@ -53,6 +58,7 @@ FACT_SALES_STAR_SQL = with_ctes(STAR_CTE, "SELECT * FROM star")
 
 
 def dimension_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct categories and customer countries of the published dimensions."""
     w = SalesWarehouse(spark, source_dir)
     return quality.dimension_distinct_counts(w.product_dim, w.customer_dim)
 
@@ -63,6 +69,7 @@ SELECT (SELECT COUNT(DISTINCT category) FROM product_mart) AS category_count,
 
 
 def calendar_year_span(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last year of the published time dimension."""
     return quality.calendar_year_span(SalesWarehouse(spark, source_dir).time_dim)
 
 
@@ -167,6 +174,7 @@ def write_modes(spark: SparkSession, fact: DataFrame, root: str,
 
 
 def mart_write_modes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star fact again into an existing target in each write mode."""
     fact = SalesWarehouse(spark, source_dir).star
     return write_modes(spark, fact, storage.run_folder(spark, "modes"))
 
@@ -184,6 +192,7 @@ def year_partitions(spark: SparkSession, fact: DataFrame, folder: str,
 
 
 def fact_year_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the star fact partitioned by year and report each partition."""
     fact = SalesWarehouse(spark, source_dir).star
     return year_partitions(spark, fact, storage.run_folder(spark, "years"))
 

@@ -27,6 +27,7 @@ class StageFailed(RuntimeError):
 
 
 def layer_folders(root: str) -> dict[str, str]:
+    """The folder of each layer below ``root``."""
     root = root.rstrip("/")
     return {"raw": f"{root}/raw", "trusted": f"{root}/trusted", "refined": f"{root}/mart"}
 

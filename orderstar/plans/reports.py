@@ -36,6 +36,7 @@ ABC_CURVE_SQL = with_ctes(ABC_CTE, "SELECT * FROM abc")
 
 
 def abc_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, revenue and summed share per ABC class."""
     return analytics.abc_class_summary(SalesWarehouse(spark, source_dir).abc)
 
 
@@ -46,6 +47,7 @@ FROM abc GROUP BY abc_class""")
 
 
 def abc_published_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products, revenue and mean cumulative share per ABC class, ordered by class."""
     return analytics.abc_published_summary(SalesWarehouse(spark, source_dir).abc)
 
 
@@ -56,6 +58,7 @@ FROM abc GROUP BY abc_class ORDER BY abc_class""")
 
 
 def abc_catalog_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of the product catalogue in each ABC class."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.abc_catalog_share(w.abc, w.product_dim)
 
@@ -68,6 +71,7 @@ FROM abc GROUP BY abc_class""")
 
 
 def top_products(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best-selling products with name and category."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.top_products(w.star_lines, w.product_dim, n)
 
@@ -80,6 +84,7 @@ FROM abc WHERE rank <= 10""")
 # --- Seasonality and headline figures --------------------------------------------
 
 def quarterly_seasonality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, profit, lines and mean line ratios per year, quarter and channel."""
     return SalesWarehouse(spark, source_dir).seasonality
 
 
@@ -96,6 +101,7 @@ QUARTERLY_SEASONALITY_SQL = with_ctes(STAR_LINES_CTE, _SEASONALITY_BODY)
 
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of headline figures over both channels."""
     return analytics.headline_kpis(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -107,6 +113,7 @@ FROM star_lines""")
 
 
 def channel_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, profit and mean line margin per channel."""
     return analytics.channel_summary(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -117,6 +124,7 @@ FROM star_lines GROUP BY channel""")
 
 
 def weighted_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total profit over total revenue, per channel and overall."""
     return analytics.weighted_margin(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -127,6 +135,7 @@ FROM star_lines GROUP BY ROLLUP (channel)""")
 
 
 def order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per distinct order, per channel and overall."""
     return analytics.order_value(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -148,6 +157,7 @@ monthly AS (
 
 
 def monthly_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and growth against the previous calendar month."""
     return analytics.monthly_revenue_growth(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -159,6 +169,7 @@ FROM monthly m LEFT JOIN monthly p ON p.mi = m.mi - 1""")
 
 def year_over_year_growth(spark: SparkSession, source_dir: str, y0: int = 2011,
                           y1: int = 2013) -> DataFrame:
+    """Revenue growth between two calendar years."""
     return analytics.year_over_year_growth(
         SalesWarehouse(spark, source_dir).star_lines, y0, y1)
 
@@ -176,6 +187,7 @@ FROM years""")
 
 
 def quarter_share_peak(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each quarter's share of its year and the peak quarter of each year."""
     return analytics.quarter_share_peak(SalesWarehouse(spark, source_dir).seasonality)
 
 
@@ -193,6 +205,7 @@ FROM quarters""")
 
 
 def target_vs_actual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly actual revenue against stand-in targets (last year's month + 10%)."""
     return analytics.target_vs_actual(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -216,6 +229,7 @@ def approx_distinct_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def executive_overview_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue, profit, margin, orders and growth per channel."""
     return analytics.executive_overview_monthly(SalesWarehouse(spark, source_dir).star_lines)
 
 
@@ -236,6 +250,7 @@ FROM monthly m LEFT JOIN monthly p ON p.channel = m.channel AND p.mi = m.mi - 1"
 # --- Breakdowns by dimension -------------------------------------------------------
 
 def category_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, profit and margins per product category and channel."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.category_margin(w.star_lines, w.product_dim)
 
@@ -249,6 +264,7 @@ GROUP BY p.category, f.channel""")
 
 
 def territory_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue and profit by territory group, country and region with subtotals."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.territory_revenue_rollup(w.star_lines, w.territory_dim)
 
@@ -264,6 +280,7 @@ GROUP BY ROLLUP (t.territory_group, t.country, t.region)""")
 
 
 def income_band_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Consumer revenue and buyers per customer income band."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.income_band_revenue(w.star_lines, w.customer_dim)
 
@@ -287,6 +304,7 @@ FROM band_members m FULL OUTER JOIN band_lines l
 
 
 def business_type_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reseller revenue, profit and margin per business type."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.business_type_revenue(w.star_lines, w.reseller_dim)
 
@@ -328,6 +346,7 @@ GROUP BY l.promotion_key, p.promotion_name""")
 
 
 def fact_party_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with its buyer's name, city and country."""
     w = SalesWarehouse(spark, source_dir)
     return analytics.party_enriched(w.star, w.customer_dim, w.reseller_dim)
 

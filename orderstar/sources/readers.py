@@ -14,10 +14,12 @@ from orderstar.sources import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where table ``name`` of a layer folder is stored."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, schema=None) -> DataFrame:
+    """Read a table of a layer, with a declared schema when given."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
@@ -30,14 +32,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A raw-layer table, typed by its declaration."""
     return read_table(spark, raw_dir, name, schemas.raw_schema(name))
 
 
 def read_trusted(spark: SparkSession, trusted_dir: str, name: str) -> DataFrame:
+    """A trusted-layer table, typed by its declaration."""
     return read_table(spark, trusted_dir, name, schemas.trusted_schema(name))
 
 
 def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame:
+    """A published mart table, typed by its declaration."""
     return read_table(spark, mart_dir, name, schemas.mart_schema(name))
 
 

@@ -36,10 +36,12 @@ def _cols(spec: str) -> list[tuple[str, str]]:
 
 
 def struct(columns: list[tuple[str, str]]) -> T.StructType:
+    """A Spark schema from ``(column, type)`` pairs; every column nullable."""
     return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in columns])
 
 
 def type_of(type_name: str) -> T.DataType:
+    """The Spark type of a declared type name."""
     return _TYPES[type_name]
 
 
@@ -280,16 +282,20 @@ MART_TABLES = list(MART_COLUMNS)
 
 
 def source_schema(name: str) -> T.StructType:
+    """Declared schema of a source table."""
     return struct(SOURCE_COLUMNS[name])
 
 
 def raw_schema(name: str) -> T.StructType:
+    """Declared schema of a raw table."""
     return struct(RAW_COLUMNS[name])
 
 
 def trusted_schema(name: str) -> T.StructType:
+    """Declared schema of a trusted table."""
     return struct(TRUSTED_COLUMNS[name])
 
 
 def mart_schema(name: str) -> T.StructType:
+    """Declared schema of a published mart table."""
     return struct(MART_COLUMNS[name])

@@ -76,14 +76,17 @@ def run_ingest(spark: SparkSession, source_dir: str, dimension_dir: str, out_dir
 
 
 def accepted_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted lines ingested so far."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{ACCEPTED}").select(*INGEST_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rejected lines with their reason, ingested so far."""
     return spark.read.parquet(f"{out_dir.rstrip('/')}/{REJECTED}").drop("batch_id")
 
 
 def streaming_sales_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest both facts' files as a stream into a fresh run folder."""
     root = storage.run_folder(spark, "stream-ingest")
     return run_ingest(spark, source_dir, source_dir, f"{root}/out", f"{root}/checkpoint")
 

@@ -62,6 +62,7 @@ def run_quarterly_revenue(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def streaming_quarterly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream both facts into quarterly revenue in a fresh run folder."""
     root = storage.run_folder(spark, "stream-quarters")
     return run_quarterly_revenue(spark, source_dir, f"{root}/out", f"{root}/checkpoint")
 
