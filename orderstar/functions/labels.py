@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space: separators (Z) plus tab, line feed, vertical tab,
-# form feed, carriage return and next line.
-_BLANK = r"[\p{Z}\t\n\x0B\f\r\x{85}]"
+# White space stripped from names: Unicode separators (Z) plus tab, line feed,
+# vertical tab, form feed, carriage return, the four information separators
+# (U+001C to U+001F) and next line.
+_BLANK = r"[\p{Z}\t\n\x0B\f\r\x1C-\x1F\x{85}]"
 
 # Income band edges (lower bound, inclusive) and their labels.
 INCOME_BANDS = [(0, "Baixa"), (30000, "Média"), (60000, "Alta"), (100000, "Premium")]

@@ -17,7 +17,7 @@ DATE_FROM_KEY_SQL = (
     "THEN CAST(try_strptime(CAST({k} AS VARCHAR), '%Y%m%d') AS DATE) END")
 
 # Unicode white space, stripped from both ends of names.
-BLANK_CLASS_SQL = r"[\pZ\t\n\v\f\r\x{85}]"
+BLANK_CLASS_SQL = r"[\pZ\t\n\v\f\r\x1C-\x1F\x{85}]"
 
 
 def _raw_lines_sql(source: str, keys: str) -> str:

@@ -53,6 +53,10 @@ def test_full_name_and_income_band(spark):
     data = [(" Ana\t", " Reis "), ("Ana", None), (" Zoë", "Lima "), ("a  b", "C")]
     got = _one(spark, labels.full_name("f", "l"), data, "f string, l string")
     assert got == ["Ana Reis", None, "Zoë Lima", "a  b C"]
+    # made-up names wrapped in no-break, ideographic, em and control white space
+    odd_blanks = [(" Eva\r\n", "Luz　"), ("\x1fIan\x85", " Sá ")]
+    got = _one(spark, labels.full_name("f", "l"), odd_blanks, "f string, l string")
+    assert got == [f.strip() + " " + last.strip() for f, last in odd_blanks]
     incomes = [(Decimal(v),) if v is not None else (None,)
                for v in ["0", "29999.99", "30000", "60000", "100000", "-1", None]]
     got = _one(spark, labels.income_band("i"), incomes, "i decimal(19,4)")
