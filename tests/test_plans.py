@@ -35,3 +35,42 @@ def test_seasonality_prunes_to_its_columns(spark, sf001):
     plan = _plan(reports.quarterly_seasonality(spark, sf001))
     for s in _read_schemas(plan):
         assert "product_key" not in s and "ship_date" not in s
+
+
+def _join_inputs(plan: str) -> list[str]:
+    """The operator lines directly below each join in an executed plan."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        # the two-row channel lookup is joined to lines by design (bounded broadcast)
+        if ("SortMergeJoin" in line or "BroadcastHashJoin" in line) and "_channel" not in line:
+            depth = len(line) - len(line.lstrip(" :+-"))
+            below = []
+            for b in lines[i + 1:]:
+                if len(b) - len(b.lstrip(" :+-")) <= depth:
+                    break
+                below.append(b)
+            found.append("\n".join(below))
+    return found
+
+
+def test_breakdowns_aggregate_before_joining_dimensions(spark, sf001):
+    from orderstar.plans import reports
+    for df in (reports.category_margin(spark, sf001),
+               reports.territory_revenue_rollup(spark, sf001),
+               reports.income_band_revenue(spark, sf001)):
+        df.write.format("noop").mode("overwrite").save()
+        plan = _plan(df)
+        inputs = _join_inputs(plan)
+        assert inputs, plan
+        # every join reading the fact gets a per-key aggregate of it, never raw lines
+        fact_joins = 0
+        for below in inputs:
+            rows = below.splitlines()
+            scans = [i for i, r in enumerate(rows) if "fact_internet_sales" in r
+                     or "fact_reseller_sales" in r]
+            if not scans:
+                continue
+            fact_joins += 1
+            assert any("HashAggregate" in r for r in rows[:scans[0]]), below[:800]
+        assert fact_joins > 0, plan
