@@ -1,8 +1,9 @@
 """The warehouse's tables for one source folder, built lazily layer by layer.
 
-Nothing here runs Spark work except ``unified`` and ``star``, which number
-the sales lines (an ordering pass). Reports that do not need the surrogate
-key use ``unified_lines`` / ``star_lines`` and skip that pass entirely.
+Nothing here runs Spark work except ``unified`` / ``star``, which number the
+sales lines, and ``abc``, which ranks products: both are ordering passes that
+store their result in the shared checkpoint folder. Reports that do not need
+the surrogate key use ``unified_lines`` / ``star_lines`` and skip that pass.
 """
 
 from __future__ import annotations
@@ -145,17 +146,3 @@ class SalesWarehouse:
     @cached_property
     def seasonality(self) -> DataFrame:
         return analytics.quarterly_seasonality(self.star_lines)
-
-    def mart(self) -> dict[str, DataFrame]:
-        """The nine published tables, in publishing order."""
-        return {
-            "dim_tempo": self.time_dim,
-            "dim_produto": self.product_dim,
-            "dim_cliente": self.customer_dim,
-            "dim_revendedor": self.reseller_dim,
-            "dim_territorio": self.territory_dim,
-            "dim_canal": self.channels,
-            "fato_vendas": self.star,
-            "analytics_curva_abc": self.abc,
-            "analytics_sazonalidade": self.seasonality,
-        }

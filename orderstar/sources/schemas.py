@@ -40,11 +40,6 @@ def struct(columns: list[tuple[str, str]]) -> T.StructType:
     return T.StructType([T.StructField(n, _TYPES[t], True) for n, t in columns])
 
 
-def type_of(type_name: str) -> T.DataType:
-    """The Spark type of a declared type name."""
-    return _TYPES[type_name]
-
-
 # --- Source tables of the operational database -------------------------------
 
 SOURCE_COLUMNS: dict[str, list[tuple[str, str]]] = {
