@@ -39,7 +39,7 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str
 
 def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder: str,
                 mode: str = "replace", workers: int = 8,
-                observe: dict[str, dict[str, Column]] | None = None,
+                observe: dict[str, dict[str, Column] | str] | None = None,
                 observed: dict[str, dict[str, object]] | None = None,
                 ) -> tuple[dict[str, int], dict[str, str]]:
     """Write independent tables as concurrent Spark jobs.
