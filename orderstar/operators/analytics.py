@@ -394,3 +394,31 @@ def customer_cohort_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
             .groupBy("cohort_year", "year")
             .agg(F.count("party_key").alias("buyer_count"),
                  _money_sum("revenue"), _money_sum("profit")))
+
+
+def promotion_effectiveness(lines: DataFrame, promotions: DataFrame,
+                            baseline: str = "No Discount") -> DataFrame:
+    """Lines, units, revenue, profit and weighted margin per promotion type,
+    channel and year, with the margin gap to the ``baseline`` promotion type of
+    the same channel and year (null without a baseline).
+
+    ``lines`` holds trusted line measures with promotion_key, channel and year.
+    Lines are reduced per (promotion, channel, year) before the promotion
+    lookup; keys missing from the promotion table fall under a null type.
+    """
+    per_key = (lines.where(F.col("year").isNotNull())
+               .groupBy("promotion_key", "channel", "year")
+               .agg(F.count(F.lit(1)).alias("line_count"),
+                    F.sum("order_quantity").alias("units"),
+                    F.sum("sales_amount").alias("revenue"), F.sum("profit").alias("profit")))
+    types = promotions.select("promotion_key", "promotion_type")
+    by_type = (per_key.join(types, "promotion_key", "left")
+               .groupBy("promotion_type", "channel", "year")
+               .agg(F.sum("line_count").alias("line_count"),
+                    F.sum("units").cast("bigint").alias("units"),
+                    _money_sum("revenue"), _money_sum("profit"))
+               .withColumn("weighted_margin_pct", measures.pct_of("profit", "revenue")))
+    is_base = F.col("promotion_type") == baseline
+    base = Window.partitionBy("channel", "year")
+    base_margin = F.max(F.when(is_base, F.col("weighted_margin_pct"))).over(base)
+    return by_type.withColumn("margin_gap_pct", F.col("weighted_margin_pct") - base_margin)

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from orderstar.operators import analytics, conform
 from orderstar.plans.model import SalesWarehouse
 from orderstar.plans.model_sql import (
-    ABC_CTE, DIMENSIONS_CTE, STAR_CTE, STAR_LINES_CTE, round_half_even_sql, with_ctes,
+    ABC_CTE, DATE_FROM_KEY_SQL, DIMENSIONS_CTE, STAR_CTE, STAR_LINES_CTE, round_half_even_sql,
+    with_ctes,
 )
+from orderstar.sources import schemas
 
 
 def _pct(part: str, whole: str) -> str:
@@ -393,3 +395,50 @@ SELECT CAST(year(c.date_first_purchase) AS INTEGER) AS cohort_year, f.year,
 FROM star_lines f LEFT JOIN customer_mart c ON f.party_key = c.customer_key
 WHERE f.order_date IS NOT NULL AND f.channel = 'Internet'
 GROUP BY year(c.date_first_purchase), f.year""")
+
+
+def promotion_effectiveness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Margin and volume per promotion type against the no-discount baseline."""
+    w = SalesWarehouse(spark, source_dir)
+    frames = []
+    for table, channel in (("fact_internet_sales", conform.INTERNET),
+                           ("fact_reseller_sales", conform.RESELLER)):
+        src = w.sources[table]
+        raw = src.select(*[c for c, _ in schemas.RAW_COLUMNS[table]], "promotion_key")
+        lines = conform.sales_lines(raw, channel, carry=("promotion_key",))
+        frames.append(lines.select("promotion_key", "channel", "year", "order_quantity",
+                                   "sales_amount", "profit"))
+    return analytics.promotion_effectiveness(frames[0].unionByName(frames[1]),
+                                             w.trusted["dim_promotion"])
+
+
+def _promo_lines_sql(source: str, channel: str) -> str:
+    date = DATE_FROM_KEY_SQL.format(k="order_date_key")
+    return f"""SELECT promotion_key, '{channel}' AS channel,
+    CAST(year({date}) AS INTEGER) AS year,
+    COALESCE(order_quantity, 0) AS order_quantity, COALESCE(sales_amount, 0) AS sales_amount,
+    CAST(COALESCE(sales_amount, 0) - COALESCE(total_product_cost, 0) AS DECIMAL(19,4))
+      AS profit
+  FROM {source}"""
+
+
+PROMOTION_EFFECTIVENESS_SQL = with_ctes(DIMENSIONS_CTE + f""",
+promo_lines AS (
+  {_promo_lines_sql("fact_internet_sales", "Internet")}
+  UNION ALL
+  {_promo_lines_sql("fact_reseller_sales", "Reseller")}
+), by_type AS (
+  SELECT p.promotion_type, l.channel, l.year, COUNT(*) AS line_count,
+    CAST(SUM(l.order_quantity) AS BIGINT) AS units,
+    CAST(SUM(l.sales_amount) AS DECIMAL(38,4)) AS revenue,
+    CAST(SUM(l.profit) AS DECIMAL(38,4)) AS profit
+  FROM promo_lines l LEFT JOIN trusted_promotion p ON l.promotion_key = p.promotion_key
+  WHERE l.year IS NOT NULL
+  GROUP BY p.promotion_type, l.channel, l.year
+), margins AS (
+  SELECT *, {_pct('profit', 'revenue')} AS weighted_margin_pct FROM by_type
+)""", """
+SELECT *, weighted_margin_pct - MAX(CASE WHEN promotion_type = 'No Discount'
+                                         THEN weighted_margin_pct END)
+  OVER (PARTITION BY channel, year) AS margin_gap_pct
+FROM margins""")

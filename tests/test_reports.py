@@ -31,6 +31,7 @@ CASES = [
     ("fact_party_enriched", reports.FACT_PARTY_ENRICHED_SQL),
     ("ship_lag_profile", reports.SHIP_LAG_PROFILE_SQL),
     ("customer_cohort_revenue", reports.CUSTOMER_COHORT_REVENUE_SQL),
+    ("promotion_effectiveness", reports.PROMOTION_EFFECTIVENESS_SQL),
 ]
 
 
