@@ -422,3 +422,24 @@ def promotion_effectiveness(lines: DataFrame, promotions: DataFrame,
     base = Window.partitionBy("channel", "year")
     base_margin = F.max(F.when(is_base, F.col("weighted_margin_pct"))).over(base)
     return by_type.withColumn("margin_gap_pct", F.col("weighted_margin_pct") - base_margin)
+
+
+def reseller_concentration(fact: DataFrame, top: int = 10) -> DataFrame:
+    """Per year: resellers with lines, reseller revenue, and the share of it held
+    by the ``top`` resellers by revenue (ties broken by the lower key).
+
+    Dated Reseller lines are first reduced to one row per (year, reseller), so
+    the ranking window only ever holds one row per reseller of a year.
+    """
+    per_reseller = (_dated(fact).where(F.col("channel") == "Reseller")
+                    .groupBy("year", "party_key")
+                    .agg(F.sum("revenue").alias("revenue")))
+    order = Window.partitionBy("year").orderBy(F.col("revenue").desc(),
+                                               F.col("party_key").asc_nulls_last())
+    ranked = per_reseller.withColumn("_rank", F.row_number().over(order))
+    return (ranked.groupBy("year")
+            .agg(F.count("party_key").alias("reseller_count"),
+                 _money_sum("revenue"),
+                 measures.as_total_money(
+                     F.sum(F.when(F.col("_rank") <= top, F.col("revenue")))).alias("top_revenue"))
+            .withColumn("top_share_pct", measures.pct_of("top_revenue", "revenue")))

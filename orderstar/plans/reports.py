@@ -442,3 +442,26 @@ SELECT *, weighted_margin_pct - MAX(CASE WHEN promotion_type = 'No Discount'
                                          THEN weighted_margin_pct END)
   OVER (PARTITION BY channel, year) AS margin_gap_pct
 FROM margins""")
+
+
+def reseller_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each year's reseller revenue held by its ten largest resellers."""
+    return analytics.reseller_concentration(SalesWarehouse(spark, source_dir).star_lines)
+
+
+RESELLER_CONCENTRATION_SQL = with_ctes(STAR_LINES_CTE + """,
+per_reseller AS (
+  SELECT year, party_key, SUM(revenue) AS revenue
+  FROM star_lines WHERE order_date IS NOT NULL AND channel = 'Reseller'
+  GROUP BY year, party_key
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year
+                               ORDER BY revenue DESC, party_key ASC NULLS LAST) AS rk
+  FROM per_reseller
+), totals AS (
+  SELECT year, COUNT(party_key) AS reseller_count,
+    CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue,
+    CAST(SUM(CASE WHEN rk <= 10 THEN revenue END) AS DECIMAL(38,4)) AS top_revenue
+  FROM ranked GROUP BY year
+)""", f"""
+SELECT *, {_pct('top_revenue', 'revenue')} AS top_share_pct FROM totals""")

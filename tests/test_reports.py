@@ -32,6 +32,7 @@ CASES = [
     ("ship_lag_profile", reports.SHIP_LAG_PROFILE_SQL),
     ("customer_cohort_revenue", reports.CUSTOMER_COHORT_REVENUE_SQL),
     ("promotion_effectiveness", reports.PROMOTION_EFFECTIVENESS_SQL),
+    ("reseller_concentration", reports.RESELLER_CONCENTRATION_SQL),
 ]
 
 
