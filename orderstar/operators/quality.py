@@ -45,7 +45,7 @@ def null_profile_rows(rows: dict[str, int], null_counts: dict[str, dict[str, int
     for table, counts in null_counts.items():
         total = rows[table]
         for key, n in counts.items():
-            if n:
+            if key.startswith("null:") and n:
                 out.append((table, key.split(":", 1)[1], int(n), n / total * 100))
     return out
 

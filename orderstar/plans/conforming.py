@@ -6,6 +6,7 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstar.operators import analytics, conform, quality
 from orderstar.plans.landing import LandingError, run_raw_landing, written_audit
@@ -177,6 +178,12 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
     # Null counts of every column, and lines per channel, are observed while the
     # tables are written, so the reports need no second read of the stored fact.
     observe: dict = {n: "nulls" for n in schemas.TRUSTED_TABLES}
+    fact_columns = [c for c, _ in schemas.TRUSTED_COLUMNS["fato_vendas"]]
+    channels = [conform.INTERNET, conform.RESELLER]
+    observe["fato_vendas"] = {
+        **{f"null:{c}": F.count_if(F.col(c).isNull()) for c in fact_columns},
+        **{f"channel:{ch}": F.count_if(F.col("channel") == ch) for ch in channels},
+    }
     observed: dict = {}
     with ThreadPoolExecutor(max_workers=1) as side:
         # the raw-side report needs none of the trusted tables, so it runs alongside
@@ -189,8 +196,10 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
     side_reports = {"null_profile": spark.createDataFrame(
         profile, quality.NULL_PROFILE_COLUMNS)}
     if "fato_vendas" in written:
-        side_reports["channel_row_counts"] = analytics.channel_row_counts(
-            readers.read_trusted(spark, trusted_dir, "fato_vendas"))
+        counts = observed["fato_vendas"]
+        rows = [(ch, counts[f"channel:{ch}"]) for ch in channels if counts[f"channel:{ch}"]]
+        side_reports["channel_row_counts"] = spark.createDataFrame(
+            rows + [(None, written["fato_vendas"])], "channel string, line_count bigint")
     sinks.publish_all(side_reports, reports, "replace")
     if failed:
         raise LandingError("trusted conform", failed)

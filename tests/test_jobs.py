@@ -46,6 +46,8 @@ def test_refresh_runs_all_layers_in_order(spark, sf001, scratch):
     counts = readers.read_table(spark, rep, "channel_row_counts")
     total = counts.where(F.col("channel").isNull()).first()["line_count"]
     assert total == trusted["fato_vendas"][0]
+    expected = conforming.channel_row_counts(spark, sf001)
+    assert sorted(counts.collect(), key=str) == sorted(expected.collect(), key=str)
     # the null profile observed during the writes equals the one computed by aggregation
     observed = readers.read_table(spark, rep, "null_profile")
     computed = conforming.null_profile(spark, sf001)
