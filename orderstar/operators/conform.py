@@ -47,16 +47,17 @@ def sales_lines(raw_lines: DataFrame, channel: str, carry: tuple[str, ...] = ())
     ``revision_number``) kept unchanged at the end.
     """
     # One projection: the whole line transform is analysed once and fused by codegen.
-    return raw_lines.select(*_line_projection(channel, type(raw_lines).__module__), *carry)
+    backend = (type(raw_lines).__module__, id(getattr(raw_lines.sparkSession, "_jvm", None)))
+    return raw_lines.select(*_line_projection(channel, backend), *carry)
 
 
 @lru_cache(maxsize=None)
-def _line_projection(channel: str, api: str) -> tuple[Column, ...]:
+def _line_projection(channel: str, backend: tuple) -> tuple[Column, ...]:
     """The trusted-line columns of a channel as unresolved expressions.
 
     They name input columns only, so they are built once per DataFrame
-    implementation (``api``: classic or Connect) and reused by every plan;
-    building them costs many calls into the JVM.
+    implementation and JVM (``backend``) and reused by every plan; building
+    them costs many calls into the JVM.
     """
     columns = [c for c, _ in schemas.TRUSTED_LINE_COLUMNS[channel]]
     filled = {m: measures.zero_filled(m, t) for m, t in _MEASURE_TYPES.items()}
