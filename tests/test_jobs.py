@@ -170,3 +170,13 @@ def test_quarantine_split_keeps_every_line(spark, odd, scratch):
     total = w.sources["fact_internet_sales"].count() + w.sources["fact_reseller_sales"].count()
     assert accepted + rejected.count() == total
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_jdbc_landing_reports_every_unreadable_table(spark, scratch):
+    # a made-up JDBC address with no driver behind it: every read fails
+    url = "jdbc:nosuchdb://localhost/none"
+    raw_dir = os.path.join(scratch, "raw")
+    with pytest.raises(landing.LandingError) as err:
+        landing.run_jdbc_landing(spark, url, {}, raw_dir, parts=4)
+    assert set(err.value.failed) == set(schemas.RAW_TABLES)
+    assert not os.path.exists(raw_dir)
