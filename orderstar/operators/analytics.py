@@ -443,3 +443,23 @@ def reseller_concentration(fact: DataFrame, top: int = 10) -> DataFrame:
                  measures.as_total_money(
                      F.sum(F.when(F.col("_rank") <= top, F.col("revenue")))).alias("top_revenue"))
             .withColumn("top_share_pct", measures.pct_of("top_revenue", "revenue")))
+
+
+def product_line_mix(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, profit, weighted margin and each line's share of its channel's
+    quarterly revenue, per product line, channel, year and quarter of dated lines.
+
+    Lines are reduced per (product, channel, year, quarter) before the product
+    lookup; unknown or missing products fall under a null product line.
+    """
+    per_product = (_dated(fact).groupBy("product_key", "channel", "year", "quarter")
+                   .agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")))
+    lines = products.select("product_key", "product_line")
+    mix = (per_product.join(lines, "product_key", "left")
+           .groupBy("product_line", "channel", "year", "quarter")
+           .agg(_money_sum("revenue"), _money_sum("profit")))
+    quarter = Window.partitionBy("channel", "year", "quarter")
+    return mix.select(
+        "product_line", "channel", "year", "quarter", "revenue", "profit",
+        measures.pct_of("profit", "revenue").alias("weighted_margin_pct"),
+        measures.pct_of("revenue", F.sum("revenue").over(quarter)).alias("channel_share_pct"))

@@ -465,3 +465,25 @@ per_reseller AS (
   FROM ranked GROUP BY year
 )""", f"""
 SELECT *, {_pct('top_revenue', 'revenue')} AS top_share_pct FROM totals""")
+
+
+def product_line_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, margin and channel share per product line by quarter."""
+    w = SalesWarehouse(spark, source_dir)
+    return analytics.product_line_mix(w.star_lines, w.product_dim)
+
+
+PRODUCT_LINE_MIX_SQL = with_ctes(STAR_LINES_CTE + ",\n" + DIMENSIONS_CTE + """,
+mix AS (
+  SELECT p.product_line, f.channel, f.year, f.quarter,
+    CAST(SUM(f.revenue) AS DECIMAL(38,4)) AS revenue,
+    CAST(SUM(f.profit) AS DECIMAL(38,4)) AS profit
+  FROM star_lines f LEFT JOIN product_mart p ON f.product_key = p.product_key
+  WHERE f.order_date IS NOT NULL
+  GROUP BY p.product_line, f.channel, f.year, f.quarter
+)""", f"""
+SELECT product_line, channel, year, quarter, revenue, profit,
+  {_pct('profit', 'revenue')} AS weighted_margin_pct,
+  {_pct('revenue', 'SUM(revenue) OVER (PARTITION BY channel, year, quarter)')}
+    AS channel_share_pct
+FROM mix""")

@@ -33,6 +33,7 @@ CASES = [
     ("customer_cohort_revenue", reports.CUSTOMER_COHORT_REVENUE_SQL),
     ("promotion_effectiveness", reports.PROMOTION_EFFECTIVENESS_SQL),
     ("reseller_concentration", reports.RESELLER_CONCENTRATION_SQL),
+    ("product_line_mix", reports.PRODUCT_LINE_MIX_SQL),
 ]
 
 
