@@ -463,3 +463,25 @@ def product_line_mix(fact: DataFrame, products: DataFrame) -> DataFrame:
         "product_line", "channel", "year", "quarter", "revenue", "profit",
         measures.pct_of("profit", "revenue").alias("weighted_margin_pct"),
         measures.pct_of("revenue", F.sum("revenue").over(quarter)).alias("channel_share_pct"))
+
+
+def customer_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per year and income band: customers buying on the Internet that year,
+    how many of them buy again the next year, and that share.
+
+    Dated Internet lines are reduced to one row per (customer, year); a
+    customer's next-year purchase is an equi-join on (customer, year + 1), so
+    no customer's lines are ever paired with each other. Customers missing
+    from the dimension fall under a null band.
+    """
+    active = (_dated(fact).where(F.col("channel") == "Internet")
+              .select("party_key", "year").distinct())
+    next_year = active.select("party_key", (F.col("year") - 1).alias("year"),
+                              F.lit(True).alias("_returns"))
+    bands = customers.select(F.col("customer_key").alias("party_key"), "income_band")
+    return (active.join(next_year, ["party_key", "year"], "left")
+            .join(bands, "party_key", "left")
+            .groupBy("year", "income_band")
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.count("_returns").alias("returning"))
+            .withColumn("retention_pct", measures.pct_of("returning", "customers")))

@@ -487,3 +487,26 @@ SELECT product_line, channel, year, quarter, revenue, profit,
   {_pct('revenue', 'SUM(revenue) OVER (PARTITION BY channel, year, quarter)')}
     AS channel_share_pct
 FROM mix""")
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each year's Internet customers who buy again the next year, by band."""
+    w = SalesWarehouse(spark, source_dir)
+    return analytics.customer_retention(w.star_lines, w.customer_dim)
+
+
+CUSTOMER_RETENTION_SQL = with_ctes(STAR_LINES_CTE + ",\n" + DIMENSIONS_CTE + """,
+active AS (
+  SELECT DISTINCT party_key, year FROM star_lines
+  WHERE order_date IS NOT NULL AND channel = 'Internet'
+), flagged AS (
+  SELECT a.party_key, a.year,
+    EXISTS (SELECT 1 FROM active n WHERE n.party_key = a.party_key
+            AND n.year = a.year + 1) AS returns
+  FROM active a
+)""", f"""
+SELECT f.year, c.income_band, COUNT(*) AS customers,
+  COUNT(*) FILTER (WHERE f.returns) AS returning,
+  {_pct('COUNT(*) FILTER (WHERE f.returns)', 'COUNT(*)')} AS retention_pct
+FROM flagged f LEFT JOIN customer_mart c ON f.party_key = c.customer_key
+GROUP BY f.year, c.income_band""")

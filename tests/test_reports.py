@@ -34,6 +34,7 @@ CASES = [
     ("promotion_effectiveness", reports.PROMOTION_EFFECTIVENESS_SQL),
     ("reseller_concentration", reports.RESELLER_CONCENTRATION_SQL),
     ("product_line_mix", reports.PRODUCT_LINE_MIX_SQL),
+    ("customer_retention", reports.CUSTOMER_RETENTION_SQL),
 ]
 
 
