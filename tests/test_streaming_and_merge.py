@@ -62,3 +62,26 @@ def test_streaming_ingest_quarantines_and_restarts(spark, odd, scratch):
     assert after.count() >= before
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {
         "bad_order_date", "unknown_product", "unknown_party", "negative_quantity"}
+
+
+def test_merge_keeps_the_highest_revision_whatever_the_arrival_order(spark, scratch):
+    from decimal import Decimal
+    import datetime as dt
+    from orderstar.operators import merge as merge_ops
+    schema = ("channel string, sales_order_number string, sales_order_line_number int, "
+              "revision_number int, order_quantity int, sales_amount decimal(19,4), "
+              "profit decimal(19,4), ship_date date")
+    day = dt.date(2013, 1, 2)
+    target = spark.createDataFrame([
+        ("Internet", "SO1", 1, 2, 5, Decimal("50"), Decimal("5"), day),
+        ("Internet", "SO1", 2, 1, 1, Decimal("10"), Decimal("1"), day),
+        ("Internet", "SO1", 2, 1, 1, Decimal("10"), Decimal("1"), day),
+    ], schema)
+    late = spark.createDataFrame([
+        ("Internet", "SO1", 1, 1, 4, Decimal("40"), Decimal("4"), day),   # older than stored
+        ("Reseller", "SO1", 1, 3, 2, Decimal("20"), Decimal("2"), day),   # new line, same number
+    ], schema)
+    got = {(r.channel, r.sales_order_number, r.sales_order_line_number): r.revision_number
+           for r in merge_ops.merge_revisions(target, late, merging.LINE_KEYS).collect()}
+    assert got == {("Internet", "SO1", 1): 2, ("Internet", "SO1", 2): 1,
+                   ("Reseller", "SO1", 1): 3}
