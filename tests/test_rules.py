@@ -287,3 +287,25 @@ def test_dense_sequence_with_a_third_identical_rows(spark):
     got = ordering.dense_sequence(df, order, "n")
     want = df.withColumn("n", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_date_from_key_agrees_with_python_calendar(spark):
+    import random
+    rng = random.Random(7)
+    keys = ([rng.randint(10000101, 99991231) for _ in range(1000)]
+            + [rng.randint(19000101, 21001231) for _ in range(1000)]
+            + [y * 10000 + m * 100 + d for y, m, d in
+               ((rng.randint(1900, 2100), rng.randint(0, 13), rng.randint(0, 32))
+                for _ in range(1000))])
+
+    def expected(k):
+        if not 10000101 <= k <= 99991231:
+            return None
+        try:
+            return dt.date(k // 10000, (k // 100) % 100, k % 100)
+        except ValueError:
+            return None
+
+    got = spark.createDataFrame([(k,) for k in keys], "k int").select(
+        "k", dates.date_from_key("k").alias("d")).collect()
+    assert all(r.d == expected(r.k) for r in got)
