@@ -85,3 +85,20 @@ def test_merge_keeps_the_highest_revision_whatever_the_arrival_order(spark, scra
            for r in merge_ops.merge_revisions(target, late, merging.LINE_KEYS).collect()}
     assert got == {("Internet", "SO1", 1): 2, ("Internet", "SO1", 2): 1,
                    ("Reseller", "SO1", 1): 3}
+
+
+def test_streaming_quarters_count_late_lines_of_old_quarters(spark, odd, scratch):
+    src = os.path.join(scratch, "src")
+    internet = spark.read.parquet(os.path.join(odd, "fact_internet_sales.parquet"))
+    reseller = spark.read.parquet(os.path.join(odd, "fact_reseller_sales.parquet"))
+    recent = F.col("order_date_key") >= 20130101
+    internet.where(recent).write.parquet(os.path.join(src, "fact_internet_sales.parquet"))
+    reseller.write.parquet(os.path.join(src, "fact_reseller_sales.parquet"))
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    first = seasonality.run_quarterly_revenue(spark, src, out, ck)
+    assert first.where((F.col("channel") == "Internet") & (F.col("year") < 2013)).count() == 0
+    # lines of old quarters arrive later, in a new file
+    internet.where(~recent | F.col("order_date_key").isNull()).write.mode("append").parquet(
+        os.path.join(src, "fact_internet_sales.parquet"))
+    final = seasonality.run_quarterly_revenue(spark, src, out, ck)
+    assert_same_rows(final, odd, seasonality.STREAMING_QUARTERLY_REVENUE_SQL)
