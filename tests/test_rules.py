@@ -309,3 +309,17 @@ def test_date_from_key_agrees_with_python_calendar(spark):
     got = spark.createDataFrame([(k,) for k in keys], "k int").select(
         "k", dates.date_from_key("k").alias("d")).collect()
     assert all(r.d == expected(r.k) for r in got)
+
+
+def test_export_safe_formats_days_and_keeps_nulls(spark):
+    from orderstar.sources import sinks
+    df = spark.createDataFrame(
+        [(1, dt.date(2013, 3, 5), dt.datetime(2013, 3, 5, 23, 59), Decimal("1.5")),
+         (2, None, None, None)],
+        "k int, d date, t timestamp_ntz, m decimal(19,4)")
+    out = sinks.export_safe(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == [
+        "int", "string", "string", "decimal(19,4)"]
+    rows = sorted(out.collect())
+    assert tuple(rows[0]) == (1, "2013-03-05", "2013-03-05", Decimal("1.5000"))
+    assert tuple(rows[1]) == (2, None, None, None)
