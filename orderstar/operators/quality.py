@@ -32,7 +32,8 @@ def null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         frames.append(long.select(
             F.lit(name).alias("table_name"), "column_name",
             F.col("null_count").cast("bigint").alias("null_count"),
-            (F.col("null_count").cast("double") / F.col("_rows").cast("double") * 100)
+            F.when(F.col("_rows") > 0,
+                   F.col("null_count").cast("double") / F.col("_rows").cast("double") * 100)
             .alias("null_pct")))
     return _union_all(frames).where(F.col("null_count") > 0)
 

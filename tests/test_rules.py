@@ -323,3 +323,12 @@ def test_export_safe_formats_days_and_keeps_nulls(spark):
     rows = sorted(out.collect())
     assert tuple(rows[0]) == (1, "2013-03-05", "2013-03-05", Decimal("1.5000"))
     assert tuple(rows[1]) == (2, None, None, None)
+
+
+def test_null_profile_of_empty_and_full_tables(spark):
+    from orderstar.operators import quality
+    empty = spark.createDataFrame([], "a int, b string")
+    full = spark.createDataFrame([(1, None), (2, "x"), (None, None), (4, "")], "a int, b string")
+    rows = {(r.table_name, r.column_name): (r.null_count, r.null_pct)
+            for r in quality.null_profile({"empty": empty, "full": full}).collect()}
+    assert rows == {("full", "a"): (1, 25.0), ("full", "b"): (2, 50.0)}
