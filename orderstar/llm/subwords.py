@@ -37,14 +37,14 @@ def _byte_kinds() -> np.ndarray:
 _KINDS = _byte_kinds()
 
 
-def _printable_bytes() -> dict[int, str]:
+def printable_bytes() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in shown]
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-_PRINTABLE = _printable_bytes()
+_PRINTABLE = printable_bytes()
 
 
 def _cut_points(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -70,7 +70,8 @@ class SubwordEncoder:
     """Encodes batches of texts as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     ``path`` names the tokenizer's JSON file on every executor. Up to about
-    ``KEPT_WORDS`` words are remembered between batches.
+    ``KEPT_WORDS`` words are remembered between batches. Subclasses may encode
+    the distinct words in their own way.
     """
 
     def __init__(self, path: str):
