@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderstar.functions import dates, labels, measures
 from orderstar.operators.ordering import ranked_running_total
@@ -123,21 +124,31 @@ def channel_summary(fact: DataFrame) -> DataFrame:
 
 def channel_row_counts(fact: DataFrame) -> DataFrame:
     """Lines per channel plus a total row whose channel is null."""
-    return fact.rollup("channel").agg(F.count(F.lit(1)).alias("line_count"))
+    return _with_total(fact.groupBy("channel").agg(F.count(F.lit(1)).alias("line_count")))
+
+
+def _with_total(per_channel: DataFrame) -> DataFrame:
+    """``per_channel`` and one more row, channel null, with the sums of its other
+    columns. An empty table has that row too, with counts of 0."""
+    fields = per_channel.schema.fields[1:]
+    sums = [F.coalesce(F.sum(f.name), F.lit(0)) if isinstance(f.dataType, T.LongType)
+            else F.sum(f.name) for f in fields]
+    total = per_channel.agg(*[s.cast(f.dataType).alias(f.name) for s, f in zip(sums, fields)])
+    return per_channel.union(total.select(F.lit(None).cast("string").alias("channel"), "*"))
 
 
 def weighted_margin(fact: DataFrame) -> DataFrame:
     """Total profit over total revenue, per channel and overall (channel null)."""
-    return (fact.rollup("channel")
-            .agg(_money_sum("revenue"), _money_sum("profit"))
+    return (_with_total(fact.groupBy("channel")
+                        .agg(_money_sum("revenue"), _money_sum("profit")))
             .withColumn("weighted_margin_pct", measures.pct_of("profit", "revenue")))
 
 
 def order_value(fact: DataFrame) -> DataFrame:
     """Revenue per distinct (channel, order number), per channel and overall."""
-    return (fact.rollup("channel")
-            .agg(_money_sum("revenue"),
-                 F.count_distinct("channel", "order_number").alias("order_count"))
+    return (_with_total(fact.groupBy("channel")
+                        .agg(_money_sum("revenue"),
+                             F.count_distinct("order_number").alias("order_count")))
             .withColumn("order_value",
                         F.when(F.col("order_count") > 0,
                                F.col("revenue").cast("double") / F.col("order_count"))))
@@ -190,7 +201,11 @@ def year_over_year_growth(fact: DataFrame, y0: int = 2011, y1: int = 2013) -> Da
         return F.coalesce(measures.as_total_money(
             F.sum(F.when(F.col("year") == y, F.col("revenue")))),
             F.lit(0).cast("decimal(38,4)"))
-    out = fact.agg(year_revenue(y0).alias("revenue_y0"), year_revenue(y1).alias("revenue_y1"))
+    # the key column is stored in the source, so this filter reaches the scan
+    key = F.col("time_key")
+    compared = fact.where(key.between(y0 * 10000, y0 * 10000 + 9999)
+                          | key.between(y1 * 10000, y1 * 10000 + 9999))
+    out = compared.agg(year_revenue(y0).alias("revenue_y0"), year_revenue(y1).alias("revenue_y1"))
     return out.select(
         F.lit(y0).alias("y0"), F.lit(y1).alias("y1"), "revenue_y0", "revenue_y1",
         measures.pct_of(F.col("revenue_y1") - F.col("revenue_y0"), "revenue_y0")
@@ -275,7 +290,12 @@ def territory_revenue_rollup(fact: DataFrame, territories: DataFrame) -> DataFra
     rolled = (joined.rollup("territory_group", "country", "region")
               .agg(_money_sum("revenue"), _money_sum("profit"),
                    F.sum("line_count").alias("line_count"),
-                   F.grouping_id().alias("_gid")))
+                   F.grouping_id().alias("_gid"))
+              .where("_gid < 7"))
+    total = joined.agg(_money_sum("revenue"), _money_sum("profit"),
+                       F.coalesce(F.sum("line_count"), F.lit(0)).alias("line_count"),
+                       F.lit(7).cast("long").alias("_gid"))  # also over an empty fact
+    rolled = rolled.unionByName(total, allowMissingColumns=True)
     level_expr = None
     for gid, name in _ROLLUP_LEVELS.items():
         cond = F.col("_gid") == gid
@@ -472,16 +492,23 @@ def customer_retention(fact: DataFrame, customers: DataFrame) -> DataFrame:
     Dated Internet lines are reduced to one row per (customer, year); a
     customer's next-year purchase is an equi-join on (customer, year + 1), so
     no customer's lines are ever paired with each other. Customers missing
-    from the dimension fall under a null band.
+    from the dimension fall under a null band. ``next_year_months`` counts the
+    next year's months with lines; without any, nobody could return yet, so
+    ``returning`` and the share are null.
     """
-    active = (_dated(fact).where(F.col("channel") == "Internet")
-              .select("party_key", "year").distinct())
+    lines = _dated(fact).where(F.col("channel") == "Internet")
+    active = lines.select("party_key", "year").distinct()
+    months = lines.groupBy((F.col("year") - 1).alias("year")).agg(
+        F.count_distinct("month").cast("int").alias("next_year_months"))
     next_year = active.select("party_key", (F.col("year") - 1).alias("year"),
                               F.lit(True).alias("_returns"))
     bands = customers.select(F.col("customer_key").alias("party_key"), "income_band")
     return (active.join(next_year, ["party_key", "year"], "left")
             .join(bands, "party_key", "left")
             .groupBy("year", "income_band")
-            .agg(F.count(F.lit(1)).alias("customers"),
-                 F.count("_returns").alias("returning"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.count("_returns").alias("_returning"))
+            .join(months, "year", "left")
+            .select("year", "income_band", "customers",
+                    F.when(F.col("next_year_months") > 0, F.col("_returning")).alias("returning"),
+                    F.coalesce("next_year_months", F.lit(0)).alias("next_year_months"))
             .withColumn("retention_pct", measures.pct_of("returning", "customers")))

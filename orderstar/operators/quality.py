@@ -117,6 +117,7 @@ QUARANTINE_RULES = ["bad_order_date", "unknown_product", "unknown_party", "negat
 
 
 def _key_flags(keys: DataFrame, key: str, flag: str) -> DataFrame:
+    # the flag comes before the distinct, so that Spark can still split a hot key's join
     return keys.select(F.col(key).alias(f"_{flag}_key"), F.lit(True).alias(flag)).distinct()
 
 
@@ -132,10 +133,12 @@ def validate_lines(lines: DataFrame, dates: DataFrame, products: DataFrame,
     day = _key_flags(dates, "date_key", "_day_ok")
     prod = _key_flags(products, "product_key", "_product_ok")
     parties = (customers.select(F.lit(INTERNET).alias("_party_channel"),
-                                F.col("customer_key").alias("_party_key"))
+                                F.col("customer_key").alias("_party_key"),
+                                F.lit(True).alias("_party_ok"))
                .unionByName(resellers.select(F.lit(RESELLER).alias("_party_channel"),
-                                             F.col("reseller_key").alias("_party_key")))
-               .distinct().withColumn("_party_ok", F.lit(True)))
+                                             F.col("reseller_key").alias("_party_key"),
+                                             F.lit(True).alias("_party_ok")))
+               .distinct())
     flagged = (lines
                .join(day, lines["order_date_key"].cast("bigint") == F.col("__day_ok_key"), "left")
                .join(prod, F.col("product_key") == F.col("__product_ok_key"), "left")

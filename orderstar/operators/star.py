@@ -18,7 +18,12 @@ CHANNEL_ROWS = [
 
 def channel_dimension(spark: SparkSession) -> DataFrame:
     """The two-row channel dimension (a fixed literal table)."""
-    return spark.createDataFrame(CHANNEL_ROWS, schema=schemas.mart_schema("dim_canal"))
+    fields = schemas.mart_schema("dim_canal").fields
+    rows = ", ".join(f"({key}, " + ", ".join(f"'{text}'" for text in texts) + ")"
+                     for key, *texts in CHANNEL_ROWS)
+    names = ", ".join(f.name for f in fields)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS channels({names})").select(
+        *[F.col(f.name).cast(f.dataType) for f in fields])
 
 
 def time_dimension(calendar: DataFrame) -> DataFrame:
@@ -90,18 +95,24 @@ _FACT_RENAMES = {
 }
 
 
-def sales_fact(unified: DataFrame, channels: DataFrame) -> DataFrame:
+def sales_fact(unified: DataFrame, channels: DataFrame | None) -> DataFrame:
     """The star fact: unified lines renamed, with the channel key resolved.
 
     ``unified`` may come with or without ``sale_key``; aggregates that do not
     need the surrogate key should pass lines without it and skip its sort.
     No row is dropped: a channel missing from the dimension gets a null key.
+    Without ``channels`` there is no channel key and no join.
     """
-    lookup = F.broadcast(channels.select("channel_key", F.col("channel").alias("_channel")))
-    joined = unified.join(lookup, unified["channel"] == F.col("_channel"), "left")
     wanted = [c for c, _ in schemas.MART_COLUMNS["fato_vendas"]]
+    if channels is None:
+        wanted.remove("channel_key")
+        keys, joined = [], unified
+    else:
+        lookup = F.broadcast(channels.select("channel_key", F.col("channel").alias("_channel")))
+        keys = ["channel_key"]
+        joined = unified.join(lookup, unified["channel"] == F.col("_channel"), "left")
     if "sale_key" not in unified.columns:
         wanted = [c for c in wanted if c != "sale_key"]
     renamed = joined.select(*[F.col(c).alias(_FACT_RENAMES.get(c, c))
-                              for c in unified.columns], "channel_key")
+                              for c in unified.columns], *keys)
     return renamed.select(*wanted)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import conform, quality
+from orderstar.operators import conform, quality, star
 from orderstar.plans.model import SalesWarehouse
 from orderstar.plans.model_sql import DIMENSIONS_CTE, STAR_LINES_CTE, with_ctes
 from orderstar.sources import readers, sinks, storage
@@ -121,7 +121,7 @@ def orphan_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "territory_key": w.territory_dim.select("territory_key"),
         "channel_key": w.channels.select("channel_key"),
     }
-    return quality.orphan_key_audit(w.star_lines, keys, checks)
+    return quality.orphan_key_audit(star.sales_fact(w.unified_lines, w.channels), keys, checks)
 
 
 def _orphan_sql(name: str, key: str, dim: str, dim_key: str, where: str = "TRUE") -> str:

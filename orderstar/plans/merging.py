@@ -31,12 +31,11 @@ def merge_into(spark: SparkSession, folder: str, batch: DataFrame,
                table: str = FACT_TABLE) -> DataFrame:
     """Merge ``batch`` into the stored table ``folder/table`` and rewrite it in place.
 
-    The merged rows are checkpointed to shared storage before the table is
-    overwritten, so the write never reads the files it replaces.
+    The new table takes the old one's place once it is complete, so the merge can
+    read the stored rows while it writes, and a failure leaves them as they were.
     """
     target = readers.read_table(spark, folder, table)
-    merged = storage.cut_lineage(merge.merge_revisions(target, batch, LINE_KEYS))
-    sinks.publish(merged, folder, table, "replace")
+    sinks.publish(merge.merge_revisions(target, batch, LINE_KEYS), folder, table, "replace")
     return readers.read_table(spark, folder, table)
 
 

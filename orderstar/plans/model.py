@@ -131,8 +131,8 @@ class SalesWarehouse:
 
     @cached_property
     def star_lines(self) -> DataFrame:
-        """The star fact without ``sale_key``, for aggregates."""
-        return star.sales_fact(self.unified_lines, self.channels)
+        """The star fact without ``sale_key`` and ``channel_key``, for aggregates."""
+        return star.sales_fact(self.unified_lines, None)
 
     @cached_property
     def star(self) -> DataFrame:

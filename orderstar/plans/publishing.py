@@ -125,7 +125,8 @@ def run_refined(spark: SparkSession, trusted_dir: str, mart_dir: str) -> DataFra
     tables = build_star(spark, trusted)
     dims = [n for n in schemas.MART_TABLES if n.startswith("dim_")]
     written, failed = sinks.publish_all({n: tables[n] for n in dims}, mart_dir)
-    done, errors = sinks.publish_all({"fato_vendas": tables["fato_vendas"]}, mart_dir)
+    done, errors = sinks.publish_all({"fato_vendas": tables["fato_vendas"]}, mart_dir,
+                                     partition_by="year")
     written.update(done)
     failed.update(errors)
     if "fato_vendas" in done:

@@ -504,9 +504,20 @@ active AS (
     EXISTS (SELECT 1 FROM active n WHERE n.party_key = a.party_key
             AND n.year = a.year + 1) AS returns
   FROM active a
+), months AS (
+  SELECT year - 1 AS year, COUNT(DISTINCT month) AS n FROM star_lines
+  WHERE order_date IS NOT NULL AND channel = 'Internet' GROUP BY year
+), banded AS (
+  SELECT f.year, c.income_band, COUNT(*) AS customers,
+    COUNT(*) FILTER (WHERE f.returns) AS returned
+  FROM flagged f LEFT JOIN customer_mart c ON f.party_key = c.customer_key
+  GROUP BY f.year, c.income_band
+), compared AS (
+  SELECT b.year, b.income_band, b.customers,
+    CASE WHEN m.n > 0 THEN b.returned END AS "returning",
+    COALESCE(m.n, 0) AS next_year_months
+  FROM banded b LEFT JOIN months m USING (year)
 )""", f"""
-SELECT f.year, c.income_band, COUNT(*) AS customers,
-  COUNT(*) FILTER (WHERE f.returns) AS returning,
-  {_pct('COUNT(*) FILTER (WHERE f.returns)', 'COUNT(*)')} AS retention_pct
-FROM flagged f LEFT JOIN customer_mart c ON f.party_key = c.customer_key
-GROUP BY f.year, c.income_band""")
+SELECT year, income_band, customers, "returning", next_year_months,
+  {_pct('"returning"', 'customers')} AS retention_pct
+FROM compared""")

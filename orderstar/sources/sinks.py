@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -16,20 +17,50 @@ from orderstar.sources.readers import table_path
 log = logging.getLogger(__name__)
 
 # Publishing modes a caller may ask for, and the Spark save mode each maps to.
-WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+WRITE_MODES = {"replace": "errorifexists", "append": "append", "fail": "errorifexists"}
 
 
 class TableExistsError(RuntimeError):
     """Raised when a table is published in 'fail' mode and already exists."""
 
 
-def publish(df: DataFrame, folder: str, name: str, mode: str = "replace") -> str:
-    """Write ``df`` as table ``name`` of ``folder`` in mode replace, append or fail."""
+def _put_in_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
+    """Move the finished table ``new`` to ``path``, and what was there to ``aside``."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path
+    files = place(path).getFileSystem(context._jsc.hadoopConfiguration())
+    if files.exists(place(path)):
+        files.mkdirs(place(aside).getParent())
+        if not files.rename(place(path), place(aside)):
+            raise OSError(f"could not move {path} to {aside}")
+    if not files.rename(place(new), place(path)):
+        raise OSError(f"could not move {new} to {path}")
+    spark.catalog.refreshByPath(path)
+
+
+def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
+            partition_by: str | None = None) -> str:
+    """Write ``df`` as table ``name`` of ``folder`` in mode replace, append or fail.
+
+    A replacement is written beside the table and takes its place once it is
+    complete, so a write that fails leaves the stored rows as they were, and
+    ``df`` may read the table that it replaces. The table replaced stays below
+    ``_replaced`` in the folder until the storage's own retention clears it.
+    """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; use one of {sorted(WRITE_MODES)}")
     path = table_path(folder, name)
+    if partition_by:
+        df = df.sortWithinPartitions(partition_by)
+    by = [partition_by] if partition_by else []
+    if mode == "replace":
+        run = uuid.uuid4().hex
+        new = f"{folder.rstrip('/')}/_new-{name}-{run}"
+        df.write.partitionBy(*by).parquet(new)
+        _put_in_place(df.sparkSession, new, path, f"{folder.rstrip('/')}/_replaced/{name}-{run}")
+        return path
     try:
-        df.write.mode(WRITE_MODES[mode]).parquet(path)
+        df.write.mode(WRITE_MODES[mode]).partitionBy(*by).parquet(path)
     except AnalysisException as exc:
         if mode == "fail" and "exist" in str(exc).lower():
             raise TableExistsError(f"table {name} already exists at {path}") from exc
@@ -41,6 +72,7 @@ def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder:
                 mode: str = "replace", workers: int = 8,
                 observe: dict[str, dict[str, Column] | str] | None = None,
                 observed: dict[str, dict[str, object]] | None = None,
+                partition_by: str | None = None,
                 ) -> tuple[dict[str, int], dict[str, str]]:
     """Write independent tables as concurrent Spark jobs.
 
@@ -65,7 +97,7 @@ def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder:
                 extra = {f"null:{c}": F.count_if(F.col(c).isNull()) for c in df.columns}
             df = df.observe(metrics, F.count(F.lit(1)).alias("rows"),
                             *[e.alias(k) for k, e in extra.items()])
-            publish(df, folder, name, mode)
+            publish(df, folder, name, mode, partition_by)
             values = metrics.get
             if observed is not None and extra:
                 observed[name] = {k: values[k] for k in extra}
@@ -88,12 +120,7 @@ def publish_by_year(df: DataFrame, folder: str, name: str, column: str = "year")
     keeps one open file at a time however many years it holds, and no year is
     funnelled through a single task.
     """
-    path = table_path(folder, name)
-    (df.sortWithinPartitions(column)
-       .write.mode("overwrite")
-       .partitionBy(column)
-       .parquet(path))
-    return path
+    return publish(df, folder, name, partition_by=column)
 
 
 def export_safe(df: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstar.sources import schemas
+from orderstar.sources.readers import declared_columns
 
 
 def stream_path(folder: str, name: str) -> str:
@@ -16,8 +18,17 @@ def stream_path(folder: str, name: str) -> str:
 
 def read_source_stream(spark: SparkSession, folder: str, name: str,
                        files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of a source table, typed by its declaration (no inference)."""
-    reader = spark.readStream.schema(schemas.source_schema(name))
+    """Stream the files of a source table, typed by its declaration.
+
+    Column names are those of the files already there; an empty folder is
+    expected to get files with the declared ones.
+    """
+    declared = schemas.source_schema(name)
+    try:
+        stored = spark.read.parquet(stream_path(folder, name)).schema
+    except AnalysisException:  # no files yet
+        stored = declared
+    reader = spark.readStream.schema(stored)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(folder, name))
+    return declared_columns(reader.parquet(stream_path(folder, name)), name, declared)
