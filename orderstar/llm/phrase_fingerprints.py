@@ -24,7 +24,7 @@ from orderstar.sources.readers import read_table
 KEPT_NAMES = 64
 _LEVELS, _FIRST_KEPT_LEVEL = 3, 2
 _TOSSES = 3  # after which labels of any symbols are below 8
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 _MIX, _STEP = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LOWEST = np.array([0] + [(d & -d).bit_length() - 1 for d in range(1, 256)], np.uint8)

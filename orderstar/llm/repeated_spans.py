@@ -31,7 +31,7 @@ from orderstar.sources.readers import read_table
 from orderstar.sources.storage import scratch_table
 
 REPEAT_BYTES = 100
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _REPEATS, _OPEN = 0, 1  # kinds of runs: all windows repeat, or each is to be compared
 
 # runs and windows: the row they lie in, the first window's start, and how many

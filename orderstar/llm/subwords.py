@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from orderstar.llm.arrow_text import run_positions, text_bytes
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 1_000_000
 
 _OTHER_SPACE, _BLANK, _LETTER, _MARK, _MAYBE_SPACE = 1, 2, 3, 4, 5
 

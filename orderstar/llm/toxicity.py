@@ -26,8 +26,8 @@ WINDOW_WORDS, STEP_WORDS = 32, 16
 _WORD_BITS, _CHARACTER_BITS = 20, 18
 _FOLDS, _ROUNDS, _UPDATES, _BATCH = 4, 3, 300, 128
 _TEXTS_AT_ONCE = 500
-_WINDOWS_AT_ONCE = 8192
-_SLICE_BYTES = 8 << 20
+_WINDOWS_AT_ONCE = 4096
+_SLICE_BYTES = 2 << 20
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
