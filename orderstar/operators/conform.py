@@ -110,9 +110,12 @@ def sale_key_order() -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in lead + rest]
 
 
-def with_sale_key(unified: DataFrame) -> DataFrame:
-    """Number the unified lines 1..N (``sale_key``) in ``sale_key_order``."""
-    numbered = dense_sequence(unified, sale_key_order(), "sale_key")
+def with_sale_key(unified: DataFrame, path: str | None = None) -> DataFrame:
+    """Number the unified lines 1..N (``sale_key``) in ``sale_key_order``.
+
+    The result reads the sorted lines from ``path``, a new scratch table unless given.
+    """
+    numbered = dense_sequence(unified, sale_key_order(), "sale_key", path)
     return numbered.select("sale_key", *UNIFIED_LINE_COLUMNS)
 
 

@@ -26,9 +26,9 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def _positioned(df: DataFrame, order: list[Column], label: str,
+def _positioned(df: DataFrame, order: list[Column], path: str,
                 split_ties: bool = False) -> DataFrame:
-    """``df`` sorted and stamped with ``_pos``, stored and read back.
+    """``df`` sorted and stamped with ``_pos``, stored at ``path`` and read back.
 
     With ``split_ties``, rows equal in every sort key are ordered by their
     position in the input (deterministic for a given input), so a large
@@ -41,7 +41,6 @@ def _positioned(df: DataFrame, order: list[Column], label: str,
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     if split_ties:
         ordered = ordered.drop("_input_pos")
-    path = scratch_table(df.sparkSession, label)
     ordered.write.parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS))
@@ -51,12 +50,15 @@ def _in_range(pos: str = "_pos") -> Column:
     return F.col(pos).bitwiseAND(F.lit(_ROW_MASK))
 
 
-def dense_sequence(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+def dense_sequence(df: DataFrame, order: list[Column], name: str,
+                   path: str | None = None) -> DataFrame:
     """Add ``name`` numbering the rows 1..N without gaps in the given total order.
 
-    Rows equal in every sort key may take their numbers in any order.
+    Rows equal in every sort key may take their numbers in any order. The result
+    reads the sorted rows from ``path``, a new scratch table unless given.
     """
-    stored = _positioned(df, order, "sequence", split_ties=True)
+    path = path or scratch_table(df.sparkSession, "sequence")
+    stored = _positioned(df, order, path, split_ties=True)
     stats = stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
@@ -79,7 +81,7 @@ def ranked_running_total(
 
     The order must be total (break ties with a key), so the ranks are unique.
     """
-    stored = _positioned(df, order, "running")
+    stored = _positioned(df, order, scratch_table(df.sparkSession, "running"))
     stats = stored.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_rows"), F.sum(value).alias("_sum"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderstar.operators import conform, quality, star
+from orderstar.plans import refresh
 from orderstar.plans.model import SalesWarehouse
 from orderstar.plans.model_sql import DIMENSIONS_CTE, STAR_LINES_CTE, with_ctes
-from orderstar.sources import readers, sinks, storage
+from orderstar.sources import readers, schemas, sinks, storage
 
 
 def duplicate_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,24 +48,29 @@ QUARANTINE_COLUMNS = ["channel", "sales_order_number", "sales_order_line_number"
                       "revision_number", "reason"]
 
 
-def split_and_store(spark: SparkSession, source_dir: str, folder: str) -> None:
-    """Write accepted lines onward and rejected lines (with reason) to a quarantine
-    table of ``folder``, as two concurrent writes of one validated plan."""
-    lines = validated_lines(SalesWarehouse(spark, source_dir))
-    written, failed = sinks.publish_all({
-        "accepted_lines": lines.where(F.col("reason").isNull()).drop("reason"),
-        "quarantine": lines.where(F.col("reason").isNotNull()),
-    }, folder)
-    if failed:
-        raise RuntimeError(f"quarantine split failed: {failed}")
+CHECKED_TABLE = "checked_lines"
+
+
+def split_and_store(spark: SparkSession, source_dir: str, folder: str
+                    ) -> tuple[DataFrame, DataFrame]:
+    """Check every source line once and store it in the ``accepted=true`` or the
+    ``accepted=false`` partition of one table of ``folder``.
+
+    Returns the stored accepted lines and the stored rejected ones with their reason.
+    """
+    lines = validated_lines(SalesWarehouse(spark, source_dir)).withColumn(
+        "accepted", F.col("reason").isNull())
+    path = sinks.publish(lines, folder, CHECKED_TABLE, partition_by="accepted")
+    stored = spark.read.schema(lines.schema).parquet(path)
+    return (stored.where("accepted").drop("accepted", "reason"),
+            stored.where("NOT accepted").drop("accepted"))
 
 
 def sales_line_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each rejected source line with the first rule it breaks, as stored in the
-    quarantine table (accepted lines are written alongside)."""
-    folder = storage.run_folder(spark, "quarantine")
-    split_and_store(spark, source_dir, folder)
-    return readers.read_table(spark, folder, "quarantine").select(*QUARANTINE_COLUMNS)
+    """Each rejected source line with the first rule it breaks, as stored in
+    quarantine (accepted lines are written alongside)."""
+    _, rejected = split_and_store(spark, source_dir, storage.run_folder(spark, "quarantine"))
+    return rejected.select(*QUARANTINE_COLUMNS)
 
 
 SALES_LINE_QUARANTINE_SQL = """
@@ -146,3 +152,74 @@ ORPHAN_KEY_AUDIT_SQL = with_ctes(
         _orphan_sql("channel_key", "channel_key", "channel_dim", "channel_key"),
     ]))
 
+
+# --- Layers against their source ----------------------------------------------------
+
+_LINE_SUMS = {"quantity": "order_quantity", "revenue": "sales_amount",
+              "total_cost": "total_product_cost", "tax": "tax_amt", "freight": "freight"}
+LAYERS = ["source", "raw", "trusted", "refined"]
+
+
+def _line_figures(layer: str, lines: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Lines and summed measures per channel; ``names`` maps each figure to its column."""
+    return lines.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        *[F.sum(c).cast("bigint" if n == "quantity" else schemas.TOTAL_MONEY).alias(n)
+          for n, c in names.items()]).withColumn("layer", F.lit(layer))
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+    """Sales lines and amounts of each layer stored below ``root`` beside the source's.
+
+    One row per layer and channel; ``matches`` tells whether all its figures equal
+    those of the source.
+    """
+    folders = refresh.layer_folders(root)
+
+    def both(read, folder: str) -> DataFrame:
+        columns = list(_LINE_SUMS.values())
+        return read(spark, folder, "fact_internet_sales").select(
+            F.lit(conform.INTERNET).alias("channel"), *columns).unionByName(
+            read(spark, folder, "fact_reseller_sales").select(
+                F.lit(conform.RESELLER).alias("channel"), *columns))
+
+    found = (_line_figures("source", both(readers.read_source, source_dir), _LINE_SUMS)
+             .unionByName(_line_figures("raw", both(readers.read_raw, folders["raw"]), _LINE_SUMS))
+             .unionByName(_line_figures("trusted", readers.read_trusted(
+                 spark, folders["trusted"], "fato_vendas"), _LINE_SUMS))
+             .unionByName(_line_figures("refined", readers.read_mart(
+                 spark, folders["refined"], "fato_vendas"), {n: n for n in _LINE_SUMS})))
+    expected = spark.range(1).select(
+        F.explode(F.array(*[F.lit(x) for x in LAYERS])).alias("layer")).select(
+        "layer", F.explode(F.array(F.lit(conform.INTERNET), F.lit(conform.RESELLER)))
+        .alias("channel"))
+    types = {f.name: f.dataType for f in found.schema.fields}
+    figures = ["line_count", *_LINE_SUMS]
+    rows = expected.join(found, ["layer", "channel"], "left").select(
+        "layer", "channel",
+        *[F.coalesce(F.col(c), F.lit(0)).cast(types[c]).alias(c) for c in figures])
+    source = F.max(F.when(F.col("layer") == "source", F.struct(*figures))).over(
+        Window.partitionBy("channel"))
+    return rows.withColumn("matches", F.struct(*figures) == source)
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers into a fresh run folder and compare each with the source."""
+    root = storage.run_folder(spark, "reconcile")
+    refresh.run_layers(spark, source_dir, root)
+    return reconcile_layers(spark, source_dir, root)
+
+
+LAYER_RECONCILIATION_SQL = """
+WITH lines AS (
+  SELECT 'Internet' AS channel, order_quantity, sales_amount, total_product_cost, tax_amt, freight
+  FROM fact_internet_sales
+  UNION ALL
+  SELECT 'Reseller', order_quantity, sales_amount, total_product_cost, tax_amt, freight
+  FROM fact_reseller_sales
+)
+SELECT layer, channel, COUNT(*) AS line_count, CAST(SUM(order_quantity) AS BIGINT) AS quantity,
+  SUM(sales_amount) AS revenue, SUM(total_product_cost) AS total_cost, SUM(tax_amt) AS tax,
+  SUM(freight) AS freight, TRUE AS matches
+FROM lines, (VALUES ('source'), ('raw'), ('trusted'), ('refined')) AS layers(layer)
+GROUP BY layer, channel"""

@@ -185,13 +185,15 @@ def run_trusted(spark: SparkSession, raw_dir: str, trusted_dir: str) -> DataFram
         **{f"channel:{ch}": F.count_if(F.col("channel") == ch) for ch in channels},
     }
     observed: dict = {}
+    sorted_lines = storage.scratch_table(spark, "sale-key")
     with ThreadPoolExecutor(max_workers=1) as side:
         # the raw-side report needs none of the trusted tables, so it runs alongside
         cells_done = side.submit(sinks.publish, null_cells, reports, "null_measure_cells")
         written, failed = sinks.publish_all(
-            {"fato_vendas": lambda: conform.with_sale_key(unified_lines), **dims},
+            {"fato_vendas": lambda: conform.with_sale_key(unified_lines, sorted_lines), **dims},
             trusted_dir, "replace", observe=observe, observed=observed)
         cells_done.result()
+    storage.drop_scratch_table(spark, sorted_lines)  # the stored fact has its rows now
     profile = quality.null_profile_rows(written, {n: observed[n] for n in written})
     side_reports = {"null_profile": spark.createDataFrame(
         profile, quality.NULL_PROFILE_COLUMNS)}

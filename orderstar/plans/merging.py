@@ -13,38 +13,63 @@ LINE_KEYS = ["channel", "sales_order_number", "sales_order_line_number"]
 MERGED_COLUMNS = [*LINE_KEYS, "revision_number", "order_quantity", "sales_amount", "profit",
                   "ship_date"]
 FACT_TABLE = "fact_lines"
+FACT_BUCKETS = 16
 
 
 def revision_lines(w: SalesWarehouse) -> DataFrame:
-    """Trusted lines of both channels (trusted rules), carrying their revision."""
+    """Trusted lines of both channels with every trusted column and their revision."""
     frames = []
-    for table, channel in (("fact_internet_sales", conform.INTERNET),
-                           ("fact_reseller_sales", conform.RESELLER)):
+    for table, channel, buyer in (
+            ("fact_internet_sales", conform.INTERNET, "customer_key"),
+            ("fact_reseller_sales", conform.RESELLER, "reseller_key")):
         raw = w.sources[table].select(
             *[c for c, _ in schemas.RAW_COLUMNS[table]], "revision_number")
         lines = conform.sales_lines(raw, channel, carry=("revision_number",))
-        frames.append(lines.select(*MERGED_COLUMNS))
+        frames.append(lines.withColumnRenamed(buyer, "party_key").select(
+            *conform.UNIFIED_LINE_COLUMNS, "revision_number"))
     return frames[0].unionByName(frames[1])
 
 
-def merge_into(spark: SparkSession, folder: str, batch: DataFrame,
-               table: str = FACT_TABLE) -> DataFrame:
-    """Merge ``batch`` into the stored table ``folder/table`` and rewrite it in place.
+def _bucketed(lines: DataFrame, buckets: int) -> DataFrame:
+    number = F.coalesce("sales_order_number", F.lit(""))
+    return lines.withColumn("bucket", F.pmod(F.crc32(number), F.lit(buckets)).cast("int"))
 
-    The new table takes the old one's place once it is complete, so the merge can
-    read the stored rows while it writes, and a failure leaves them as they were.
+
+def store_fact(lines: DataFrame, folder: str, table: str = FACT_TABLE,
+               buckets: int = FACT_BUCKETS) -> None:
+    """Store each of ``lines`` once, at its highest revision, for later merges: in
+    ``buckets`` partitions by order number."""
+    dealt = _bucketed(merge.latest_revisions(lines, LINE_KEYS), buckets).hint("rebalance", "bucket")
+    sinks.publish(dealt, folder, table, partition_by="bucket")
+
+
+def merge_into(spark: SparkSession, folder: str, batch: DataFrame, table: str = FACT_TABLE,
+               buckets: int = FACT_BUCKETS) -> DataFrame:
+    """Merge ``batch`` into the table that ``store_fact`` stored with as many ``buckets``.
+
+    Only the buckets that hold orders of the batch are read and rewritten. Each
+    new bucket takes the old one's place once all are complete. Merging is
+    idempotent, so a merge that was interrupted is simply run again.
     """
-    target = readers.read_table(spark, folder, table)
-    sinks.publish(merge.merge_revisions(target, batch, LINE_KEYS), folder, table, "replace")
-    return readers.read_table(spark, folder, table)
+    changes = storage.cut_lineage(_bucketed(batch, buckets))
+    touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
+    stored = spark.read.schema(changes.schema).parquet(readers.table_path(folder, table))
+    if touched:
+        merged = merge.merge_revisions(stored.where(F.col("bucket").isin(touched)), changes,
+                                       LINE_KEYS)
+        sinks.replace_partitions(merged.hint("rebalance", "bucket"), folder, table, "bucket",
+                                 touched)
+    return spark.read.schema(changes.schema).parquet(
+        readers.table_path(folder, table)).drop("bucket")
 
 
 def incremental_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the first revisions as the fact, then merge every later revision in."""
     lines = revision_lines(SalesWarehouse(spark, source_dir))
     folder = storage.run_folder(spark, "merge")
-    sinks.publish(lines.where(F.col("revision_number") == 1), folder, FACT_TABLE)
-    return merge_into(spark, folder, lines.where(F.col("revision_number") > 1))
+    store_fact(lines.where(F.col("revision_number") == 1), folder)
+    return merge_into(spark, folder, lines.where(F.col("revision_number") > 1)).select(
+        *MERGED_COLUMNS)
 
 
 INCREMENTAL_FACT_MERGE_SQL = """

@@ -68,6 +68,24 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
     return path
 
 
+def replace_partitions(df: DataFrame, folder: str, name: str, column: str,
+                       values: list[int]) -> None:
+    """Replace the partitions ``values`` of ``column`` in a stored table by ``df``'s rows.
+
+    They are written beside the table and put in place one by one once all are
+    complete; ``df`` may read them. Other partitions keep their files. Those
+    replaced stay below ``_replaced`` in the folder, as whole tables do.
+    """
+    folder, run = folder.rstrip("/"), uuid.uuid4().hex
+    new = f"{folder}/_new-{name}-{run}"
+    df.sortWithinPartitions(column).write.partitionBy(column).parquet(new)
+    for value in values:
+        part = f"{column}={value}"
+        _put_in_place(df.sparkSession, f"{new}/{part}", f"{table_path(folder, name)}/{part}",
+                      f"{folder}/_replaced/{name}-{run}/{part}")
+    df.sparkSession.catalog.refreshByPath(table_path(folder, name))
+
+
 def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder: str,
                 mode: str = "replace", workers: int = 8,
                 observe: dict[str, dict[str, Column] | str] | None = None,

@@ -45,6 +45,13 @@ def scratch_table(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/orderstar-scratch/{label}-{uuid.uuid4().hex}"
 
 
+def drop_scratch_table(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the caller made by ``scratch_table`` and no
+    longer reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` on shared storage and return a plan that reads it back.
 

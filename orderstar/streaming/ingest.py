@@ -19,6 +19,7 @@ from orderstar.streaming.sources import read_source_stream
 
 ACCEPTED = "trusted_lines"
 REJECTED = "quarantine"
+FILES_PER_TRIGGER = 1000
 INGEST_COLUMNS = ["channel", "sales_order_number", "sales_order_line_number", "product_key",
                   "party_key", "order_date", "sales_amount", "profit", "margin_pct",
                   "net_revenue"]
@@ -52,8 +53,11 @@ def validated_stream(spark: SparkSession, source_dir: str, dimension_dir: str,
 
 
 def run_ingest(spark: SparkSession, source_dir: str, dimension_dir: str, out_dir: str,
-               checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest every file available now, then stop; return the accepted lines so far."""
+               checkpoint: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Ingest every file available now, then stop; return the accepted lines so far.
+
+    A backlog is worked off in micro-batches of ``files_per_trigger`` files a channel.
+    """
     out = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

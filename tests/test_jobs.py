@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderstar.plans import conforming, landing, publishing, refresh
+from orderstar.plans import audits, conforming, landing, publishing, refresh
 from orderstar.plans.model import SalesWarehouse
-from orderstar.sources import readers, schemas
+from orderstar.sources import readers, schemas, sinks, storage
 
 
 def _as_dict(df):
@@ -132,7 +133,8 @@ def test_year_partitions_prune_and_round_trip(spark, sf001, scratch):
     stored = readers.read_table(spark, scratch, "fato_vendas")
     assert stored.select(*fact.columns).exceptAll(fact).count() == 0
     plan = stored.where(F.col("year") == 2013)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "year" in plan
+    filters = re.search(r"PartitionFilters: \[(.*?)\]", plan)[1]
+    assert re.search(r"year#\d+ = 2013", filters), plan
 
 
 def test_jdbc_key_ranges_cover_every_row():
@@ -162,13 +164,12 @@ def _matches(pred: str, v) -> bool:
 
 
 def test_quarantine_split_keeps_every_line(spark, odd, scratch):
-    from orderstar.plans import audits
-    audits.split_and_store(spark, odd, scratch)
-    accepted = readers.read_table(spark, scratch, "accepted_lines").count()
-    rejected = readers.read_table(spark, scratch, "quarantine")
+    accepted, rejected = audits.split_and_store(spark, odd, scratch)
     w = SalesWarehouse(spark, odd)
     total = w.sources["fact_internet_sales"].count() + w.sources["fact_reseller_sales"].count()
-    assert accepted + rejected.count() == total
+    assert accepted.count() > 0 and rejected.count() > 0
+    assert accepted.count() + rejected.count() == total
+    assert readers.read_table(spark, scratch, audits.CHECKED_TABLE).count() == total
     assert rejected.where(F.col("reason").isNull()).count() == 0
 
 
@@ -180,3 +181,18 @@ def test_jdbc_landing_reports_every_unreadable_table(spark, scratch):
         landing.run_jdbc_landing(spark, url, {}, raw_dir, parts=4)
     assert set(err.value.failed) == set(schemas.RAW_TABLES)
     assert not os.path.exists(raw_dir)
+
+
+def test_layer_figures_match_until_a_stored_line_changes(spark, sf001, scratch):
+    refresh.run_layers(spark, sf001, scratch)
+    scratch_tables = os.listdir(f"{storage.checkpoint_root(spark)}/orderstar-scratch".removeprefix(
+        "file:"))
+    assert not [t for t in scratch_tables if t.startswith("sale-key")]
+    rows = audits.reconcile_layers(spark, sf001, scratch).collect()
+    assert len(rows) == 8 and all(r.matches for r in rows)
+    trusted = refresh.layer_folders(scratch)["trusted"]
+    fact = readers.read_table(spark, trusted, "fato_vendas")
+    sinks.publish(fact.where("sale_key > 1"), trusted, "fato_vendas")  # an Internet line goes
+    wrong = [(r.layer, r.channel) for r in audits.reconcile_layers(spark, sf001, scratch).collect()
+             if not r.matches]
+    assert wrong == [("trusted", "Internet")]

@@ -6,9 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from orderstar.operators import conform
 from orderstar.plans import merging
 from orderstar.plans.model import SalesWarehouse
-from orderstar.sources import readers, sinks
+from orderstar.sources import readers
 from orderstar.streaming import ingest, seasonality
 from tests.oracle import assert_same_rows
 
@@ -25,13 +26,34 @@ def test_merge_matches_sql_and_is_idempotent(spark, sf001, odd, scratch):
         assert_same_rows(merging.incremental_fact_merge(spark, folder), folder,
                          merging.INCREMENTAL_FACT_MERGE_SQL)
     lines = merging.revision_lines(SalesWarehouse(spark, odd))
-    sinks.publish(lines.where(F.col("revision_number") == 1), scratch, merging.FACT_TABLE)
+    merging.store_fact(lines.where(F.col("revision_number") == 1), scratch)
     batch = lines.where(F.col("revision_number") > 1)
     once = merging.merge_into(spark, scratch, batch).collect()
     twice = merging.merge_into(spark, scratch, batch).collect()
-    assert sorted(once) == sorted(twice)
+    assert sorted(once, key=str) == sorted(twice, key=str)
     keys = {(r.channel, r.sales_order_number, r.sales_order_line_number) for r in once}
     assert len(keys) == len(once)
+    assert set(conform.UNIFIED_LINE_COLUMNS) < set(once[0].asDict())
+
+
+def test_merge_rewrites_only_the_buckets_of_changed_orders(spark, sf001, scratch):
+    lines = merging.revision_lines(SalesWarehouse(spark, sf001))
+    merging.store_fact(lines.where(F.col("revision_number") == 1), scratch)
+    stored = os.path.join(scratch, f"{merging.FACT_TABLE}.parquet")
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(stored, d)))
+                for d in os.listdir(stored) if d.startswith("bucket=")}
+
+    before = files()
+    order = lines.where(F.col("revision_number") == 1).first()["sales_order_number"]
+    change = lines.where((F.col("sales_order_number") == order)).withColumns({
+        "revision_number": F.lit(9), "order_quantity": F.lit(77)})
+    merged = merging.merge_into(spark, scratch, change)
+    assert {r.order_quantity for r in merged.where(
+        F.col("sales_order_number") == order).collect()} == {77}
+    after = files()
+    assert len(before) > 1 and sum(before[d] != after[d] for d in before) == 1
 
 
 def test_streaming_quarters_survive_restart(spark, odd, scratch):
