@@ -140,17 +140,9 @@ def unusable_sources(check_rows: list[tuple]) -> dict[str, str]:
 
 # --- Partitioned JDBC reads ------------------------------------------------------------
 
-def key_range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
-    """WHERE clauses that split ``column`` into ``parts`` ranges covering every row.
-
-    The first range is open below and the last open above, so keys outside
-    [lower, upper] are still read, and one extra clause reads null keys; each
-    row matches exactly one clause.
-    """
-    parts = max(1, parts)
-    step = max(1, -(-(upper - lower + 1) // parts))
-    bounds = [lower + i * step for i in range(1, parts)]
-    bounds = [b for b in bounds if b <= upper]
+def _range_clauses(column: str, bounds: list[int]) -> list[str]:
+    """WHERE clauses for the ranges between ascending ``bounds``, open at both ends,
+    and one for null keys; each row matches exactly one."""
     clauses = []
     prev = None
     for b in bounds:
@@ -161,6 +153,31 @@ def key_range_predicates(column: str, lower: int, upper: int, parts: int) -> lis
     return clauses
 
 
+def key_range_predicates(column: str, lower: int, upper: int, parts: int) -> list[str]:
+    """Clauses that split ``column`` into ``parts`` ranges of equal width."""
+    parts = max(1, parts)
+    step = max(1, -(-(upper - lower + 1) // parts))
+    bounds = [lower + i * step for i in range(1, parts)]
+    return _range_clauses(column, [b for b in bounds if b <= upper])
+
+
+def day_range_predicates(column: str, rows_per_day: dict[int, int], parts: int) -> list[str]:
+    """Clauses that split a ``yyyyMMdd`` key into about ``parts`` ranges of whole days
+    with similar numbers of rows.
+
+    Such keys leave most ranges of equal width empty. A range exceeds its even share
+    of the rows by less than those of one day.
+    """
+    share = sum(rows_per_day.values()) / max(1, parts)
+    bounds, held = [], 0
+    for day in sorted(rows_per_day):
+        if held >= share:
+            bounds.append(day)
+            held = 0
+        held += rows_per_day[day]
+    return _range_clauses(column, bounds)
+
+
 # The numeric key each source table is split on for parallel JDBC reads.
 JDBC_SPLIT_KEYS = {
     "fact_internet_sales": "order_date_key",
@@ -181,10 +198,17 @@ def read_jdbc_source(spark: SparkSession, url: str, name: str, properties: dict,
                      parts: int = 64) -> DataFrame:
     """Read one source table over JDBC in ``parts`` key ranges, cast to its declaration.
 
-    The key bounds come from one MIN/MAX query pushed to the database; each
+    The ranges come from one query pushed to the database: rows per day for date
+    keys, which returns a row for each day at most, and MIN/MAX for others. Each
     range (and the null-key range) becomes one Spark partition.
     """
     key = JDBC_SPLIT_KEYS[name]
+    if key.endswith("date_key"):
+        days = spark.read.jdbc(
+            url, f"(SELECT {key} AS day_key, COUNT(*) AS line_count FROM {name} "
+                 f"WHERE {key} IS NOT NULL GROUP BY {key}) d", properties=properties).collect()
+        predicates = day_range_predicates(key, {int(d[0]): int(d[1]) for d in days}, parts)
+        return _declared_jdbc(spark, url, name, predicates, properties)
     bounds = spark.read.jdbc(
         url, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {name}) b",
         properties=properties).first()
@@ -193,6 +217,11 @@ def read_jdbc_source(spark: SparkSession, url: str, name: str, properties: dict,
         predicates = [f"{key} IS NULL OR {key} IS NOT NULL"]
     else:
         predicates = key_range_predicates(key, int(lo), int(hi), parts)
+    return _declared_jdbc(spark, url, name, predicates, properties)
+
+
+def _declared_jdbc(spark: SparkSession, url: str, name: str, predicates: list[str],
+                   properties: dict) -> DataFrame:
     df = spark.read.jdbc(url, name, predicates=predicates, properties=properties)
     declared = schemas.source_schema(name)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])

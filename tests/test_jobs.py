@@ -149,6 +149,17 @@ def test_jdbc_key_ranges_cover_every_row():
         assert sum(1 for p in single if _matches(p, v)) == 1, (v, single)
 
 
+def test_jdbc_day_ranges_are_balanced(spark, sf01):
+    lines = readers.read_source(spark, sf01, "fact_internet_sales").select("order_date_key")
+    days = {r[0]: r[1] for r in lines.where("order_date_key IS NOT NULL")
+            .groupBy("order_date_key").count().collect()}
+    preds = landing.day_range_predicates("order_date_key", days, 16)
+    rows = lines.agg(*[F.count_if(F.expr(p)) for p in preds]).first()
+    assert sum(rows) == lines.count() and 12 <= len(preds) <= 18
+    assert max(rows) < sum(days.values()) / 16 + max(days.values())
+    assert landing.day_range_predicates("k", {}, 4) == ["k IS NOT NULL", "k IS NULL"]
+
+
 def _matches(pred: str, v) -> bool:
     if pred.endswith("IS NULL"):
         return v is None
