@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm import packing, repeated_spans, simhash_classes, toxicity
+from orderstar.llm.numbering import numbered_documents
 from orderstar.sources.readers import read_table
 from orderstar.sources.storage import run_folder
 
@@ -23,31 +24,41 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     """Documents with a toxicity below 0.5. The model is fitted on the labelled source documents."""
     model = toxicity.fit_toxicity(read_table(spark, source_dir, "documents"),
                                   read_table(spark, source_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where("toxicity < 0.5").select(docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    scored = toxicity.score_toxicity(docs.select("text", F.struct(*others).alias("doc")), model)
+    return scored.where("toxicity < 0.5").select(
+        [F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each SimHash class: the one with the smallest doc_id."""
-    classes = simhash_classes.simhash_classes(docs)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each SimHash class: the one with the smallest doc_id.
+
+    Rows without a doc_id, or that share one, are documents of their own.
+    """
+    rows, _ = numbered_documents(docs)
+    classes = simhash_classes.simhash_classes(
+        rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    kept = classes.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the strings that occur earlier; those with nothing left go.
 
     ``n_chars`` follows the new text. Characters cut in half are dropped,
-    and so are replacement characters in texts that change.
+    and so are replacement characters in texts that change. Rows without a
+    doc_id, or that share one, are documents of their own.
     """
-    kept = repeated_spans.remove_repeats(docs).where("n_removed > 0").select(
-        "doc_id", F.col("kept").alias("_kept"))
-    text = F.replace(F.make_valid_utf8(F.col("_kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
-    joined = docs.join(kept, "doc_id", "left")
-    changed = F.col("_kept").isNotNull()
-    columns = {"text": F.when(changed, text).otherwise(F.col("text")),
-               "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))}
-    return (joined.where(~changed | (F.length("_kept") > 0))
-            .select([columns.get(c, F.col(c)).alias(c) for c in docs.columns]))
+    rows, _ = numbered_documents(docs)
+    cut = repeated_spans.remove_repeats(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    joined = rows.join(cut.where("n_removed > 0").select(F.col("doc_id").alias("row"), "kept"),
+                       "row", "left")
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
+    new = {"text": text, "n_chars": F.length(text).cast("long")}
+    old, changed = F.col("doc"), F.col("kept").isNotNull()
+    return joined.where(~changed | (F.length("kept") > 0)).select(
+        [(F.when(changed, new[c]).otherwise(old[c]) if c in new else old[c]).alias(c)
+         for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

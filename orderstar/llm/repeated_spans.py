@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.llm.arrow_text import byte_strings, run_positions, text_bytes, text_slices
+from orderstar.llm.numbering import numbered_documents
 from orderstar.llm.phrases import TRIGGER_BYTES, BytePieces, first_smallest, joined_names
 from orderstar.sources.readers import read_table
 from orderstar.sources.storage import scratch_table
@@ -229,22 +230,6 @@ def _with_runs(texts: DataFrame, runs: DataFrame, parts: int, schema: str,
             .sortWithinPartitions("after").mapInArrow(meet, schema))
 
 
-def _numbered(docs: DataFrame) -> tuple[DataFrame, bool]:
-    """doc_id, text and ``row``, a distinct number that follows doc_id; and whether
-    that is doc_id itself.
-
-    Tables with missing or repeated ids are sorted by doc_id and text, and stored
-    with their positions.
-    """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
-        return docs.withColumn("row", F.col("doc_id")), True
-    path = scratch_table(docs.sparkSession, "numbered-texts")
-    docs.orderBy("doc_id", "text").withColumn(
-        "row", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path), False
-
-
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) that lies in a string of ``length``
     bytes which also starts earlier: in a smaller doc_id, or before in the text.
@@ -259,8 +244,9 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         raise ValueError("length must be 72 to 100")
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered, by_id = _numbered(docs)
-    texts = numbered.select("row", "text")
+    numbered, by_id = numbered_documents(
+        docs.select("doc_id", F.col("text").cast("string").alias("text")))
+    texts = numbered.select("row", "doc.text")
 
     def phrase_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text", _SLICE_BYTES):
@@ -304,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     if by_id:
         result = result.withColumn("doc_id", F.col("row"))
     else:
-        result = result.join(numbered.select("row", "doc_id"), "row")
+        result = result.join(numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")), "row")
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderstar.llm import components, embedding_classes, url_rules
@@ -71,3 +72,23 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, sf001, scratch):
             docs = kept
     packed = kept.groupBy("doc_id").sum("length").count()
     assert packed == docs.count()
+
+
+def test_pipeline_keeps_documents_with_missing_or_repeated_ids(spark, sf001):
+    rng = np.random.default_rng(6)
+    a, b, c, d = (" ".join("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(60))
+                  for _ in range(4))
+    docs = spark.createDataFrame(
+        [(1, a, 0.9, "x"), (1, b, None, None), (None, c, 0.9, "y"), (None, f"{d} {a}", 0.9, "z"),
+         (2, a, 0.9, "copy")], "doc_id long, text string, toxicity double, row string")
+    silent = docs.withColumn("text", F.lit(None).cast("string"))
+    assert sorted(corpus_pipeline.drop_toxic(spark, silent, sf001).collect(), key=str) == sorted(
+        silent.collect(), key=str)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()
+    assert sorted(r.text for r in kept) == sorted([a, b, c, f"{d} {a}"])
+    assert {r.row for r in kept} == {"x", None, "y", "z"}
+    # the rows without an id come first, so the text that all share stays there
+    cut = corpus_pipeline.cut_repeated_text(spark, docs, sf001)
+    assert cut.columns == docs.columns
+    assert sorted(map(tuple, cut.collect()), key=str) == sorted(
+        [(1, b, None, None), (None, c, 0.9, "y"), (None, f"{d} {a}", 0.9, "z")], key=str)
