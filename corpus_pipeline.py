@@ -53,7 +53,8 @@ def cut_repeated_text(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     cut = repeated_spans.remove_repeats(rows.select(F.col("row").alias("doc_id"), "doc.text"))
     joined = rows.join(cut.where("n_removed > 0").select(F.col("doc_id").alias("row"), "kept"),
                        "row", "left")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")),
+                     F.lit("\N{REPLACEMENT CHARACTER}"))
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     old, changed = F.col("doc"), F.col("kept").isNotNull()
     return joined.where(~changed | (F.length("kept") > 0)).select(

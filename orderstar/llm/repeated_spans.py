@@ -290,7 +290,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     if by_id:
         result = result.withColumn("doc_id", F.col("row"))
     else:
-        result = result.join(numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")), "row")
+        ids = numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"))
+        result = result.join(ids, "row")
     return result.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
