@@ -6,24 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_revisions(lines: DataFrame, keys: list[str],
-                     revision: str = "revision_number") -> DataFrame:
-    """One row per key: the row with the highest revision.
+def latest_revisions(lines: DataFrame, keys: list[str], revision: str = "revision_number",
+                     surrogate: str | None = None) -> DataFrame:
+    """One row per key: the row with the highest revision. It takes the smallest
+    ``surrogate`` of its key's rows, if that column is named.
 
     A plain aggregation (max of a struct led by the revision), so it combines
     map-side and no key's rows are ever collected into a list. Rows sharing a
     key and a revision are copies, so which copy wins does not matter.
     """
-    others = [c for c in lines.columns if c not in keys and c != revision]
+    others = [c for c in lines.columns if c not in keys and c not in (revision, surrogate)]
     best = F.max(F.struct(F.col(revision).alias(revision), *others)).alias("_best")
-    return lines.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in [revision, *others]]
+    kept = [surrogate] if surrogate else []
+    return lines.groupBy(*keys).agg(best, *[F.min(c).alias(c) for c in kept]).select(
+        *keys, *kept, *[F.col(f"_best.{c}").alias(c) for c in [revision, *others]]
     ).select(*lines.columns)
 
 
 def merge_revisions(target: DataFrame, batch: DataFrame, keys: list[str],
-                    revision: str = "revision_number") -> DataFrame:
+                    revision: str = "revision_number",
+                    surrogate: str | None = None) -> DataFrame:
     """Target with a change batch merged in: a matched line takes the higher
     revision, an unmatched one is inserted, identical repeats collapse.
-    Merging the same batch again gives the same rows."""
-    return latest_revisions(target.unionByName(batch.select(*target.columns)), keys, revision)
+    Merging the same batch again gives the same rows. Matched lines keep their
+    ``surrogate`` key if the batch's are higher."""
+    return latest_revisions(target.unionByName(batch.select(*target.columns)), keys, revision,
+                            surrogate)

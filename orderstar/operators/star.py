@@ -95,13 +95,15 @@ _FACT_RENAMES = {
 }
 
 
-def sales_fact(unified: DataFrame, channels: DataFrame | None) -> DataFrame:
+def sales_fact(unified: DataFrame, channels: DataFrame | None,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """The star fact: unified lines renamed, with the channel key resolved.
 
     ``unified`` may come with or without ``sale_key``; aggregates that do not
     need the surrogate key should pass lines without it and skip its sort.
     No row is dropped: a channel missing from the dimension gets a null key.
-    Without ``channels`` there is no channel key and no join.
+    Without ``channels`` there is no channel key and no join. Columns named in
+    ``carry`` are kept as well.
     """
     wanted = [c for c, _ in schemas.MART_COLUMNS["fato_vendas"]]
     if channels is None:
@@ -115,4 +117,4 @@ def sales_fact(unified: DataFrame, channels: DataFrame | None) -> DataFrame:
         wanted = [c for c in wanted if c != "sale_key"]
     renamed = joined.select(*[F.col(c).alias(_FACT_RENAMES.get(c, c))
                               for c in unified.columns], *keys)
-    return renamed.select(*wanted)
+    return renamed.select(*wanted, *carry)

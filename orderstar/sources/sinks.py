@@ -19,13 +19,16 @@ log = logging.getLogger(__name__)
 # Publishing modes a caller may ask for, and the Spark save mode each maps to.
 WRITE_MODES = {"replace": "errorifexists", "append": "append", "fail": "errorifexists"}
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder name for null values
+
 
 class TableExistsError(RuntimeError):
     """Raised when a table is published in 'fail' mode and already exists."""
 
 
 def _put_in_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
-    """Move the finished table ``new`` to ``path``, and what was there to ``aside``."""
+    """Move the finished table ``new``, if it has any rows, to ``path``, and what was
+    there to ``aside``."""
     context = spark.sparkContext
     place = context._jvm.org.apache.hadoop.fs.Path
     files = place(path).getFileSystem(context._jsc.hadoopConfiguration())
@@ -33,7 +36,7 @@ def _put_in_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
         files.mkdirs(place(aside).getParent())
         if not files.rename(place(path), place(aside)):
             raise OSError(f"could not move {path} to {aside}")
-    if not files.rename(place(new), place(path)):
+    if files.exists(place(new)) and not files.rename(place(new), place(path)):
         raise OSError(f"could not move {new} to {path}")
     spark.catalog.refreshByPath(path)
 
@@ -69,9 +72,12 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
 
 
 def replace_partitions(df: DataFrame, folder: str, name: str, column: str,
-                       values: list[int]) -> None:
+                       values: list[int | None]) -> None:
     """Replace the partitions ``values`` of ``column`` in a stored table by ``df``'s rows.
 
+    Null names the partition of rows without a value. A partition for which
+    ``df`` has no rows is left out of the table.
+
     They are written beside the table and put in place one by one once all are
     complete; ``df`` may read them. Other partitions keep their files. Those
     replaced stay below ``_replaced`` in the folder, as whole tables do.
@@ -80,7 +86,7 @@ def replace_partitions(df: DataFrame, folder: str, name: str, column: str,
     new = f"{folder}/_new-{name}-{run}"
     df.sortWithinPartitions(column).write.partitionBy(column).parquet(new)
     for value in values:
-        part = f"{column}={value}"
+        part = f"{column}={_NULL_PARTITION if value is None else value}"
         _put_in_place(df.sparkSession, f"{new}/{part}", f"{table_path(folder, name)}/{part}",
                       f"{folder}/_replaced/{name}-{run}/{part}")
     df.sparkSession.catalog.refreshByPath(table_path(folder, name))
