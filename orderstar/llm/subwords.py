@@ -55,6 +55,7 @@ def _cut_points(data: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.
         return np.zeros(0, np.int64)
     kind = _KINDS[data]
     following = np.append(kind[1:], np.uint8(_BLANK))
+    following[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = _BLANK  # a text's end is no word
     space = (kind == _OTHER_SPACE) | (kind == _BLANK)
     last_space = space & ((following == _LETTER) | (following == _MARK) | (following == 0))
     cut = last_space.copy()

@@ -23,7 +23,8 @@ from orderstar.llm.subwords import SubwordEncoder, tokenizer_file
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
 TEXTS = ["", None, " ", "\n", "a  b\n\n c", "x<|endoftext|>y <|endoftext|> z", "a\n ",
          "   w x 　 a  b", "Don't it's 'S  \t\n x 's foo's", "ab,cd 12ab é ǅ İ ΑΣ ΑΣ.",
-         "日本 語 \u0085 x", "%%% athe*** a|b ' s", "mississippi aaaaaaaaaaaaaaa", "word " * 3000]
+         "日本 語 \u0085 x", "%%% athe*** a|b ' s", "mississippi aaaaaaaaaaaaaaa", "word " * 3000,
+         "end.\n\n", "next", "end. \t", "", "(next)"]
 SCHEMA = "doc_id long, text string, ids string, row long, start string"
 
 
