@@ -71,7 +71,9 @@ def parse_level(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
         labels = _toss(labels, text_start)
     peak = np.ones(len(labels), bool)
     peak[1:] = labels[1:] > labels[:-1]
-    peak[:-1] &= labels[:-1] > labels[1:]
+    falls = labels[:-1] > labels[1:]
+    falls[text_start[1:] - 1] = True  # nothing follows a text's last symbol
+    peak[:-1] &= falls
     peak[text_start] = True
     begins = np.flatnonzero(peak)
     place = np.arange(len(labels)) - np.repeat(begins, np.diff(np.append(begins, len(labels))))

@@ -175,6 +175,15 @@ def test_fingerprints_follow_shared_text(spark, docs):
     assert phrase_fingerprints.edit_likeness(docs.limit(0)).count() == 0
 
 
+def test_fingerprints_ignore_other_texts_of_the_batch():
+    rng = np.random.default_rng(8)
+    texts = ["ba", "b", "ba", "a", "", *("".join(rng.choice(list("abcd "), n))
+                                         for n in rng.integers(1, 60, 500))]
+    together = phrase_fingerprints.fingerprints(pa.array(texts))
+    for text, found in zip(texts, together):
+        assert found.tolist() == phrase_fingerprints.fingerprints(pa.array([text]))[0].tolist()
+
+
 def test_simhash_classes_equal_brute_force(spark, docs):
     rng = np.random.default_rng(4)
     words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
