@@ -3,9 +3,10 @@
 Vectors with the same label are dealt into shards of bounded size. Each shard
 gets a hierarchical navigable small-world graph. Every vector is then searched
 in every shard of its label: from the nearest vector found, the search spreads
-to all neighbours in range and a beam of the next best beyond it. An audit
-compares some searches with all vectors of the shard, and the beam widens until
-none is missed. Cosines in double precision confirm each link.
+to all neighbours in range and a beam of the next best beyond it. The beam widens
+while a sample of searches misses links. A graph may have no path to a vector, so
+all queries are then compared with the whole shard, which adds what is missing.
+Cosines in double precision confirm each link.
 """
 
 from __future__ import annotations
@@ -135,8 +136,9 @@ def links_between(graph: SmallWorldGraph, shard: np.ndarray, queries: np.ndarray
     """Which ``queries`` (rows) link with which vectors of ``shard`` (columns), both
     unit vectors in double precision.
 
-    Audited queries are compared with the whole shard. The beam doubles, and all
-    are searched anew, until the graph finds every link of the audited ones.
+    The beam doubles until the graph finds every link of the audited queries or is
+    as wide as the shard. Links that the graph still misses, of any query, are
+    added by comparing all queries with the shard, a block at a time.
     """
     audited = np.random.default_rng(0).permutation(len(queries))[:_AUDITED]
     truth = queries[audited] @ shard.T >= min_cosine
@@ -151,7 +153,11 @@ def links_between(graph: SmallWorldGraph, shard: np.ndarray, queries: np.ndarray
 
     while (search(audited) != truth).any() and width < len(shard):
         width *= 2
-    return search(np.arange(len(queries)))
+    linked = search(np.arange(len(queries)))
+    for start in range(0, len(queries), _AUDITED):
+        block = slice(start, start + _AUDITED)
+        linked[block] |= queries[block] @ shard.T >= min_cosine
+    return linked
 
 
 def _classes(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

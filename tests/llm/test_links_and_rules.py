@@ -43,6 +43,21 @@ def test_vector_classes_equal_brute_force(spark):
     assert embedding_classes.embedding_classes(table.limit(0)).count() == 0
 
 
+def test_links_are_whole_where_the_graph_has_no_path():
+    rng = np.random.default_rng(7)
+    dense = rng.normal(size=16) + rng.normal(0, 0.01, (60, 16))
+    shard = np.concatenate([dense, rng.normal(size=(240, 16))])
+    shard /= np.linalg.norm(shard, axis=1, keepdims=True)
+    graph = embedding_classes.SmallWorldGraph(shard)
+    lost = [100, 200, 299]
+    for layer in graph.near:
+        for node, near in layer.items():
+            layer[node] = near[~np.isin(near, lost)]
+    queries = np.concatenate([shard[60:], shard[:10]])
+    found = embedding_classes.links_between(graph, shard, queries, 0.93)
+    assert (found == (queries @ shard.T >= 0.93)).all()
+
+
 def test_page_rules(spark):
     cases = {
         "https://a.EXAMPLE.org/es/1?x#y": ("a.example.org", "/es/1", "example.org/es/", "block"),
