@@ -58,7 +58,8 @@ def conversation_steps(turns: DataFrame) -> DataFrame:
     content = turns.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("long"), "turn", F.octet_length(text).cast("long").alias("bytes"),
         *[F.xxhash64(F.lit(seed), role, text).alias(n) for seed, n in enumerate("ab")])
-    ordered = content.orderBy("conv_id", F.col("turn").asc_nulls_first(), "a", "b")
+    # stored without the texts first, as sorting reads its input twice
+    ordered = _stored(content, "turns").orderBy("conv_id", F.col("turn").asc_nulls_first(), "a", "b")
     placed = _stored(ordered.drop("turn").select(
         "*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("pos")),
         "sorted-turns")
