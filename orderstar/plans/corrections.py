@@ -14,6 +14,7 @@ from orderstar.plans.model_sql import DATE_FROM_KEY_SQL
 from orderstar.sources import readers, sinks, storage
 
 FACT, SEASONALITY = "fato_vendas", "analytics_sazonalidade"
+ABC_CURVE = "analytics_curva_abc"
 LINE_KEYS = ["channel", "order_number", "line_number"]
 QUARTER = ["year", "quarter", "channel"]
 
@@ -58,6 +59,8 @@ def apply_corrections(spark: SparkSession, mart_dir: str, lines: DataFrame) -> D
     after: corrected lines there now, and revenue and profit before and after.
     Lines without an order date give no row.
     """
+    for table in (FACT, SEASONALITY, ABC_CURVE):
+        sinks.finish_replacement(spark, mart_dir, table)
     stored = _stored_fact(spark, mart_dir)
     last = stored.agg(F.coalesce(F.max("sale_key"), F.lit(0))).first()[0]
     keyed = merge.latest_revisions(lines, merging.LINE_KEYS).withColumn(

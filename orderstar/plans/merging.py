@@ -48,9 +48,11 @@ def merge_into(spark: SparkSession, folder: str, batch: DataFrame, table: str =
     """Merge ``batch`` into the table that ``store_fact`` stored with as many ``buckets``.
 
     Only the buckets that hold orders of the batch are read and rewritten. Each
-    new bucket takes the old one's place once all are complete. Merging is
-    idempotent, so a merge that was interrupted is simply run again.
+    new bucket takes the old one's place once all are complete. A merge that was
+    interrupted is simply run again: what it had begun to put in place is
+    completed first, and merging is idempotent.
     """
+    sinks.finish_replacement(spark, folder, table)
     changes = storage.cut_lineage(_bucketed(batch, buckets))
     touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
     stored = spark.read.schema(changes.schema).parquet(readers.table_path(folder, table))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable
@@ -26,19 +27,75 @@ class TableExistsError(RuntimeError):
     """Raised when a table is published in 'fail' mode and already exists."""
 
 
-def _put_in_place(spark: SparkSession, new: str, path: str, aside: str) -> None:
-    """Move the finished table ``new``, if it has any rows, to ``path``, and what was
-    there to ``aside``."""
-    context = spark.sparkContext
-    place = context._jvm.org.apache.hadoop.fs.Path
-    files = place(path).getFileSystem(context._jsc.hadoopConfiguration())
-    if files.exists(place(path)):
-        files.mkdirs(place(aside).getParent())
-        if not files.rename(place(path), place(aside)):
-            raise OSError(f"could not move {path} to {aside}")
-    if files.exists(place(new)) and not files.rename(place(new), place(path)):
-        raise OSError(f"could not move {new} to {path}")
-    spark.catalog.refreshByPath(path)
+class UnfinishedReplacementError(RuntimeError):
+    """Raised when partitions are to be replaced in a table that misses some, because an
+    earlier replacement was interrupted: rows read from it may be incomplete."""
+
+
+def _files(spark: SparkSession, path: str):
+    """The file system of ``path``, and the constructor of its paths."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return place(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, place = _files(spark, path)
+    return files.exists(place(path))
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    files, place = _files(spark, source)
+    files.mkdirs(place(target).getParent())
+    if not files.rename(place(source), place(target)):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _put_in_place(spark: SparkSession, folder: str, name: str, run: str,
+                  parts: list[str]) -> None:
+    """Let the finished ``parts`` of table ``name`` in ``_new-<name>-<run>`` take the place
+    of the stored ones. A part that is not there leaves the table. An empty part
+    name stands for the whole table.
+
+    The planned moves are noted first, so that ``finish_replacement`` can carry
+    them out if this run stops halfway.
+    """
+    plan = {"run": run, "parts": [
+        [part, _exists(spark, f"{folder}/_new-{name}-{run}{part}")] for part in parts]}
+    files, place = _files(spark, folder)
+    draft = f"{folder}/_new-{name}-{run}.json"
+    out = files.create(place(draft))
+    out.write(bytearray(json.dumps(plan).encode()))
+    out.close()
+    _move(spark, draft, f"{folder}/_moves-{name}.json")
+    finish_replacement(spark, folder, name)
+
+
+def finish_replacement(spark: SparkSession, folder: str, name: str) -> None:
+    """Complete a replacement of table ``name`` that was interrupted while its new files
+    were put in place. Does nothing if there is none.
+
+    ``publish`` calls it before it writes. A job that reads a table in order to
+    rewrite it must call it before that, while no other job writes the table.
+    """
+    folder = folder.rstrip("/")
+    note = f"{folder}/_moves-{name}.json"
+    if not _exists(spark, note):
+        return
+    files, place = _files(spark, note)
+    stream = files.open(place(note))
+    plan = json.loads(bytes(stream.readAllBytes()))
+    stream.close()
+    aside = f"{folder}/_replaced/{name}-{plan['run']}"
+    for part, has_rows in plan["parts"]:
+        new, path = f"{folder}/_new-{name}-{plan['run']}{part}", table_path(folder, name) + part
+        if has_rows and not _exists(spark, new):
+            continue  # already in place
+        if _exists(spark, path):
+            _move(spark, path, aside + part)
+        if has_rows:
+            _move(spark, new, path)
+    _move(spark, note, f"{aside}.json")
+    spark.catalog.refreshByPath(table_path(folder, name))
 
 
 def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
@@ -52,15 +109,15 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown mode {mode!r}; use one of {sorted(WRITE_MODES)}")
-    path = table_path(folder, name)
+    path, spark = table_path(folder, name), df.sparkSession
+    finish_replacement(spark, folder, name)
     if partition_by:
         df = df.sortWithinPartitions(partition_by)
     by = [partition_by] if partition_by else []
     if mode == "replace":
-        run = uuid.uuid4().hex
-        new = f"{folder.rstrip('/')}/_new-{name}-{run}"
-        df.write.partitionBy(*by).parquet(new)
-        _put_in_place(df.sparkSession, new, path, f"{folder.rstrip('/')}/_replaced/{name}-{run}")
+        folder, run = folder.rstrip("/"), uuid.uuid4().hex
+        df.write.partitionBy(*by).parquet(f"{folder}/_new-{name}-{run}")
+        _put_in_place(spark, folder, name, run, [""])
         return path
     try:
         df.write.mode(WRITE_MODES[mode]).partitionBy(*by).parquet(path)
@@ -80,16 +137,15 @@ def replace_partitions(df: DataFrame, folder: str, name: str, column: str,
 
     They are written beside the table and put in place one by one once all are
     complete; ``df`` may read them. Other partitions keep their files. Those
-    replaced stay below ``_replaced`` in the folder, as whole tables do.
+    replaced stay below ``_replaced`` in the folder, as whole tables do. If this
+    stops halfway, ``finish_replacement`` completes it.
     """
     folder, run = folder.rstrip("/"), uuid.uuid4().hex
-    new = f"{folder}/_new-{name}-{run}"
-    df.sortWithinPartitions(column).write.partitionBy(column).parquet(new)
-    for value in values:
-        part = f"{column}={_NULL_PARTITION if value is None else value}"
-        _put_in_place(df.sparkSession, f"{new}/{part}", f"{table_path(folder, name)}/{part}",
-                      f"{folder}/_replaced/{name}-{run}/{part}")
-    df.sparkSession.catalog.refreshByPath(table_path(folder, name))
+    if _exists(df.sparkSession, f"{folder}/_moves-{name}.json"):
+        raise UnfinishedReplacementError(f"call finish_replacement before reading table {name}")
+    df.sortWithinPartitions(column).write.partitionBy(column).parquet(f"{folder}/_new-{name}-{run}")
+    _put_in_place(df.sparkSession, folder, name, run, [
+        f"/{column}={_NULL_PARTITION if value is None else value}" for value in values])
 
 
 def publish_all(tables: dict[str, DataFrame | Callable[[], DataFrame]], folder: str,
