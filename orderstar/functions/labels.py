@@ -46,11 +46,14 @@ def income_band(income, bands=INCOME_BANDS) -> Column:
 
 def abc_class(cum_revenue, total_revenue, limits=ABC_LIMITS, rest=ABC_REST) -> Column:
     """Class of a running revenue total, compared exactly in decimal:
-    ``cum * 100 <= total * limit``. A zero total puts everything in the last class."""
+    ``cum / total`` is at most ``limit`` percent. A zero total puts everything in the
+    last class."""
     cum = _col(cum_revenue)
     total = _col(total_revenue)
     expr = None
     for limit, label in limits:
-        cond = (total != 0) & (cum * 100 <= total * limit)
+        # multiplying by a negative total turns the comparison round
+        cond = F.when(total < 0, cum * 100 >= total * limit).otherwise(
+            (total != 0) & (cum * 100 <= total * limit))
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr.otherwise(rest)

@@ -249,8 +249,10 @@ product_revenue AS (
     CASE WHEN total_revenue <> 0
          THEN CAST(cum_revenue AS DOUBLE) / CAST(total_revenue AS DOUBLE) * 100 END
       AS cum_share_pct,
-    CASE WHEN total_revenue <> 0 AND cum_revenue * 100 <= total_revenue * 80 THEN 'A'
-         WHEN total_revenue <> 0 AND cum_revenue * 100 <= total_revenue * 95 THEN 'B'
+    CASE WHEN total_revenue <> 0
+           AND sign(total_revenue) * cum_revenue * 100 <= abs(total_revenue) * 80 THEN 'A'
+         WHEN total_revenue <> 0
+           AND sign(total_revenue) * cum_revenue * 100 <= abs(total_revenue) * 95 THEN 'B'
          ELSE 'C' END AS abc_class,
     r.rank, p.product_name, p.category, p.subcategory
   FROM product_running r LEFT JOIN product_mart p ON r.product_key = p.product_key

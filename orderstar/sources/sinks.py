@@ -99,8 +99,9 @@ def finish_replacement(spark: SparkSession, folder: str, name: str) -> None:
 
 
 def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
-            partition_by: str | None = None) -> str:
-    """Write ``df`` as table ``name`` of ``folder`` in mode replace, append or fail.
+            partition_by: str | None = None, order_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as table ``name`` of ``folder`` in mode replace, append or fail, with
+    the rows of every file sorted by ``order_by``.
 
     A replacement is written beside the table and takes its place once it is
     complete, so a write that fails leaves the stored rows as they were, and
@@ -111,9 +112,9 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
         raise ValueError(f"unknown mode {mode!r}; use one of {sorted(WRITE_MODES)}")
     path, spark = table_path(folder, name), df.sparkSession
     finish_replacement(spark, folder, name)
-    if partition_by:
-        df = df.sortWithinPartitions(partition_by)
     by = [partition_by] if partition_by else []
+    if by or order_by:
+        df = df.sortWithinPartitions(*by, *order_by)
     if mode == "replace":
         folder, run = folder.rstrip("/"), uuid.uuid4().hex
         df.write.partitionBy(*by).parquet(f"{folder}/_new-{name}-{run}")

@@ -152,6 +152,8 @@ def test_abc_ties_and_zero_total(spark):
         ([(1, Decimal("90")), (2, Decimal("10"))], [(1, "B"), (2, "C")]),
         ([(2, Decimal("50")), (1, Decimal("50"))], [(1, "A"), (2, "C")]),
         ([(1, Decimal("0")), (2, Decimal("0"))], [(1, "C"), (2, "C")]),
+        # more returns than sales: the shares are -10 % and 100 %
+        ([(1, Decimal("10")), (2, Decimal("-110"))], [(1, "A"), (2, "C")]),
     ]:
         abc = analytics.abc_curve(spark.createDataFrame(data, schema), products)
         rows = abc.orderBy("rank").collect()
