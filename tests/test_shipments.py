@@ -29,7 +29,7 @@ def test_lines_are_reported_once_over_restarts(spark, scratch):
     for start in (0, 45):
         for name, rows, schema in (("orders", orders, shipments.ORDER_SCHEMA),
                                    ("shipments", shipped, shipments.SHIPMENT_SCHEMA)):
-            spark.createDataFrame([r for r in rows if start <= (r[3] - day(0)).days < start + 45],
+            spark.createDataFrame([r for r in rows if (r[3] >= day(45)) == (start == 45)],
                                   schema).write.parquet(f"{scratch}/{name}/{start}")
         reported = {r.sales_order_number for r in run()}
         assert {f"SO{i}" for i in range(start + 30) if f"SO{i}" in want} <= reported
