@@ -2,9 +2,9 @@
 
 A rule names a host and the beginning of a path. Every address is expanded into
 the host suffixes and path beginnings a rule could name. The expressions meet
-the rules in an equi-join on the first 32 bits of their SHA-256 digests; the
-full digests then confirm each match, and the longest rule decides. The join
-never compares an address with each rule, so both sides can grow.
+the rules in an equi-join on the first 32 bits of their SHA-256 digests alone. The
+aggregation that follows lets the full digests confirm each match and the longest
+rule decide. No address is compared with each rule, so both sides can grow.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstar.sources.readers import read_table
+from orderstar.sources.storage import scratch_table
+
+PREFIX_DIGITS = 8  # of the digests' hexadecimal digits
 
 DEFAULT_RULES = """
 SELECT * FROM VALUES
@@ -44,7 +47,7 @@ def url_host_and_path(url: Column) -> tuple[Column, Column]:
 
 def _digests(host: Column, path: Column) -> list[Column]:
     digest = F.sha2(F.concat(host, path), 256)
-    return [F.substring(digest, 1, 8).alias("_prefix"), digest.alias("_digest")]
+    return [F.substring(digest, 1, PREFIX_DIGITS).alias("_prefix"), digest.alias("_digest")]
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -54,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     the rule's. The longest fitting rule wins; of equally long ones, the one
     with the longer host, then a block. Without a fitting rule, ``rule`` is null
     and ``default`` is the verdict. Rules without a host or verdict are
-    ignored and a null path fits every path. Repeated pages keep a row each.
+    ignored and a null path fits every path. Repeated pages keep a row each, and an
+    empty table gives no rows.
     """
     rules = (rules.select(_lower_ascii(F.col("host")).alias("_host"),
                           F.coalesce("path", F.lit("")).alias("_path"),
@@ -76,14 +80,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                    .withColumn("_begin", F.explode(beginnings))
                    .select("host", "path", *_digests(F.col("_suffix"), F.col("_begin"))))
     hashed = rules.select("*", *_digests(F.col("_host"), F.col("_path")))
-    fits = (expressions.alias("e").join(hashed.alias("r"), "_prefix")
-            .where("e._digest = r._digest"))
-    weight = F.struct(F.length("_host") + F.length("_path"), F.length("_host"),
-                      (F.col("_verdict") == "block"))
+    fits = expressions.alias("e").join(hashed.alias("r"), "_prefix")
+    # as a condition of the join, equal digests would become its key
+    weight = F.when(F.col("e._digest") == F.col("r._digest"), F.struct(
+        F.length("_host") + F.length("_path"), F.length("_host"), F.col("_verdict") == "block"))
     best = fits.groupBy("host", "path").agg(F.max_by(
         F.struct(F.concat("_host", "_path").alias("rule"), F.col("_verdict").alias("verdict")),
-        weight).alias("_best"))
-    return (pages.join(best, ["host", "path"], "left")
+        weight).alias("_best")).where("_best IS NOT NULL")
+    # stored, so that Spark can split the join where very many pages share an address
+    stored = scratch_table(pages.sparkSession, "judged-addresses")
+    best.write.parquet(stored)
+    return (pages.join(pages.sparkSession.read.parquet(stored), ["host", "path"], "left")
             .select("page_id", "host", "path", F.col("_best.rule").alias("rule"),
                     F.coalesce("_best.verdict", F.lit(default)).alias("verdict")))
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import string
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -76,6 +79,59 @@ def test_page_rules(spark):
     assert url_rules.judge_urls(pages, rules.limit(0)).where("rule IS NOT NULL").count() == 0
 
 
+def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
+    """Host, path, rule and verdict of one address, by trying every rule."""
+    rest = (url or "").partition("://")[2]
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host):])[0]
+    host = host.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    fitting = [(len(h + p), len(h), v == "block", h + p, v) for h, p, v in rules
+               if (host == h or host.endswith(f".{h}")) and path.startswith(p)]
+    return host, path, *(max(fitting)[3:] if fitting else (None, "allow"))
+
+
+def test_page_rules_equal_trying_every_rule(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+
+    def some(parts: list[str], most: int, joint: str) -> str:
+        return joint.join(rng.choice(parts, int(rng.integers(1, most + 1))))
+
+    rules = list({(h, p): (h, p, v) for h, p, v in (
+        (some(["a", "b", "co", "é"], 3, "."), "/" + some(["x", "y/", "xy"], 2, ""),
+         str(rng.choice(["allow", "block"]))) for _ in range(80))}.values())
+    urls = [f"http{rng.choice(['', 's'])}://{some(['A', 'b', 'co', 'É', 'é'], 4, '.')}"
+            f"{rng.choice(['/', '?', '#', ''])}{some(['x', 'y/', 'xy', '?q', '#'], 4, '')}"
+            for _ in range(600)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    table = spark.createDataFrame(rules, "host string, path string, verdict string")
+    for digits in (8, 1):  # with one digit, most that meet are different expressions
+        monkeypatch.setattr(url_rules, "PREFIX_DIGITS", digits)
+        judged = url_rules.judge_urls(pages, table)
+        assert {r.page_id: tuple(r)[1:] for r in judged.collect()} == {
+            i: plain_verdict(url, rules) for i, url in enumerate(urls)}
+    assert url_rules.judge_urls(pages.limit(0), table).count() == 0
+
+
+def test_graphs_find_the_links_of_full_shards():
+    """Recall of the graph alone, with one dense group and many isolated pairs."""
+    rng = np.random.default_rng(8)
+    centers = rng.normal(size=(900, 24))
+    shards = []
+    for noise in (0.05, 0.15):
+        dense = centers[0] + rng.normal(0, 0.15, (150, 24))
+        shard = np.concatenate([centers + rng.normal(0, noise, centers.shape), dense])
+        shards.append(shard / np.linalg.norm(shard, axis=1, keepdims=True))
+    graph = embedding_classes.SmallWorldGraph(shards[1])
+    truth = shards[0] @ shards[1].T >= 0.93
+    found = np.zeros_like(truth)
+    for i, query in enumerate(shards[0]):
+        near = graph.search(query.astype(np.float32), 32, 0.93 - 1e-4)
+        found[i, near] = shards[1][near] @ query >= 0.93
+    assert truth.sum() > 5000 and not (found & ~truth).any()
+    assert found.sum() >= 0.99 * truth.sum()
+    assert (embedding_classes.links_between(graph, shards[1], shards[0], 0.93) == truth).all()
+
+
 def test_pipeline_keeps_columns_and_drops_copies(spark, sf001, scratch):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     before = docs.count()
