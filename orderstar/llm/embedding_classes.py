@@ -3,10 +3,10 @@
 Vectors with the same label are dealt into shards of bounded size. Each shard
 gets a hierarchical navigable small-world graph. Every vector is then searched
 in every shard of its label: from the nearest vector found, the search spreads
-to all neighbours in range and a beam of the next best beyond it. The beam widens
-while a sample of searches misses links. A graph may have no path to a vector, so
-all queries are then compared with the whole shard, which adds what is missing.
-Cosines in double precision confirm each link.
+to all neighbours in range and a beam of the next best beyond it. Cosines in double
+precision confirm each link. A sample of searches, most of them with links, is audited
+by comparing their vectors with the whole shard, and the beam widens until the audit
+passes. Only if no width does is the whole pair of shards compared.
 """
 
 from __future__ import annotations
@@ -40,6 +40,26 @@ class SmallWorldGraph:
         self.entry = 0
         for node in range(len(unit)):
             self._insert(node)
+        self._connect()
+
+    def _connect(self) -> None:
+        """Link nodes that no search can reach, as others dropped their links to them, to
+        the nearest that one can."""
+        reached = np.zeros(len(self.unit), bool)
+
+        def spread(front: np.ndarray) -> None:
+            while len(front):
+                reached[front] = True
+                near = np.unique(np.concatenate([self.near[0][i] for i in front.tolist()]))
+                front = near[~reached[near]] if len(near) else front[:0]
+
+        spread(np.array([self.entry]))
+        while not reached.all():
+            node = int(np.flatnonzero(~reached)[0])
+            likeness = np.where(reached, self.unit @ self.unit[node], -np.inf)
+            nearest = int(likeness.argmax())
+            self.near[0][nearest] = np.append(self.near[0][nearest], node)
+            spread(np.array([node]))
 
     def _insert(self, node: int) -> None:
         top, level, at = self.levels[self.entry], self.levels[node], self.entry
@@ -136,12 +156,10 @@ def links_between(graph: SmallWorldGraph, shard: np.ndarray, queries: np.ndarray
     """Which ``queries`` (rows) link with which vectors of ``shard`` (columns), both
     unit vectors in double precision.
 
-    The beam doubles until the graph finds every link of the audited queries or is
-    as wide as the shard. Links that the graph still misses, of any query, are
-    added by comparing all queries with the shard, a block at a time.
+    Half of the audited queries have links, as far as there are so many. The beam
+    doubles until the graph finds all their links. If it misses some even with a
+    beam as wide as the shard, all queries are compared with the shard, in blocks.
     """
-    audited = np.random.default_rng(0).permutation(len(queries))[:_AUDITED]
-    truth = queries[audited] @ shard.T >= min_cosine
     near, width = queries.astype(np.float32), _FIRST_BEAM
 
     def search(rows: np.ndarray) -> np.ndarray:
@@ -151,12 +169,22 @@ def links_between(graph: SmallWorldGraph, shard: np.ndarray, queries: np.ndarray
             linked[i, found] = shard[found] @ queries[row] >= min_cosine
         return linked
 
-    while (search(audited) != truth).any() and width < len(shard):
+    everything = np.arange(len(queries))
+    linked = search(everything)
+    order = np.random.default_rng(0).permutation(len(queries))
+    with_links = order[linked[order].sum(axis=1) > 1]  # one may be the vector itself
+    audited = np.unique(np.append(with_links[:_AUDITED // 2], order[:_AUDITED // 2]))
+    truth = queries[audited] @ shard.T >= min_cosine
+    found = linked[audited]
+    while (found != truth).any() and width < len(shard):
         width *= 2
-    linked = search(np.arange(len(queries)))
-    for start in range(0, len(queries), _AUDITED):
-        block = slice(start, start + _AUDITED)
-        linked[block] |= queries[block] @ shard.T >= min_cosine
+        found = search(audited)
+    if (found != truth).any():
+        for start in range(0, len(queries), _AUDITED):
+            block = slice(start, start + _AUDITED)
+            linked[block] = queries[block] @ shard.T >= min_cosine
+    elif width > _FIRST_BEAM:
+        linked = search(everything)
     return linked
 
 
@@ -189,7 +217,7 @@ def _link_shards(pair: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     """Link counts within a shard or between two, and for every linked vector the
     smallest one that it reaches by these links."""
     held = [pickle.loads(c) for c in pair["content"]]
-    (graph_a, a, ids_a, copies_a), (graph_b, b, ids_b, copies_b) = held[0], held[-1]
+    (_, a, ids_a, copies_a), (graph_b, b, ids_b, copies_b) = held[0], held[-1]
     linked = links_between(graph_b, b, a, min_cosine)
     if len(held) == 1:
         linked |= linked.T
@@ -198,7 +226,6 @@ def _link_shards(pair: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
         np.fill_diagonal(linked, linked.any(axis=1))
         classes = _classes(linked)[0]
     else:
-        linked |= links_between(graph_a, a, b, min_cosine).T
         ids = np.append(ids_a, ids_b)
         counts = np.append(linked @ copies_b, copies_a @ linked)
         classes = np.concatenate(_classes(linked))
