@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstar.operators import analytics, quality, star
+from orderstar.operators import analytics, lookup, quality, star
 from orderstar.plans.conforming import run_trusted
 from orderstar.plans.landing import LandingError, audit_rows, run_raw_landing
 from orderstar.plans.model import SalesWarehouse
@@ -202,3 +203,40 @@ FACT_YEAR_PARTITIONS_SQL = with_ctes(STAR_CTE, """
 SELECT year, COUNT(*) AS row_count, CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue
 FROM star GROUP BY year""")
 
+
+# --- Lookups ----------------------------------------------------------------------------
+
+LOOKUP_COLUMNS = ["sale_key", "order_date", "product_key", "channel", "party_key", "order_number",
+                  "line_number", "quantity", "revenue"]
+
+
+def clustered_fact_lookup(spark: SparkSession, source_dir: str,
+                          values: dict[str, tuple] | None = None) -> DataFrame:
+    """Publish the fact clustered by day, product and buyer, and look one of each up.
+
+    ``values`` names the day, product and buyer (channel and key). By default these are
+    the first day of the calendar with sales, and the smallest product and customer.
+    """
+    w = SalesWarehouse(spark, source_dir)
+    folder = storage.run_folder(spark, "lookup")
+    lookup.store_clustered(w.star, folder, "fato_vendas")
+    if values is None:
+        fact = readers.read_table(spark, folder, "fato_vendas")
+        first_day = fact.join(w.time_dim.select(F.col("date").alias("order_date")), "order_date",
+                              "left_semi").agg(F.min("order_date")).first()[0]
+        product, customer = fact.agg(F.min("product_key"), F.min(
+            F.when(F.col("channel") == "Internet", F.col("party_key")))).first()
+        values = {"day": (first_day,), "product": (product,), "buyer": ("Internet", customer)}
+    found = [lookup.find_lines(spark, folder, "fato_vendas", name, *value).select(
+        F.lit(name).alias("lookup"), *LOOKUP_COLUMNS) for name, value in values.items()]
+    return reduce(DataFrame.union, found)
+
+
+_FOUND_SQL = "SELECT '{}' AS lookup, " + ", ".join(LOOKUP_COLUMNS) + " FROM star WHERE {}"
+
+CLUSTERED_FACT_LOOKUP_SQL = with_ctes(STAR_CTE + ",\n" + DIMENSIONS_CTE, "\nUNION ALL\n".join([
+    _FOUND_SQL.format("day", "order_date = (SELECT MIN(order_date) FROM star "
+                             "WHERE order_date IN (SELECT date FROM time_mart))"),
+    _FOUND_SQL.format("product", "product_key = (SELECT MIN(product_key) FROM star)"),
+    _FOUND_SQL.format("buyer", "channel = 'Internet' AND party_key = "
+                               "(SELECT MIN(party_key) FROM star WHERE channel = 'Internet')")]))
