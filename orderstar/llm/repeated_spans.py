@@ -230,15 +230,25 @@ def _with_runs(texts: DataFrame, runs: DataFrame, parts: int, schema: str,
             .sortWithinPartitions("after").mapInArrow(meet, schema))
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``gone`` with every byte of the UTF-8 characters that it touches."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    touched = np.zeros(len(data) + 1, bool)
+    touched[character[gone]] = True
+    return touched[character]
+
+
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES,
+                   whole_characters: bool = False) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) that lies in a string of ``length``
     bytes which also starts earlier: in a smaller doc_id, or before in the text.
 
     One row per row of ``docs``: doc_id, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept, the remaining UTF-8 bytes joined. A removed run may
-    begin or end inside a character. Null texts count as empty; a null doc_id
-    comes first, and rows that repeat a doc_id follow each other in order of
-    their text. ``length`` is 72 to 100.
+    begin or end inside a character; with ``whole_characters``, that character goes
+    as a whole. Null texts count as empty; a null doc_id comes first, and rows that
+    repeat a doc_id follow each other in order of their text. An empty table gives
+    no rows. ``length`` is 72 to 100.
     """
     if not 72 <= length <= 100:
         raise ValueError("length must be 72 to 100")
@@ -264,6 +274,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
         change = np.bincount(starts, minlength=len(data) + 1) - np.bincount(
             starts + runs["windows"] + length - 1, minlength=len(data) + 1)
         gone = np.cumsum(change[:len(data)]) > 0
+        if whole_characters:
+            gone = _whole_characters(gone, data)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
         filled = offsets[:-1][offsets[:-1] < offsets[1:]]

@@ -26,7 +26,7 @@ from orderstar.sources.storage import scratch_table
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 _SEGMENTS, _EQUAL_BLOCKS = 32, 3
-_SHORT_RUN = 24
+_SHORT_RUN, _LONG_RUN = 24, 4096
 _BATCH_HASHES = 1 << 16
 
 
@@ -95,9 +95,13 @@ def _near_in_run(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     return tuple(np.concatenate(found, axis=1)) if found else (rest, rest)
 
 
-def near_links(cells: np.ndarray, prints: np.ndarray, max_bits: int
+def near_links(cells: np.ndarray, prints: np.ndarray, max_bits: int, split: bool = True
                ) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of fingerprints that join all those in range within equal, sorted cells."""
+    """Pairs of fingerprints that join all those in range within equal, sorted cells.
+
+    With ``split``, a cell with very many fingerprints is searched in parts: of one
+    more block of bits than may differ, two in range have at least one in common.
+    """
     edges = np.flatnonzero(np.append(True, cells[1:] != cells[:-1]))
     sizes = np.diff(np.append(edges, len(cells)))
     links = []
@@ -107,19 +111,32 @@ def near_links(cells: np.ndarray, prints: np.ndarray, max_bits: int
         if not len(a):
             break
         near = np.bitwise_count(prints[a] ^ prints[a + apart]) <= max_bits
-        links.append((a[near], a[near] + apart))
+        links.append((prints[a[near]], prints[a[near] + apart]))
     for start, size in zip(edges[sizes > _SHORT_RUN], sizes[sizes > _SHORT_RUN]):
-        a, b = _near_in_run(prints[start:start + size], max_bits)
-        links.append((a + start, b + start))
+        run = prints[start:start + size]
+        if split and size > _LONG_RUN:
+            for block in np.array_split(np.arange(64), max_bits + 1):
+                part = run & np.uint64(sum(1 << int(bit) for bit in block))
+                order = np.argsort(part)
+                links.append(near_links(part[order], run[order], max_bits, split=False))
+        else:
+            a, b = _near_in_run(run, max_bits)
+            links.append((run[a], run[b]))
     if not links:
         return prints[:0], prints[:0]
     a, b = (np.concatenate(side) for side in zip(*links))
-    values, places = np.unique(prints[np.append(a, b)], return_inverse=True)
+    values, places = np.unique(np.append(a, b), return_inverse=True)
     label = smallest_labels(len(values), places[:len(a)], places[len(a):])
     linked = label != np.arange(len(values))
     return values[linked], values[label[linked]]
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    path = scratch_table(df.sparkSession, "simhash")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) between distinct fingerprints that join all those in range."""
     bits, lows = F.col("fingerprint"), F.lit(0x5555555555555555)
@@ -166,16 +183,15 @@ def simhash_classes(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS,
     One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and
     component_id, the smallest doc_id reachable by links. Null, empty and blank
     texts share fingerprint 0, which links like any other. Rows with a null
-    doc_id never name a class unless it has no other row.
+    doc_id never name a class unless it has no other row. An empty table gives no rows.
     """
-    path = scratch_table(docs.sparkSession, "simhash")
-    simhash_fingerprints(docs, words_per_shingle).write.parquet(path)
-    prints = docs.sparkSession.read.parquet(path)
+    prints = _stored(simhash_fingerprints(docs, words_per_shingle))
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     found = connected_components(_fingerprint_links(first.select("fingerprint"), max_bits))
-    classes = first.join(found, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
-    names = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # stored, so that Spark can split the join where one class has very many fingerprints
+    classes = _stored(first.join(found, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
+    names = _stored(classes.groupBy("component").agg(F.min("first_id").alias("component_id")))
     named = classes.join(names, "component").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),

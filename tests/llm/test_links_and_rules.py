@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from orderstar.llm import components, embedding_classes, url_rules
+from orderstar.llm import components, embedding_classes, simhash_classes, url_rules
 
 
 def test_components_of_chains_stars_and_loops(spark):
@@ -163,3 +163,30 @@ def test_pipeline_keeps_documents_with_missing_or_repeated_ids(spark, sf001):
     assert cut.columns == docs.columns
     assert sorted(map(tuple, cut.collect()), key=str) == sorted(
         [(1, b, None, None), (None, c, 0.9, "y"), (None, f"{d} {a}", 0.9, "z")], key=str)
+
+
+def test_cuts_keep_whole_characters(spark, sf001):
+    shared = "".join(map(str, range(60)))
+    docs = spark.createDataFrame(
+        [(1, f"\N{REPLACEMENT CHARACTER}é{shared}é"), (2, f"a\N{REPLACEMENT CHARACTER}è{shared}èz"),
+         (3, f"x©{shared}ãy"), (4, None), (5, "")], "doc_id long, text string")
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_text(spark, docs, sf001).collect()}
+    # é begins like è and ã and ends like ©: the repeat takes in a byte of its neighbours
+    assert cut == {1: f"\N{REPLACEMENT CHARACTER}é{shared}é", 2: "a\N{REPLACEMENT CHARACTER}èz",
+                   3: "xy", 4: None, 5: ""}
+    assert corpus_pipeline.cut_repeated_text(spark, docs.limit(0), sf001).count() == 0
+
+
+def test_crowded_cells_lose_no_link():
+    rng = np.random.default_rng(9)
+    centers = rng.integers(0, 2 ** 63, 3000).astype(np.uint64)
+    flips = np.array([sum(1 << int(b) for b in rng.choice(64, n, replace=False))
+                      for n in rng.integers(1, 8, 3000)], np.uint64)
+    prints = np.unique(np.append(centers, centers ^ flips))
+    a, b = simhash_classes.near_links(np.zeros(len(prints), np.int64), prints, 4)
+    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 4
+    rows, columns = np.nonzero(near)
+    want = components.smallest_labels(len(prints), rows, columns)
+    found = components.smallest_labels(len(prints), np.searchsorted(prints, a),
+                                       np.searchsorted(prints, b))
+    assert (want != np.arange(len(prints))).sum() > 1000 and (found == want).all()
