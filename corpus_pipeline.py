@@ -45,16 +45,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the strings that occur earlier; those with nothing left go.
 
-    ``n_chars`` follows the new text. Characters cut in half are dropped,
-    and so are replacement characters in texts that change. Rows without a
-    doc_id, or that share one, are documents of their own.
+    ``n_chars`` follows the new text. Characters that a cut touches go as a whole.
+    Rows without a doc_id, or that share one, are documents of their own.
     """
     rows, _ = numbered_documents(docs)
-    cut = repeated_spans.remove_repeats(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    cut = repeated_spans.remove_repeats(rows.select(F.col("row").alias("doc_id"), "doc.text"),
+                                        whole_characters=True)
     joined = rows.join(cut.where("n_removed > 0").select(F.col("doc_id").alias("row"), "kept"),
                        "row", "left")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")),
-                     F.lit("\N{REPLACEMENT CHARACTER}"))
+    text = F.col("kept").cast("string")
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     old, changed = F.col("doc"), F.col("kept").isNotNull()
     return joined.where(~changed | (F.length("kept") > 0)).select(
