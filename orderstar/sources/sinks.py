@@ -57,8 +57,12 @@ def _put_in_place(spark: SparkSession, folder: str, name: str, run: str,
     name stands for the whole table.
 
     The planned moves are noted first, so that ``finish_replacement`` can carry
-    them out if this run stops halfway.
+    them out if this run stops halfway. A new table takes one move and needs no note.
     """
+    if parts == [""] and not _exists(spark, table_path(folder, name)):
+        _move(spark, f"{folder}/_new-{name}-{run}", table_path(folder, name))
+        spark.catalog.refreshByPath(table_path(folder, name))
+        return
     plan = {"run": run, "parts": [
         [part, _exists(spark, f"{folder}/_new-{name}-{run}{part}")] for part in parts]}
     files, place = _files(spark, folder)
