@@ -24,8 +24,8 @@ def test_lookups_match_sql(spark, sf001, odd):
     ("product", (10 ** 12,))])
 def test_most_files_are_skipped(spark, scratch, name, values):
     fact = spark.range(30_000).select(
-        "id", F.when(F.col("id") % 90 > 0, F.date_add(F.lit("2012-01-01"), F.col("id").cast("int") % 90))
-        .alias("order_date"), (F.col("id") % 101).alias("product_key"),
+        "id", F.when(F.col("id") % 90 > 0, F.date_add(
+            F.lit("2012-01-01"), F.col("id").cast("int") % 90)).alias("order_date"), (F.col("id") % 101).alias("product_key"),
         F.when(F.col("id") % 2 == 0, "Internet").otherwise("Reseller").alias("channel"),
         (F.col("id") % 67).alias("party_key"))
     condition = F.lit(True)

@@ -65,7 +65,8 @@ def test_revenue_levels(spark):
     lines = [("Internet", 1, day(7 * i + i % 7), 100 + i % 2) for i in range(10) if i != 4]
     lines += [("Internet", 2, day(7 * i), 10 + i % 3) for i in range(10, 20)]
     lines += [("Reseller", 9, day(6), 5), ("Reseller", 9, None, 5)]
-    products = spark.createDataFrame([(1, "Bikes"), (2, "Bikes")], "product_key long, category string")
+    products = spark.createDataFrame([(1, "Bikes"), (2, "Bikes")],
+                                     "product_key long, category string")
     found = ops.revenue_levels(spark.createDataFrame(
         lines, "channel string, product_key long, order_date date, sales_amount int"), products)
     rows = sorted(found.collect(), key=lambda r: (r.channel, r.first_week))
