@@ -102,6 +102,14 @@ def finish_replacement(spark: SparkSession, folder: str, name: str) -> None:
     spark.catalog.refreshByPath(table_path(folder, name))
 
 
+def older_copies(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Folders with rows that table ``name`` held before, or that were never put in place."""
+    folder = folder.rstrip("/")
+    files, place = _files(spark, folder)
+    found = files.globStatus(place(f"{folder}/{{_replaced/,_new-}}{name}-*"))
+    return sorted(s.getPath().toString() for s in found or [] if s.isDirectory())
+
+
 def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
             partition_by: str | None = None, order_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as table ``name`` of ``folder`` in mode replace, append or fail, with
