@@ -56,8 +56,10 @@ class AttentiveRecurrentNetwork:
         ahead, back = self._read("ahead", x)[0], self._read("back", x[::-1])[0][::-1]
         return self._pool(np.concatenate([ahead, back], axis=2))[0]
 
-    def gradients(self, x: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the mean logistic loss over the windows, by backpropagation through time."""
+    def gradients(self, x: np.ndarray, target: np.ndarray
+                  ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """Of the mean logistic loss over the windows, by backpropagation through time:
+        for each weight, and for the inputs."""
         ahead, kept_ahead = self._read("ahead", x)
         back, kept_back = self._read("back", x[::-1])
         states = np.concatenate([ahead, back[::-1]], axis=2)
@@ -69,12 +71,13 @@ class AttentiveRecurrentNetwork:
         grads = {"out": pooled.T @ error, "bias": error.sum(keepdims=True),
                  "attend": np.einsum("tb,tbh->h", to_heed, states)}
         to_states = heed[..., None] * to_pooled + to_heed[..., None] * self.weights["attend"]
-        grads |= self._read_back("ahead", x, kept_ahead, to_states[..., :HIDDEN])
-        grads |= self._read_back("back", x[::-1], kept_back, to_states[::-1, :, HIDDEN:])
-        return grads
+        found, to_x = self._read_back("ahead", x, kept_ahead, to_states[..., :HIDDEN])
+        found_back, to_reversed = self._read_back(
+            "back", x[::-1], kept_back, to_states[::-1, :, HIDDEN:])
+        return grads | found | found_back, to_x + to_reversed[::-1]
 
     def _read_back(self, side: str, x: np.ndarray, kept: list, to_states: np.ndarray
-                   ) -> dict[str, np.ndarray]:
+                   ) -> tuple[dict[str, np.ndarray], np.ndarray]:
         recurrent = self.weights[f"{side}_state"]
         to_recurrent, carried = np.zeros_like(recurrent), np.zeros_like(to_states[0])
         to_entry = np.empty((*x.shape[:2], 3 * HIDDEN), np.float32)
@@ -88,17 +91,18 @@ class AttentiveRecurrentNetwork:
             to_moved = np.concatenate([to_update, to_reset, to_new * reset], axis=1)
             to_recurrent += state.T @ to_moved
             carried = to_state * update + to_moved @ recurrent.T
-        return {f"{side}_in": np.einsum("tbf,tbh->fh", x, to_entry),
-                f"{side}_bias": to_entry.sum(axis=(0, 1)), f"{side}_state": to_recurrent}
+        return {f"{side}_in": np.tensordot(x, to_entry, ((0, 1), (0, 1))),
+                f"{side}_bias": to_entry.sum(axis=(0, 1)),
+                f"{side}_state": to_recurrent}, to_entry @ self.weights[f"{side}_in"].T
 
 
 class Adam:
-    """Updates a network's weights by their gradients."""
+    """Updates named weights, in place of the old ones, by their gradients."""
 
-    def __init__(self, network: AttentiveRecurrentNetwork, rate: float = 0.01):
-        self.network, self.rate, self.steps = network, rate, 0
-        self.mean = {k: np.zeros_like(w) for k, w in network.weights.items()}
-        self.square = {k: np.zeros_like(w) for k, w in network.weights.items()}
+    def __init__(self, weights: dict[str, np.ndarray], rate: float = 0.01):
+        self.weights, self.rate, self.steps = weights, rate, 0
+        self.mean = {k: np.zeros_like(w) for k, w in weights.items()}
+        self.square = {k: np.zeros_like(w) for k, w in weights.items()}
 
     def update(self, gradients: dict[str, np.ndarray]) -> None:
         self.steps += 1
@@ -107,5 +111,4 @@ class Adam:
             self.square[k] = 0.99 * self.square[k] + 0.01 * g * g
             step = self.mean[k] / (1 - 0.9 ** self.steps)
             size = np.sqrt(self.square[k] / (1 - 0.99 ** self.steps)) + 1e-8
-            self.network.weights[k] = (self.network.weights[k]
-                                       - self.rate * step / size).astype(np.float32)
+            self.weights[k] = (self.weights[k] - self.rate * step / size).astype(np.float32)

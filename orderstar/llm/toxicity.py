@@ -1,10 +1,11 @@
 """Toxicity scores of whole texts by a recurrent network over overlapping windows.
 
-Each word has two inputs: how much more often the word occurs in toxic than in
-other labelled texts, and the same for the most telling three characters in it.
-The network reads windows of words in both directions; a text's score is that of
-its most toxic window. It is trained on the driver from a bounded sample of
-labelled texts, and applied to every window of every text.
+The network reads each word as a vector of the word itself beside the mean vector
+of its runs of three characters, so that it also knows words by their spelling.
+These vectors are learned with the network. It reads windows of words in both
+directions; a text's score is that of its most toxic window. It is trained on the
+driver from a bounded sample of labelled texts, and applied to every window of
+every text.
 """
 
 from __future__ import annotations
@@ -17,14 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderstar.llm.arrow_text import text_bytes, text_slices
+from orderstar.llm.arrow_text import run_positions, text_bytes, text_slices
 from orderstar.llm.recurrent import Adam, AttentiveRecurrentNetwork
 from orderstar.sources.readers import read_table
 
 TRAINING_ROWS = 4000
+TRAINING_CHARACTERS = 20_000  # longer texts are not learned from
 WINDOW_WORDS, STEP_WORDS = 32, 16
 _WORD_BITS, _CHARACTER_BITS = 20, 18
-_FOLDS, _ROUNDS, _UPDATES, _BATCH = 4, 3, 300, 128
+_VECTOR = 8
+_KNOWN_FROM = 10  # texts that hold a word or run of characters with a vector of its own
+_FORGOTTEN = 0.3  # share of words read by their spelling alone while learning
+_ROUNDS, _UPDATES, _BATCH = 3, 100, 128
 _TEXTS_AT_ONCE = 500
 _WINDOWS_AT_ONCE = 4096
 _SLICE_BYTES = 2 << 20
@@ -64,13 +69,6 @@ class _Words:
         triple[2:] += np.where(place[2:] > 1, symbols[:-2] << np.uint64(18), np.uint64(0))
         self.characters = (triple * _MIX >> np.uint64(64 - _CHARACTER_BITS)).astype(np.int64)
 
-    def inputs(self, word_scores: np.ndarray, character_scores: np.ndarray) -> np.ndarray:
-        """A row of inputs for each word."""
-        if not len(self.words):
-            return np.zeros((0, 2), np.float32)
-        return np.stack([word_scores[self.words], np.maximum.reduceat(
-            character_scores[self.characters], self.letters)], axis=1)
-
 
 def _windows(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end of text and text number of each window; every text has one or more."""
@@ -96,23 +94,11 @@ def _window_logits(network: AttentiveRecurrentNetwork, inputs: np.ndarray, first
     return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
-def _distinct_pairs(text: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
-    pairs = np.sort(text << bits | places)
-    return pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]]
-
-
-def _contrast(pairs: np.ndarray, toxic: np.ndarray, kept: np.ndarray, bits: int) -> np.ndarray:
-    """For each place in a table, how far its share of toxic texts exceeds its share of
-    others, in standard errors and squeezed to at most 1. Rare ones stay near 0.
-    ``pairs`` has each text and place once; only ``kept`` texts count."""
-    pairs = pairs[kept[pairs >> bits]]
-    place, positive = pairs & ((1 << bits) - 1), toxic[pairs >> bits]
-    n1, n0 = max(1, int((kept & toxic).sum())), max(1, int((kept & ~toxic).sum()))
-    in1 = np.bincount(place[positive], minlength=1 << bits)
-    in0 = np.bincount(place[~positive], minlength=1 << bits)
-    share = (in1 + in0 + 1) / (n1 + n0 + 2)
-    z = (in1 / n1 - in0 / n0) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
-    return (np.maximum(z, 0) / (5 + np.maximum(z, 0))).astype(np.float32)
+def _own_places(texts: list[np.ndarray], places: list[np.ndarray], bits: int) -> np.ndarray:
+    """Numbers from 1 for the hashed names found in enough texts, 0 for all others."""
+    pairs = np.unique(np.concatenate(texts) << bits | np.concatenate(places))
+    known = np.bincount(pairs & ((1 << bits) - 1), minlength=1 << bits) >= _KNOWN_FROM
+    return np.where(known, np.cumsum(known), 0).astype(np.int32)
 
 
 class ToxicityModel:
@@ -120,64 +106,86 @@ class ToxicityModel:
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
         toxic = toxic.astype(bool)
-        self.network = AttentiveRecurrentNetwork(2)
+        self.network = AttentiveRecurrentNetwork(2 * _VECTOR)
         rate = (toxic.sum() + 1) / (len(toxic) + 2)
         self.network.weights["bias"][:] = np.log(rate / (1 - rate))
-        batches = [(i, texts[i:i + _TEXTS_AT_ONCE]) for i in range(0, len(texts), _TEXTS_AT_ONCE)]
-        word_pairs, character_pairs = [], []
-        for start, batch in batches:
-            words = _Words(batch)
-            text = start + np.repeat(np.arange(len(batch)), np.diff(words.starts))
-            by_letter = np.repeat(text, np.diff(np.append(words.letters, len(words.characters))))
-            word_pairs.append(_distinct_pairs(text, words.words, _WORD_BITS))
-            character_pairs.append(_distinct_pairs(by_letter, words.characters, _CHARACTER_BITS))
-
-        def tables(kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return (_contrast(np.concatenate(word_pairs), toxic, kept, _WORD_BITS),
-                    _contrast(np.concatenate(character_pairs), toxic, kept, _CHARACTER_BITS))
-
+        words, characters, sizes, lengths = [], [], [], []
+        word_texts, character_texts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for start in range(0, len(texts), _TEXTS_AT_ONCE):
+            found = _Words(texts[start:start + _TEXTS_AT_ONCE])
+            words.append(found.words)
+            characters.append(found.characters)
+            sizes.append(np.diff(found.starts))
+            lengths.append(np.diff(np.append(found.letters, len(found.characters))))
+            word_texts.append(np.repeat(start + np.arange(len(sizes[-1])), sizes[-1]))
+            character_texts.append(np.repeat(word_texts[-1], lengths[-1]))
+        none = [np.zeros(0, np.int64)]
+        self.word_places = _own_places(word_texts, none + words, _WORD_BITS)
+        self.character_places = _own_places(character_texts, none + characters, _CHARACTER_BITS)
+        rng = np.random.default_rng(4)
+        weights = self.network.weights
+        for name, places in (("words", self.word_places), ("characters", self.character_places)):
+            weights[name] = rng.normal(0, 0.1, (places.max() + 1, _VECTOR)).astype(np.float32)
         if toxic.all() or not toxic.any():  # nothing to tell apart: the share of toxic texts
-            self.word_scores = np.zeros(1 << _WORD_BITS, np.float32)
-            self.character_scores = np.zeros(1 << _CHARACTER_BITS, np.float32)
-            self.network.weights["out"][:] = 0
+            weights["out"][:] = 0
             return
-        self.word_scores, self.character_scores = tables(np.ones(len(texts), bool))
-        # a text's own words must not raise its inputs: use the contrasts of other folds
-        fold = np.random.default_rng(5).integers(0, _FOLDS, len(texts))
-        other_folds = [tables(fold != k) for k in range(_FOLDS)]
-        inputs, sizes = [], []
-        for start, batch in batches:
-            words = _Words(batch)
-            sizes.append(np.diff(words.starts))
-            own = np.repeat(fold[start:start + len(batch)], sizes[-1])
-            by_fold = np.stack([words.inputs(*found) for found in other_folds])
-            inputs.append(by_fold[own, np.arange(len(own))])
-        self._train(np.concatenate(inputs), np.append(0, np.cumsum(np.concatenate(sizes))), toxic)
-
-    def _train(self, inputs: np.ndarray, starts: np.ndarray, toxic: np.ndarray) -> None:
-        """Alternate between finding each text's most toxic window and learning from it."""
+        self._train(self.word_places[np.concatenate(words)],
+                    self.character_places[np.concatenate(characters)], np.concatenate(lengths),
+                    np.append(0, np.cumsum(np.concatenate(sizes))), toxic)
+
+    def _inputs(self, words: np.ndarray, characters: np.ndarray, lengths: np.ndarray
+                ) -> np.ndarray:
+        """A row for each word, from the places of words and of their characters."""
+        if not len(words):
+            return np.zeros((0, 2 * _VECTOR), np.float32)
+        spelled = np.add.reduceat(self.network.weights["characters"][characters],
+                                  np.cumsum(lengths) - lengths)
+        return np.concatenate([self.network.weights["words"][words],
+                               spelled / lengths[:, None].astype(np.float32)], axis=1)
+
+    def _train(self, words: np.ndarray, characters: np.ndarray, lengths: np.ndarray,
+               starts: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn from a random window of each text, then from the most toxic one so far."""
         first, end, text = _windows(starts)
-        target = toxic.astype(np.float32)
-        optimizer, rng = Adam(self.network), np.random.default_rng(6)
-        scores = np.array([inputs[a:min(a + WINDOW_WORDS, b)].max(initial=0)
-                           for a, b in zip(first.tolist(), end.tolist())])
+        letters = np.cumsum(lengths) - lengths
+        begins = np.flatnonzero(np.append(True, text[1:] != text[:-1])[:len(text)])
+        counts = np.diff(np.append(begins, len(text)))
+        optimizer, rng = Adam(self.network.weights), np.random.default_rng(6)
         for round_ in range(_ROUNDS):
             if round_:
-                scores = _window_logits(self.network, inputs, first, end)
-            order = np.lexsort((scores, text))
-            top = order[np.append(text[1:] != text[:-1], True)]
+                scores = _window_logits(self.network, self._inputs(words, characters, lengths),
+                                        first, end)
+                top = np.lexsort((scores, text))[begins + counts - 1]
             optimizer.rate = 0.01 / (1 + round_)
             for _ in range(_UPDATES):
-                rows = rng.choice(len(top), min(_BATCH, len(top)), replace=False)
-                x = _window_inputs(inputs, first[top[rows]], end[top[rows]])
-                optimizer.update(self.network.gradients(x, target[rows]))
+                chosen = rng.choice(len(begins), min(_BATCH, len(begins)), replace=False)
+                rows = top[chosen] if round_ else begins[chosen] + rng.integers(counts[chosen])
+                at = first[rows] + np.arange(WINDOW_WORDS)[:, None]
+                inside = at < end[rows]
+                read = at[inside]
+                spelling = characters[run_positions(lengths[read], letters[read])]
+                x = np.zeros((*at.shape, 2 * _VECTOR), np.float32)
+                known = words[read] * (rng.random(len(read)) >= _FORGOTTEN)
+                x[inside] = self._inputs(known, spelling, lengths[read])
+                gradients, to_x = self.network.gradients(x, toxic[text[rows]].astype(np.float32))
+                to_word = to_x[inside]
+                to_spelling = np.repeat(to_word[:, _VECTOR:] / lengths[read][:, None],
+                                        lengths[read], axis=0)
+                gradients["words"] = self._summed("words", known, to_word[:, :_VECTOR])
+                gradients["characters"] = self._summed("characters", spelling, to_spelling)
+                optimizer.update(gradients)
+
+    def _summed(self, name: str, places: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+        size = len(self.network.weights[name])
+        return np.stack([np.bincount(places, g, size) for g in gradients.T], axis=1)
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Scores from 0 to 1; a text without words has that of an empty window."""
         words = _Words(texts)
         first, end, _ = _windows(words.starts)
-        logits = _window_logits(self.network, words.inputs(
-            self.word_scores, self.character_scores), first, end)
+        logits = _window_logits(self.network, self._inputs(
+            self.word_places[words.words], self.character_places[words.characters],
+            np.diff(np.append(words.letters, len(words.characters)))), first, end)
         counts = np.maximum(1, -(-(np.diff(words.starts) - WINDOW_WORDS) // STEP_WORDS) + 1)
         top = np.maximum.reduceat(logits, np.cumsum(counts) - counts) if len(counts) else logits
         return 1 / (1 + np.exp(-top.astype(np.float64)))
@@ -188,7 +196,8 @@ def _is_held_out(doc_id: str = "doc_id"):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on the whole texts of at most ``rows`` labelled documents that aren't held out.
+    """Fit on the whole texts of at most ``rows`` labelled documents that aren't held out,
+    leaving out texts of over ``TRAINING_CHARACTERS``, so that all of them fit in memory.
 
     ``labels`` has doc_id and toxic (0 or 1); null labels are left out. Which
     rows are taken depends on a hash of their ids only.
@@ -197,6 +206,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
                            & ~_is_held_out())
               .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
     found = (docs.select("doc_id", F.col("text").cast("string"))
+             .where(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARACTERS)
              .join(F.broadcast(chosen), "doc_id")  # at most ``rows`` pairs of numbers
              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic", "text").toArrow())
     return ToxicityModel(found.column("text").combine_chunks(),

@@ -210,8 +210,8 @@ def test_network_gradients_match_differences():
         logits = network.logits(x)
         return np.mean(np.log1p(np.exp(logits)) - target * logits)
 
-    for name, gradient in network.gradients(x, target).items():
-        weight = network.weights[name]
+    gradients, to_x = network.gradients(x, target)
+    for weight, gradient in [(x, to_x), *((network.weights[k], g) for k, g in gradients.items())]:
         at = (0,) * weight.ndim
         weight[at] += 1e-2
         above = loss()
@@ -236,6 +236,32 @@ def test_toxicity_on_held_out_texts(spark, docs):
     assert 0 < only_one_kind.scores(pa.array(["a", None]))[0] < 0.5
 
 
+@pytest.mark.parametrize("kind", ["order", "spelling"])
+def test_toxicity_reads_order_and_spelling(kind):
+    """Single words tell nothing here: both kinds of text hold the same two words, or the
+    telling words are all different and new."""
+    rng = np.random.default_rng(8)
+    plain = ["".join(rng.choice(list("abcdefgh"), 4)) for _ in range(300)]
+    toxic, texts = rng.random(1600) < 0.5, []
+    for t in toxic:
+        words = rng.choice(plain, 24).tolist()
+        if kind == "order":
+            words[9:9] = ["zork", "blarg"] if t else ["blarg", "zork"]
+        else:
+            ending = "".join(rng.choice(list("mnopqrst"), 6))
+            words.insert(9, ("zorky" if t else "kyzor") + ending)
+        texts.append(" ".join(words))
+    model = toxicity.ToxicityModel(pa.array(texts[:1200]), toxic[:1200])
+    assert ((model.scores(pa.array(texts[1200:])) >= 0.5) == toxic[1200:]).mean() > 0.9
+
+
+def test_toxicity_of_an_empty_table(spark, docs):
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs.limit(0), labels)
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+    assert toxicity.score_toxicity(docs, model).where("toxicity BETWEEN 0 AND 1").count() > 0
+
+
 def test_crc_of_packed_pieces(docs, monkeypatch):
     row = packing.packed_pieces(docs.where("doc_id = 0")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
