@@ -94,10 +94,14 @@ def _window_logits(network: AttentiveRecurrentNetwork, inputs: np.ndarray, first
     return np.concatenate(parts) if parts else np.zeros(0, np.float32)
 
 
-def _own_places(texts: list[np.ndarray], places: list[np.ndarray], bits: int) -> np.ndarray:
+def _texts_holding(text: np.ndarray, places: np.ndarray, bits: int) -> np.ndarray:
+    """For each hashed name, the number of texts that hold it."""
+    return np.bincount(np.unique(text << bits | places) & ((1 << bits) - 1), minlength=1 << bits)
+
+
+def _own_places(texts_holding: np.ndarray) -> np.ndarray:
     """Numbers from 1 for the hashed names found in enough texts, 0 for all others."""
-    pairs = np.unique(np.concatenate(texts) << bits | np.concatenate(places))
-    known = np.bincount(pairs & ((1 << bits) - 1), minlength=1 << bits) >= _KNOWN_FROM
+    known = texts_holding >= _KNOWN_FROM
     return np.where(known, np.cumsum(known), 0).astype(np.int32)
 
 
@@ -110,18 +114,18 @@ class ToxicityModel:
         rate = (toxic.sum() + 1) / (len(toxic) + 2)
         self.network.weights["bias"][:] = np.log(rate / (1 - rate))
         words, characters, sizes, lengths = [], [], [], []
-        word_texts, character_texts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        in_texts = [np.zeros(1 << _WORD_BITS, int), np.zeros(1 << _CHARACTER_BITS, int)]
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             found = _Words(texts[start:start + _TEXTS_AT_ONCE])
-            words.append(found.words)
-            characters.append(found.characters)
+            words.append(found.words.astype(np.int32))
+            characters.append(found.characters.astype(np.int32))
             sizes.append(np.diff(found.starts))
             lengths.append(np.diff(np.append(found.letters, len(found.characters))))
-            word_texts.append(np.repeat(start + np.arange(len(sizes[-1])), sizes[-1]))
-            character_texts.append(np.repeat(word_texts[-1], lengths[-1]))
-        none = [np.zeros(0, np.int64)]
-        self.word_places = _own_places(word_texts, none + words, _WORD_BITS)
-        self.character_places = _own_places(character_texts, none + characters, _CHARACTER_BITS)
+            text = np.repeat(np.arange(len(sizes[-1])), sizes[-1])
+            in_texts[0] += _texts_holding(text, found.words, _WORD_BITS)
+            in_texts[1] += _texts_holding(np.repeat(text, lengths[-1]), found.characters,
+                                          _CHARACTER_BITS)
+        self.word_places, self.character_places = map(_own_places, in_texts)
         rng = np.random.default_rng(4)
         weights = self.network.weights
         for name, places in (("words", self.word_places), ("characters", self.character_places)):
@@ -153,8 +157,7 @@ class ToxicityModel:
         optimizer, rng = Adam(self.network.weights), np.random.default_rng(6)
         for round_ in range(_ROUNDS):
             if round_:
-                scores = _window_logits(self.network, self._inputs(words, characters, lengths),
-                                        first, end)
+                scores = self._training_scores(words, characters, lengths, starts)
                 top = np.lexsort((scores, text))[begins + counts - 1]
             optimizer.rate = 0.01 / (1 + round_)
             for _ in range(_UPDATES):
@@ -175,6 +178,18 @@ class ToxicityModel:
                 gradients["characters"] = self._summed("characters", spelling, to_spelling)
                 optimizer.update(gradients)
 
+    def _training_scores(self, words: np.ndarray, characters: np.ndarray, lengths: np.ndarray,
+                         starts: np.ndarray) -> np.ndarray:
+        """The logit of every window, from the vectors of some texts at a time."""
+        letters, found = np.append(0, np.cumsum(lengths)), []
+        for at in range(0, len(starts) - 1, _TEXTS_AT_ONCE):
+            here = starts[at:at + _TEXTS_AT_ONCE + 1]
+            a, b = here[0], here[-1]
+            first, end, _ = _windows(here - a)
+            found.append(_window_logits(self.network, self._inputs(
+                words[a:b], characters[letters[a]:letters[b]], lengths[a:b]), first, end))
+        return np.concatenate(found)
+
     def _summed(self, name: str, places: np.ndarray, gradients: np.ndarray) -> np.ndarray:
         size = len(self.network.weights[name])
         return np.stack([np.bincount(places, g, size) for g in gradients.T], axis=1)
