@@ -63,6 +63,21 @@ def _blocks(people: DataFrame) -> DataFrame:
             .select(*person, "digit", F.xxhash64("part", "date").alias("block")))
 
 
+def _links(people: DataFrame) -> DataFrame:
+    """(a, b): pairs of ``people`` (node, name, birth_date) that are near enough to be one."""
+    # a person has over a hundred blocks, so a small table of people is no small table here:
+    # the join is kept from collecting the blocks of all in one place
+    blocks = _blocks(people).hint("merge")
+    a, b = blocks.alias("a"), blocks.alias("b")
+    # equal dates meet for every digit left out, which once is enough for
+    near = ((F.col("a.node") < F.col("b.node"))
+            & ((F.col("a.birth_date") != F.col("b.birth_date")) | (F.col("a.digit") == 0))
+            & (F.levenshtein("a.name", "b.name", MAX_EDITS) >= 0))
+    return a.join(b, (F.col("a.block") == F.col("b.block"))
+                  & (F.col("a.digit") == F.col("b.digit")) & near).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def same_people(records: DataFrame, key: str) -> DataFrame:
     """``records`` (with ``key``, name and birth_date) with the person that each belongs to.
 
@@ -76,16 +91,7 @@ def same_people(records: DataFrame, key: str) -> DataFrame:
     people = cut_lineage(records.where(known).groupBy("name", "birth_date").agg(
         F.min(key).alias("least"), F.count(F.lit(1)).alias("n"))
         .withColumn("node", F.monotonically_increasing_id()))
-    blocks = _blocks(people)
-    a, b = blocks.alias("a"), blocks.alias("b")
-    # equal dates meet for every digit left out, which once is enough for
-    near = ((F.col("a.node") < F.col("b.node"))
-            & ((F.col("a.birth_date") != F.col("b.birth_date")) | (F.col("a.digit") == 0))
-            & (F.levenshtein("a.name", "b.name", MAX_EDITS) >= 0))
-    links = a.join(b, (F.col("a.block") == F.col("b.block"))
-                   & (F.col("a.digit") == F.col("b.digit")) & near).select(
-        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
-    grouped = people.join(linked_groups(links), "node", "left").withColumn(
+    grouped = people.join(linked_groups(_links(people)), "node", "left").withColumn(
         "label", F.coalesce("label", "node"))
     persons = grouped.groupBy("label").agg(F.min("least").alias("person_key"),
                                            F.sum("n").alias("person_records"))

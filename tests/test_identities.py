@@ -58,3 +58,13 @@ def test_groups_of_chains_and_stars(spark):
     found = components.linked_groups(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.label for r in found} == (
         {i: 10 for i in range(10, 41)} | {i: 50 for i in [*range(50, 90), 99]} | {5: 5, 1: 1, 2: 1})
+
+
+def test_blocks_of_people_are_never_broadcast(spark):
+    people = spark.createDataFrame([(1, "anna berg", "1980-01-02"), (2, "ana berg", "1980-01-02")],
+                                   "node long, name string, birth_date string")
+    links = identities._links(people.withColumn("birth_date", people.birth_date.cast("date")))
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    joins = [x for x in plan.splitlines() if "Join" in x and "levenshtein" in x]
+    assert joins and all("SortMergeJoin" in x for x in joins), joins
