@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstar.functions import measures
@@ -124,40 +124,53 @@ def growth_drivers(lines: DataFrame, products: DataFrame, y0: int = 2011,
 CUBE_DIMENSIONS = ["year", "channel", "category", "country"]
 
 
+def _over_subsets(places: Column) -> Column:
+    """For ``places``, an array of structs of the cube's dimensions: the different rows of the
+    cube that they count for. Dimensions outside a row's ``grouped_by`` are null."""
+    def rows(subset: tuple[str, ...]) -> Column:
+        return F.array_distinct(F.transform(places, lambda place: F.struct(
+            F.lit(",".join(subset)).alias("grouped_by"),
+            *[(place[d] if d in subset else F.nullif(place[d], place[d])).alias(d)
+              for d in CUBE_DIMENSIONS])))
+
+    subsets = [s for n in range(5) for s in combinations(CUBE_DIMENSIONS, n)]
+    return F.concat(*map(rows, subsets))
+
+
 def sales_cube(fact: DataFrame, products: DataFrame, territories: DataFrame) -> DataFrame:
     """The dashboard's figures for every combination of year, channel, category and country.
 
     ``grouped_by`` names the dimensions of a row; the others are null. Distinct
-    orders and buyers can't be added up over rows, so each combination counts its
-    own. Lines are first reduced to one row per order and lookup key. The grand
-    total comes from the channels' rows, as no order or buyer has two channels,
-    and is there without any lines too.
+    orders and buyers can't be added up over rows. But those found in the same
+    combinations count for the same rows of the cube, so they are first counted per set
+    of combinations. Only these few sets are spread over the cube. The grand total is
+    there without any lines too.
     """
-    reduced = (fact.where(F.col("order_date").isNotNull())
-               .groupBy("year", "channel", "product_key", "territory_key", "order_number",
-                        "party_key")
-               .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"),
-                    F.sum("profit").alias("profit")))
-    rows = (reduced.join(products.select("product_key", "category"), "product_key", "left")
+    rows = (fact.where(F.col("order_date").isNotNull())
+            .join(products.select("product_key", "category"), "product_key", "left")
             .join(territories.select("territory_key", "country"), "territory_key", "left"))
-    figures = [
-        F.sum("lines").alias("line_count"),
-        F.count_distinct(F.struct("channel", "order_number")).alias("order_count"),
-        F.count_distinct(F.when(F.col("party_key").isNotNull(),
-                                F.struct("channel", "party_key"))).alias("buyer_count"),
-        F.sum("revenue").alias("revenue"), F.sum("profit").alias("profit")]
-    counts = ["line_count", "order_count", "buyer_count"]
-    subsets = [list(s) for n in range(1, 5) for s in combinations(CUBE_DIMENSIONS, n)]
-    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS])
-    grouped = rows.select(*CUBE_DIMENSIONS, "order_number", "party_key", "lines", "revenue",
-                          "profit").groupingSets(subsets, *CUBE_DIMENSIONS).agg(
-        named.alias("grouped_by"), *figures)
-    total = rows.groupBy("channel").agg(*figures).agg(
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in [*counts, "revenue", "profit"]])
-    every = grouped.unionByName(total.withColumn("grouped_by", F.lit("")),
-                                allowMissingColumns=True)
+    place = F.struct(*CUBE_DIMENSIONS)
+    figures = ["line_count", "order_count", "buyer_count", "revenue", "profit"]
+
+    def members(key: str, found: DataFrame, count: str) -> DataFrame:
+        places = F.sort_array(F.collect_set(place)).alias("places")
+        return (found.groupBy("channel", key).agg(places)
+                .groupBy("places").agg(F.count(F.lit(1)).alias(count)))
+
+    sums = rows.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("revenue").alias("revenue"),
+        F.sum("profit").alias("profit")).select(F.array(place).alias("places"), "line_count",
+                                                "revenue", "profit")
+    parts = (sums.unionByName(members("order_number", rows, "order_count"), True)
+             .unionByName(members("party_key", rows.where("party_key IS NOT NULL"), "buyer_count"),
+                          True))
+    spread = parts.select(F.explode(_over_subsets(F.col("places"))).alias("row"), *figures).select(
+        "row.*", *figures)
+    nothing = fact.sparkSession.range(1).select(F.lit("").alias("grouped_by"))
+    every = spread.unionByName(nothing, True).groupBy("grouped_by", *CUBE_DIMENSIONS).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
     return every.select(
-        "grouped_by", *CUBE_DIMENSIONS, *[F.col(c).cast("bigint").alias(c) for c in counts],
+        "grouped_by", *CUBE_DIMENSIONS, *[F.col(c).cast("bigint").alias(c) for c in figures[:3]],
         *[measures.as_total_money(F.col(c)).alias(c) for c in ("revenue", "profit")],
     ).withColumn("weighted_margin_pct", measures.pct_of("profit", "revenue"))
 

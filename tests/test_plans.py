@@ -74,3 +74,11 @@ def test_breakdowns_aggregate_before_joining_dimensions(spark, sf001):
             fact_joins += 1
             assert any("HashAggregate" in r for r in rows[:scans[0]]), below[:800]
         assert fact_joins > 0, plan
+
+
+def test_cube_does_not_multiply_the_lines(spark, sf001):
+    from orderstar.operators import insights
+    from orderstar.plans.model import SalesWarehouse
+    w = SalesWarehouse(spark, sf001)
+    plan = _plan(insights.sales_cube(w.star_lines, w.product_dim, w.territory_dim))
+    assert "Expand" not in plan, plan
