@@ -39,8 +39,13 @@ def store_fact(lines: DataFrame, folder: str, table: str = FACT_TABLE,
                buckets: int = FACT_BUCKETS) -> None:
     """Store each of ``lines`` once, at its highest revision, for later merges: in
     ``buckets`` partitions by order number."""
-    dealt = _bucketed(merge.latest_revisions(lines, LINE_KEYS), buckets).hint("rebalance", "bucket")
-    sinks.publish(dealt, folder, table, partition_by="bucket")
+    # One shuffle serves the choice of revisions and the layout: a task gets whole slices of
+    # few buckets, so it writes few files, and a large order is spread over many tasks.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = F.pmod(F.xxhash64(*LINE_KEYS), F.lit(max(1, 4 * tasks // buckets)))
+    dealt = _bucketed(lines, buckets).withColumn("_slice", place).repartition("bucket", "_slice")
+    latest = merge.latest_revisions(dealt, ["bucket", "_slice", *LINE_KEYS]).drop("_slice")
+    sinks.publish(latest, folder, table, partition_by="bucket")
 
 
 def merge_into(spark: SparkSession, folder: str, batch: DataFrame, table: str = FACT_TABLE,
@@ -57,10 +62,9 @@ def merge_into(spark: SparkSession, folder: str, batch: DataFrame, table: str =
     touched = [r["bucket"] for r in changes.select("bucket").distinct().collect()]
     stored = spark.read.schema(changes.schema).parquet(readers.table_path(folder, table))
     if touched:
-        merged = merge.merge_revisions(stored.where(F.col("bucket").isin(touched)), changes,
-                                       LINE_KEYS)
-        sinks.replace_partitions(merged.hint("rebalance", "bucket"), folder, table, "bucket",
-                                 touched)
+        merged = merge.merge_into_unique(stored.where(F.col("bucket").isin(touched)), changes,
+                                         LINE_KEYS, "bucket")
+        sinks.replace_partitions(merged, folder, table, "bucket", touched)
     return spark.read.schema(changes.schema).parquet(
         readers.table_path(folder, table)).drop("bucket")
 

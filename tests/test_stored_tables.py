@@ -101,3 +101,18 @@ def test_join_of_a_hot_buyer_is_split(spark, scratch):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_rows_that_a_small_batch_leaves_alone_are_not_shuffled(spark):
+    from orderstar.operators import merge
+    schema = "id string, line int, revision_number int, amount int"
+    target = spark.createDataFrame([("a", 1, 1, 10), ("a", 2, 1, 20), (None, 1, 1, 30),
+                                    ("b", None, 3, 40)], schema)
+    batch = spark.createDataFrame([("a", 2, 2, 21), (None, 1, 2, 31), ("b", None, 2, 41),
+                                   ("c", 1, 1, 50)], schema)
+    met, others = merge.split_by_keys(target, batch, ["id", "line"])
+    assert {r.amount for r in met.collect()} == {20, 30, 40}
+    assert [r.amount for r in others.collect()] == [10]
+    assert "hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
+    merged = merge.merge_into_unique(target, batch, ["id", "line"], "line")
+    assert sorted(r.amount for r in merged.collect()) == [10, 21, 31, 40, 50]
