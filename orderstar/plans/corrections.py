@@ -39,7 +39,9 @@ def publish_correctable(spark: SparkSession, lines: DataFrame, products: DataFra
     ``lines`` are unified lines with a ``revision_number``. Each line is
     published once, at its highest revision, which the fact keeps.
     """
-    latest = merge.latest_revisions(lines, merging.LINE_KEYS)
+    # ranges of whole lines serve both the choice of revisions and the numbering
+    in_ranges = lines.repartitionByRange(*conform.sale_key_order(merging.LINE_KEYS))
+    latest = merge.latest_revisions(in_ranges, merging.LINE_KEYS)
     numbered = dense_sequence(latest, conform.sale_key_order(), "sale_key")
     sinks.publish(products, mart_dir, "dim_produto")
     sinks.publish(star.sales_fact(numbered, star.channel_dimension(spark), ("revision_number",)),
@@ -68,7 +70,8 @@ def apply_corrections(spark: SparkSession, mart_dir: str, lines: DataFrame) -> D
     batch = storage.cut_lineage(
         star.sales_fact(keyed, star.channel_dimension(spark), ("revision_number",)))
     same_line = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in LINE_KEYS]
-    replaced = stored.alias("old").join(batch.alias("new"), same_line, "left_semi")
+    met, _ = merge.split_by_keys(stored, batch, LINE_KEYS)
+    replaced = met.alias("old").join(batch.alias("new"), same_line, "left_semi")
     # a few rows for each year of the calendar
     touched = storage.cut_lineage(
         replaced.select(*QUARTER).union(batch.select(*QUARTER)).distinct())
@@ -78,9 +81,9 @@ def apply_corrections(spark: SparkSession, mart_dir: str, lines: DataFrame) -> D
         rewritten = F.col("year").isin([y for y in years if y is not None])
         if None in years:
             rewritten = rewritten | F.col("year").isNull()
-        merged = merge.merge_revisions(stored.where(rewritten), batch, LINE_KEYS,
-                                       surrogate="sale_key")
-        sinks.replace_partitions(merged.hint("rebalance", "year"), mart_dir, FACT, "year", years)
+        merged = merge.merge_into_unique(stored.where(rewritten), batch, LINE_KEYS, "year",
+                                         surrogate="sale_key")
+        sinks.replace_partitions(merged, mart_dir, FACT, "year", years)
         _publish_analytics(spark, mart_dir)
     corrected = (_stored_fact(spark, mart_dir).where("revision_number > 1").groupBy(*QUARTER)
                  .agg(F.count(F.lit(1)).alias("corrected_lines")))
