@@ -27,10 +27,12 @@ def _digests(columns: list[str]) -> list[Column]:
 def store_version(rows: DataFrame, folder: str, name: str, keys: list[str]) -> None:
     """Store ``rows`` as table ``name`` of ``folder`` so that versions can be compared."""
     place = F.pmod(F.xxhash64(*keys), F.lit(BRANCHES * LEAVES))
-    dealt = rows.select("*", *_digests(rows.columns), place.cast("int").alias("leaf")).withColumn(
-        "branch", F.floor(F.col("leaf") / LEAVES).cast("int"))
-    sinks.publish(dealt.hint("rebalance", "branch"), folder, name, partition_by="branch",
-                  order_by=("leaf",))
+    dealt = rows.withColumn("branch", F.floor(place / LEAVES).cast("int")).hint(
+        "rebalance", "branch")
+    # digests hardly compress, so they are computed once the rows are where they belong
+    stored = dealt.select(*rows.columns, *_digests(rows.columns), place.cast("int").alias("leaf"),
+                          "branch")
+    sinks.publish(stored, folder, name, partition_by="branch", order_by=("leaf",))
     # sums of hashes, as a repeated row would cancel itself in an exclusive or
     sums = [F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in _DIGEST]
     sinks.publish(readers.read_table(rows.sparkSession, folder, name).groupBy("branch", "leaf").agg(
@@ -61,13 +63,14 @@ def changed_keys(spark: SparkSession, before: str, after: str, name: str,
     """
     leaves = changed_leaves(spark, before, after, name)
     counted = []
-    for folder, old, new in ((before, F.col("n"), F.lit(0)), (after, F.lit(0), F.col("n"))):
+    for folder, old, new in ((before, 1, 0), (after, 0, 1)):
         stored = readers.read_table(spark, folder, name)
         parts = stored.where(F.col("branch").isin(sorted({b for b, _ in leaves}))
                              & F.col("leaf").isin(sorted(leaf for _, leaf in leaves)))
-        counted.append(parts.groupBy(*keys, *_DIGEST).agg(F.count(F.lit(1)).alias("n")).select(
-            *keys, *_DIGEST, old.alias("old"), new.alias("new")))
-    rows = counted[0].union(counted[1]).groupBy(*keys, *_DIGEST).agg(
+        counted.append(parts.select(*keys, *_DIGEST, F.lit(old).alias("old"),
+                                    F.lit(new).alias("new")))
+    # one shuffle by key serves both counts
+    rows = counted[0].union(counted[1]).repartition(*keys).groupBy(*keys, *_DIGEST).agg(
         F.sum("old").alias("old"), F.sum("new").alias("new"))
     change = (F.when(F.col("copies_before") == 0, "inserted")
               .when(F.col("copies_after") == 0, "deleted").otherwise("changed"))

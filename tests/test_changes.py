@@ -47,3 +47,13 @@ def test_unchanged_parts_are_not_read(spark, scratch):
                 file.write(b"damaged")
                 file.truncate()
     assert [tuple(r) for r in found.collect()] == [(77, "changed", 1, 1)]
+
+
+def test_versions_are_compared_in_one_shuffle(spark, scratch):
+    rows = spark.range(100).select("id", (F.col("id") % 7).alias("value"))
+    changes.store_version(rows, f"{scratch}/old", "t", ["id"])
+    changes.store_version(rows.where("id > 3"), f"{scratch}/new", "t", ["id"])
+    found = changes.changed_keys(spark, f"{scratch}/old", f"{scratch}/new", "t", ["id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    assert found.count() == 4
