@@ -43,9 +43,8 @@ def add_missing_members(spark: SparkSession, mart_dir: str) -> DataFrame:
     years = [r[0] for r in fact.where(keyless).select("year").distinct().collect()]
     if years:
         rewritten = reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(y)) for y in years])
-        sinks.replace_partitions(
-            members.without_null_keys(fact.where(rewritten)).hint("rebalance", "year"),
-            mart_dir, FACT, "year", years)
+        sinks.replace_partitions(members.without_null_keys(fact.where(rewritten)),
+                                 mart_dir, FACT, "year", years)
     return missing
 
 
