@@ -61,23 +61,30 @@ def _line_projection(channel: str, backend: tuple) -> tuple[Column, ...]:
     """
     columns = [c for c, _ in schemas.TRUSTED_LINE_COLUMNS[channel]]
     filled = {m: measures.zero_filled(m, t) for m, t in _MEASURE_TYPES.items()}
-    order_date = dates.date_from_key("order_date_key")
-    profit = measures.profit(filled["sales_amount"], filled["total_product_cost"])
     derived = {
         **{m: filled[m] for m in schemas.SALES_MEASURES},
-        "order_date": order_date,
         "ship_date": dates.calendar_day("ship_date"),
+        "channel": F.lit(channel),
+        **_computed(filled),
+    }
+    return tuple(F.col(c) if c not in derived else derived[c].alias(c) for c in columns)
+
+
+def _computed(filled: dict[str, Column]) -> dict[str, Column]:
+    """The columns of a trusted line that follow from its date key and ``filled`` measures."""
+    order_date = dates.date_from_key("order_date_key")
+    profit = measures.profit(filled["sales_amount"], filled["total_product_cost"])
+    return {
+        "order_date": order_date,
         "profit": profit,
         "margin_pct": measures.margin_pct(profit, filled["sales_amount"]),
         "unit_ticket": measures.unit_ticket(filled["sales_amount"], filled["order_quantity"]),
         "net_revenue": measures.net_revenue(filled["sales_amount"], filled["tax_amt"],
                                             filled["freight"]),
-        "channel": F.lit(channel),
         "year": F.year(order_date),
         "month": F.month(order_date),
         "quarter": F.quarter(order_date),
     }
-    return tuple(F.col(c) if c not in derived else derived[c].alias(c) for c in columns)
 
 
 def internet_lines(raw_internet: DataFrame) -> DataFrame:
@@ -102,11 +109,11 @@ def union_channels(internet: DataFrame, reseller: DataFrame) -> DataFrame:
     return i.unionByName(r)
 
 
-def sale_key_order() -> list[Column]:
-    """Internet before Reseller, then order number, line number and every other
-    column ascending with nulls first: a total order up to identical rows."""
+def sale_key_order(columns: list[str] = UNIFIED_LINE_COLUMNS) -> list[Column]:
+    """Internet before Reseller, then order number, line number and every other one of
+    ``columns`` ascending with nulls first: a total order up to identical rows."""
     lead = ["channel", "sales_order_number", "sales_order_line_number"]
-    rest = [c for c in UNIFIED_LINE_COLUMNS if c not in lead]
+    rest = [c for c in columns if c not in lead]
     return [F.col(c).asc_nulls_first() for c in lead + rest]
 
 
@@ -114,9 +121,15 @@ def with_sale_key(unified: DataFrame, path: str | None = None) -> DataFrame:
     """Number the unified lines 1..N (``sale_key``) in ``sale_key_order``.
 
     The result reads the sorted lines from ``path``, a new scratch table unless given.
+    Columns that follow from others don't decide the order. They are left out of the
+    sort and computed again from its result.
     """
-    numbered = dense_sequence(unified, sale_key_order(), "sale_key", path)
-    return numbered.select("sale_key", *UNIFIED_LINE_COLUMNS)
+    computed = _computed({m: F.col(m) for m in schemas.SALES_MEASURES})
+    sorted_columns = [c for c in UNIFIED_LINE_COLUMNS if c not in computed]
+    numbered = dense_sequence(unified.select(*sorted_columns), sale_key_order(sorted_columns),
+                              "sale_key", path)
+    return numbered.select("sale_key", *[
+        computed[c].alias(c) if c in computed else c for c in UNIFIED_LINE_COLUMNS])
 
 
 def product(raw_product: DataFrame) -> DataFrame:

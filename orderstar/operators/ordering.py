@@ -20,28 +20,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.sources.storage import scratch_table
+from orderstar.sources.storage import COMPRESSION, scratch_table
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
+_TIES = 1 << 14
 
 
 def _positioned(df: DataFrame, order: list[Column], path: str,
                 split_ties: bool = False) -> DataFrame:
     """``df`` sorted and stamped with ``_pos``, stored at ``path`` and read back.
 
-    With ``split_ties``, rows equal in every sort key are ordered by their
-    position in the input (deterministic for a given input), so a large
+    With ``split_ties``, rows equal in every sort key are dealt into ``_TIES`` groups by
+    their position in the input (deterministic for a given input), so a large
     group of identical rows can be spread over several ranges instead of
     landing in one task.
     """
     if split_ties:
-        df = df.withColumn("_input_pos", F.monotonically_increasing_id())
+        df = df.withColumn("_input_pos", F.pmod(F.monotonically_increasing_id(), F.lit(_TIES)))
         order = [*order, F.col("_input_pos")]
     ordered = df.orderBy(*order).withColumn("_pos", F.monotonically_increasing_id())
     if split_ties:
         ordered = ordered.drop("_input_pos")
-    ordered.write.parquet(path)
+    ordered.write.parquet(path, compression=COMPRESSION)
     stored = df.sparkSession.read.parquet(path)
     return stored.withColumn("_part", F.shiftright(F.col("_pos"), _ROW_BITS))
 

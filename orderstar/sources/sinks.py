@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from orderstar.sources.readers import table_path
+from orderstar.sources.storage import COMPRESSION
 
 log = logging.getLogger(__name__)
 
@@ -129,11 +130,11 @@ def publish(df: DataFrame, folder: str, name: str, mode: str = "replace",
         df = df.sortWithinPartitions(*by, *order_by)
     if mode == "replace":
         folder, run = folder.rstrip("/"), uuid.uuid4().hex
-        df.write.partitionBy(*by).parquet(f"{folder}/_new-{name}-{run}")
+        df.write.partitionBy(*by).parquet(f"{folder}/_new-{name}-{run}", compression=COMPRESSION)
         _put_in_place(spark, folder, name, run, [""])
         return path
     try:
-        df.write.mode(WRITE_MODES[mode]).partitionBy(*by).parquet(path)
+        df.write.mode(WRITE_MODES[mode]).partitionBy(*by).parquet(path, compression=COMPRESSION)
     except AnalysisException as exc:
         if mode == "fail" and "exist" in str(exc).lower():
             raise TableExistsError(f"table {name} already exists at {path}") from exc
@@ -156,7 +157,8 @@ def replace_partitions(df: DataFrame, folder: str, name: str, column: str,
     folder, run = folder.rstrip("/"), uuid.uuid4().hex
     if _exists(df.sparkSession, f"{folder}/_moves-{name}.json"):
         raise UnfinishedReplacementError(f"call finish_replacement before reading table {name}")
-    df.sortWithinPartitions(column).write.partitionBy(column).parquet(f"{folder}/_new-{name}-{run}")
+    df.sortWithinPartitions(column).write.partitionBy(column).parquet(
+        f"{folder}/_new-{name}-{run}", compression=COMPRESSION)
     _put_in_place(df.sparkSession, folder, name, run, [
         f"/{column}={_NULL_PARTITION if value is None else value}" for value in values])
 

@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Of Parquet files: a sales fact takes nearly half as much space as with Spark's default.
+COMPRESSION = "zstd"
+
+
 class StorageNotConfigured(RuntimeError):
     pass
 

@@ -50,3 +50,15 @@ def test_table_matches_sql(spark, sf001, odd, module, name, sql):
         df = getattr(module, name)(spark, folder)
         assert_same_rows(df, folder, sql)
         assert_plan_is_jvm_only(df)
+
+
+def test_numbering_sorts_no_column_that_follows_from_others(spark, sf001, scratch):
+    from orderstar.operators import conform
+    from orderstar.plans.model import SalesWarehouse
+    lines = SalesWarehouse(spark, sf001).unified_lines
+    numbered = conform.with_sale_key(lines, f"{scratch}/sorted")
+    stored = spark.read.parquet(f"{scratch}/sorted").columns
+    assert not {"order_date", "profit", "margin_pct", "unit_ticket", "net_revenue", "year", "month",
+                "quarter"} & set(stored)
+    assert numbered.drop("sale_key").exceptAll(lines).isEmpty()
+    assert numbered.count() == lines.count()
