@@ -195,6 +195,12 @@ def _compare(parts: int, whole: bool) -> Callable:
     return compare
 
 
+def _runs_in(runs: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ``runs``, sorted by row, that lie in ``rows``; the others are not looked at."""
+    first = np.searchsorted(runs["row"], rows)
+    return runs[run_positions(np.searchsorted(runs["row"], rows, "right") - first, first)]
+
+
 def _with_runs(texts: DataFrame, runs: DataFrame, parts: int, schema: str,
                handle: Callable[..., Iterator[pa.RecordBatch]]) -> DataFrame:
     """Bring each text and the runs that lie in it to one task, in one shuffle.
@@ -217,10 +223,10 @@ def _with_runs(texts: DataFrame, runs: DataFrame, parts: int, schema: str,
             held.append(_unpacked(batch.column("entries").drop_null(), _RUN))
             for rows in text_slices([batch.filter(is_text)], "text", _SLICE_BYTES):
                 if runs is None:  # runs come first
-                    runs = np.sort(np.concatenate(held), order="row", kind="stable")
+                    runs = np.concatenate(held)
+                    runs = runs[np.argsort(runs["row"], kind="stable")]
                 ids = np.asarray(rows.column("row"))
-                here = runs[np.isin(runs["row"], ids)]
-                yield from handle(here, ids, *text_bytes(rows.column("text")))
+                yield from handle(_runs_in(runs, ids), ids, *text_bytes(rows.column("text")))
 
     placed = texts.mapInArrow(place, "part int, after int, entries binary, row long, text string")
     sent = runs.select("part", F.lit(0).alias("after"), "entries",

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -265,3 +266,17 @@ def test_toxicity_of_an_empty_table(spark, docs):
 def test_crc_of_packed_pieces(docs, monkeypatch):
     row = packing.packed_pieces(docs.where("doc_id = 0")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
+
+
+def test_runs_of_a_few_texts_are_found_without_reading_all():
+    rows = np.arange(0, 600_000, 3)
+    runs = np.zeros(20 * len(rows), repeated_spans._RUN)
+    runs["row"] = np.repeat(rows, 20)
+    runs["start"] = np.tile(np.arange(20), len(rows))
+    began = time.process_time()
+    for wanted in np.array_split(np.random.default_rng(1).permutation(rows), 400):
+        found = repeated_spans._runs_in(runs, wanted)
+        assert (found["row"] == np.repeat(wanted, 20)).all()
+        assert found["start"].sum() == 190 * len(wanted)
+    assert time.process_time() - began < 5
+    assert len(repeated_spans._runs_in(runs, np.array([1, 2]))) == 0
