@@ -45,33 +45,46 @@ def reseller_order_frequency(lines: DataFrame, resellers: DataFrame, calendar: D
             .withColumn("is_stale", (gap > want * tolerance) | (want > gap * tolerance)))
 
 
+# Products are dealt into this many groups, counted by as many tasks. Small tasks can
+# hold their pairs in memory.
+_PRODUCT_GROUPS = 256
+
+
 def product_affinity(lines: DataFrame) -> DataFrame:
     """Pairs of products bought together in one order, per channel, with support and lift.
 
-    Baskets are joined with themselves by order, so the work grows with the pairs
-    inside orders, which are what is counted. One shuffle by order serves the
-    removal of repeated lines and both sides of that join.
+    The pairs of an order grow with the square of its products, so pairs are never
+    moved. Each basket goes to the groups that its products belong to, and a group
+    counts all pairs whose smaller product it holds. Several tasks share a very large order.
     """
-    # lines without an order number share one basket, so null has to match itself
-    keyed = (lines.where(F.col("product_key").isNotNull())
-             .select("channel", F.struct("sales_order_number").alias("basket"), "product_key")
-             .repartition(F.col("channel"), F.col("basket")).distinct())
-    a = keyed.withColumnRenamed("product_key", "product_a")
-    b = keyed.withColumnRenamed("product_key", "product_b")
-    pairs = (a.join(b, ["channel", "basket"]).where("product_a < product_b")
-             .groupBy("channel", "product_a", "product_b")
-             .agg(F.count(F.lit(1)).alias("baskets_both")))
-    per_product = keyed.groupBy("channel", "product_key").agg(F.count(F.lit(1)).alias("baskets"))
-    per_channel = (keyed.groupBy("channel", "basket").agg(F.lit(1).alias("_one"))
+    basket = ["channel", "sales_order_number"]
+    items = (lines.where(F.col("product_key").isNotNull()).select(*basket, "product_key")
+             .repartition(*basket).distinct())
+    per_product = items.groupBy("channel", "product_key").agg(F.count(F.lit(1)).alias("baskets"))
+    per_channel = (items.groupBy(*basket).agg(F.lit(1).alias("_one"))
                    .groupBy("channel").agg(F.count(F.lit(1)).alias("_all")))
-    joined = (pairs
-              .join(per_product.toDF("channel", "product_a", "baskets_a"),
-                    ["channel", "product_a"])
-              .join(per_product.toDF("channel", "product_b", "baskets_b"),
-                    ["channel", "product_b"])
-              .join(per_channel, "channel"))
+
+    def group(product: Column) -> Column:
+        return F.pmod(F.hash(product["product_key"]), F.lit(_PRODUCT_GROUPS))
+
+    products = F.col("products")
+    pairs = (items.join(per_product, ["channel", "product_key"])
+             .groupBy(*basket)
+             .agg(F.array_sort(F.collect_list(F.struct("product_key", "baskets"))).alias("products"))
+             .where(F.size(products) > 1)
+             .select("channel", "products",
+                     F.explode(F.array_distinct(F.transform(products, group))).alias("group"))
+             .repartition(_PRODUCT_GROUPS, "channel", "group")
+             .select("channel", "group", "products", F.explode(
+                 F.filter(products, lambda p: group(p) == F.col("group"))).alias("a"))
+             .select("channel", "group", "a", F.explode(F.slice(
+                 products, F.array_position(products, F.col("a")) + 1, F.size(products))).alias("b"))
+             .groupBy("channel", "group", F.col("a.product_key").alias("product_a"),
+                      F.col("b.product_key").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("baskets_both"), F.first("a.baskets").alias("baskets_a"),
+                  F.first("b.baskets").alias("baskets_b")))
     both, every = F.col("baskets_both").cast("double"), F.col("_all").cast("double")
-    return joined.select(
+    return pairs.join(F.broadcast(per_channel), "channel").select(
         "channel", "product_a", "product_b", "baskets_both", "baskets_a", "baskets_b",
         (both / every * 100).alias("support_pct"),
         (both * every / (F.col("baskets_a").cast("double") * F.col("baskets_b"))).alias("lift"))

@@ -82,3 +82,10 @@ def test_cube_does_not_multiply_the_lines(spark, sf001):
     w = SalesWarehouse(spark, sf001)
     plan = _plan(insights.sales_cube(w.star_lines, w.product_dim, w.territory_dim))
     assert "Expand" not in plan, plan
+
+
+def test_pairs_of_products_are_not_moved(spark, sf001):
+    from orderstar.plans import insights
+    plan = _plan(insights.product_affinity(spark, sf001))
+    above_pairs, made, _ = plan.partition("Generate explode(slice(")
+    assert made and "Exchange" not in above_pairs, plan
