@@ -1,7 +1,7 @@
 """Trusted layer: typing, null defaults, line measures and the channel union.
 
 All transforms are narrow (no shuffle) except the surrogate sale key, which
-needs one global order (see ``ordering.dense_sequence``).
+needs one global order (see ``ordering``).
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstar.functions import dates, labels, measures
-from orderstar.operators.ordering import dense_sequence
+from orderstar.operators.ordering import dense_sequence, sequence_by_text
 from orderstar.sources import schemas
 
 INTERNET = "Internet"
@@ -120,14 +120,17 @@ def sale_key_order(columns: list[str] = UNIFIED_LINE_COLUMNS) -> list[Column]:
 def with_sale_key(unified: DataFrame, path: str | None = None) -> DataFrame:
     """Number the unified lines 1..N (``sale_key``) in ``sale_key_order``.
 
-    The result reads the sorted lines from ``path``, a new scratch table unless given.
-    Columns that follow from others don't decide the order. They are left out of the
-    sort and computed again from its result.
+    The lines are sorted whenever the result is read. With ``path`` they are sorted once,
+    and the result reads them from there. Columns that follow from others don't decide
+    the order. They are left out of the sort and computed again from its result.
     """
     computed = _computed({m: F.col(m) for m in schemas.SALES_MEASURES})
     sorted_columns = [c for c in UNIFIED_LINE_COLUMNS if c not in computed]
-    numbered = dense_sequence(unified.select(*sorted_columns), sale_key_order(sorted_columns),
-                              "sale_key", path)
+    lines, order = unified.select(*sorted_columns), sale_key_order(sorted_columns)
+    numbered = None if path else sequence_by_text(
+        lines, "channel", "sales_order_number", order[2:], "sale_key")
+    if numbered is None:  # to be stored, or with an order too large for one task
+        numbered = dense_sequence(lines, order, "sale_key", path)
     return numbered.select("sale_key", *[
         computed[c].alias(c) if c in computed else c for c in UNIFIED_LINE_COLUMNS])
 

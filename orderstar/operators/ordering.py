@@ -13,6 +13,9 @@ Both operators here instead:
 3. total the rows (and values) of each range - one row per range, bounded by
    the partition count, not by the data - and prefix-sum those totals;
 4. broadcast the offsets back and add them to the in-range position.
+
+``sequence_by_text`` needs no sampling of whole rows and no stored copy, where the order
+begins with a text of which a few characters already split the rows well.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstar.sources.storage import COMPRESSION, scratch_table
+from orderstar.sources.storage import COMPRESSION, cut_lineage, scratch_table
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 _ROW_MASK = (1 << _ROW_BITS) - 1
@@ -69,6 +72,47 @@ def dense_sequence(df: DataFrame, order: list[Column], name: str,
     return numbered.withColumn(name, key.cast("bigint")).drop("_pos", "_part", "_rows_before")
 
 
+MOST_GROUPS = 1 << 17
+LARGEST_GROUP = 1_000_000
+_LONGEST_LEAD = 16
+
+
+def sequence_by_text(df: DataFrame, first: str, text: str, rest: list[Column], name: str,
+                     largest_group: int = LARGEST_GROUP) -> DataFrame | None:
+    """``dense_sequence`` for the order ``first``, ``text``, then ``rest``, nulls first.
+
+    Rows that agree in ``first`` and in the first characters of ``text`` form a group. The
+    groups are counted from these two columns alone; a row's number is its place in its
+    group after all rows of earlier groups. How many characters to take is estimated from
+    a hundredth of the rows, so that there are up to about ``MOST_GROUPS`` groups of about a
+    thousand rows or more; it changes no number. None if a group has over
+    ``largest_group`` rows, since one task has to sort it.
+
+    ``df`` is read again whenever the result is.
+    """
+    def lead(length: int) -> Column:
+        return F.substring(text, 1, length)
+
+    rows, *found = df.select(first, text).sample(0.01, seed=1).agg(
+        F.count(F.lit(1)), *[F.approx_count_distinct(F.struct(first, lead(n)))
+                             for n in range(1, _LONGEST_LEAD + 1)]).first()
+    length = max(sum(n <= min(MOST_GROUPS, rows / 10) for n in found), 1)
+    counts = df.groupBy(F.col(first).alias("_first"), lead(length).alias("_lead")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy(F.col("_first").asc_nulls_first(), F.col("_lead").asc_nulls_first()
+                            ).rowsBetween(Window.unboundedPreceding, -1)
+    groups = cut_lineage(counts.withColumn("_rows_before", F.coalesce(
+        F.sum("_rows").over(before), F.lit(0))))
+    if (groups.agg(F.max("_rows")).first()[0] or 0) > largest_group:
+        return None
+    offsets = groups.drop("_rows")
+    grouped = df.join(F.broadcast(offsets), F.col(first).eqNullSafe(F.col("_first"))
+                      & lead(length).eqNullSafe(F.col("_lead"))).drop("_first", "_lead")
+    place = F.row_number().over(Window.partitionBy("_rows_before").orderBy(
+        F.col(text).asc_nulls_first(), *rest))
+    return grouped.withColumn(name, F.col("_rows_before") + place).drop("_rows_before")
+
+
 def ranked_running_total(
     df: DataFrame,
     order: list[Column],

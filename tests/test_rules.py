@@ -291,6 +291,28 @@ def test_dense_sequence_with_a_third_identical_rows(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_sequence_by_text_matches_single_window(spark):
+    from pyspark.sql import Window
+    i = F.col("id")
+    df = spark.range(0, 30000).select(
+        F.when(i % 7 > 0, F.when(i % 2 == 0, "a").otherwise("b")).alias("channel"),
+        F.when(i % 11 > 0, F.concat(F.lit("Sé"), (i * 7919 % 5000).cast("string"))).alias("number"),
+        (i % 3).alias("line")).repartition(5)
+    rest = [F.col("line").asc_nulls_first()]
+    got = ordering.sequence_by_text(df, "channel", "number", rest, "n")
+    want = df.withColumn("n", F.row_number().over(Window.orderBy(
+        F.col("channel").asc_nulls_first(), F.col("number").asc_nulls_first(), *rest)).cast("long"))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    # a group too large for one task is left to the sort by ranges
+    assert ordering.sequence_by_text(df, "channel", "number", rest, "n", largest_group=100) is None
+
+
+def test_sale_key_needs_no_stored_copy_of_the_lines(spark, sf001):
+    from orderstar.plans.model import SalesWarehouse
+    files = SalesWarehouse(spark, sf001).unified.inputFiles()
+    assert files and all(sf001 in f for f in files)
+
+
 def test_date_from_key_agrees_with_python_calendar(spark):
     import random
     rng = random.Random(7)
