@@ -126,6 +126,19 @@ def test_write_modes(spark, sf001, scratch):
     assert got == {"replace": (n, False), "append": (2 * n, False), "fail": (n, True)}
 
 
+def test_write_modes_store_few_and_compact_copies(spark, sf001, scratch):
+    import pyarrow.parquet as pq
+    fact = SalesWarehouse(spark, sf001).star
+    publishing.write_modes(spark, fact, scratch)
+    assert set(os.listdir(scratch)) == {"replace", "append", "fail"}
+    stored = readers.read_mart(spark, f"{scratch}/replace", "fato_vendas")
+    assert stored.exceptAll(fact).isEmpty() and fact.exceptAll(stored).isEmpty()
+    for path in readers.read_mart(spark, f"{scratch}/fail", "fato_vendas").inputFiles():
+        products = pq.read_table(path.removeprefix("file://"), columns=["product_key"])
+        keys = [-1 if k is None else k for k in products.column(0).to_pylist()]
+        assert keys == sorted(keys)
+
+
 def test_year_partitions_prune_and_round_trip(spark, sf001, scratch):
     fact = SalesWarehouse(spark, sf001).star
     report = publishing.year_partitions(spark, fact, scratch).collect()
