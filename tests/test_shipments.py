@@ -41,3 +41,23 @@ def test_lines_are_reported_once_over_restarts(spark, scratch):
         rows = run(end=True)
         assert {r.sales_order_number for r in rows} == want
     assert all(r.order_date == day(r.party_key) and r.sales_amount == r.party_key for r in rows)
+
+
+def test_a_long_delivery_is_not_remembered_whole(spark, scratch):
+    # 90 days in one delivery, each order shipped a day later; then one shipment for its last
+    # order, and an order whose shipment came with the first delivery
+    orders = [("Internet", f"SO{i}", 1, day(i), i, Decimal(i)) for i in range(91)]
+    shipped = [(*o[:3], o[3] + dt.timedelta(1)) for o in orders]
+    for n, taken, sent in ((0, orders[:90], [*shipped[:89], shipped[90]]),
+                           (1, orders[90:], [shipped[89]])):
+        spark.createDataFrame(taken, shipments.ORDER_SCHEMA).write.parquet(f"{scratch}/orders/{n}")
+        spark.createDataFrame(sent, shipments.SHIPMENT_SCHEMA).write.parquet(
+            f"{scratch}/shipments/{n}")
+        found = shipments.watch_shipments(spark, f"{scratch}/orders", f"{scratch}/shipments",
+                                          f"{scratch}/watch", end=n == 1)
+        assert found.count() == 0
+        if n == 0:
+            held = [spark.read.format("statestore").option("joinSide", side).option(
+                "batchId", 0).load(f"{scratch}/watch/checkpoint").count()
+                for side in ("left", "right")]
+            assert 0 < min(held) and max(held) < shipments.WAIT_DAYS
